@@ -160,8 +160,10 @@ def build_feature_table(
     weather: DataFrame,
     demographics: DataFrame,
     chunk: int = DEFAULT_CHUNK,
+    keep_position: bool = False,
 ) -> DataFrame:
-    """The 36-column hourly feature table, one row per keyed demand hour."""
+    """The 36-column hourly feature table, one row per keyed demand hour
+    (plus the series position ``pos`` when ``keep_position``)."""
     panel = hourly_panel(demand.select("region", "datetime", "demand_mwh"), gen_wide)
     lagged = with_demand_lags(panel, chunk=chunk)
     monthly = monthly_renewable(panel).drop("monthly_renewable_pct")
@@ -179,4 +181,4 @@ def build_feature_table(
     )
     withgrowth = cal.join(monthly, ["region", "year", "month"], "left")
     full = with_weather_demographics(withgrowth, weather, demographics)
-    return full.select(*FEATURE_COLUMNS)
+    return full.select(*FEATURE_COLUMNS, *(["pos"] if keep_position else []))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import clean, demographics, features, generation, weather
+from gridlens.session import checkpoint_root
 from gridlens.sources.tables import read_table
 
 
@@ -63,3 +64,21 @@ class GridInputs:
     @property
     def features(self) -> DataFrame:
         return features.build_feature_table(self.demand, self.generation_wide, self.weather, self.demographics)
+
+    @property
+    def features_with_position(self) -> DataFrame:
+        return features.build_feature_table(
+            self.demand, self.generation_wide, self.weather, self.demographics, keep_position=True
+        )
+
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` once to the shared checkpoint folder and continue from
+        there, for jobs that pass over the same rows several times. Cuts the
+        lineage, so a lost executor recomputes nothing upstream."""
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
+
+    @property
+    def stored_features(self) -> DataFrame:
+        """The feature table (with positions), computed once and checkpointed."""
+        return self.materialize(self.features_with_position)

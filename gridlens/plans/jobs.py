@@ -3,12 +3,14 @@ a lazy DataFrame; nothing is collected to the driver."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridlens.models import anomaly, cluster, explain, prepare
 from gridlens.operators import clean, demographics, features, reports
-from gridlens.operators.series import latest_per_key
+from gridlens.operators.series import add_position, latest_per_key
 from gridlens.plans.inputs import GridInputs
+from gridlens.sources import pages
 
 RATIO_REPORT_COLUMNS = [
     "demand_mwh", "total_gen_mwh", "grid_stress_score", "renewable_pct", "fossil_pct", "fossil_co2_intensity",
@@ -160,3 +162,183 @@ def build_features(spark: SparkSession, root: str) -> DataFrame:
 
 def region_demographics_from_profile(profile: DataFrame) -> DataFrame:
     return demographics.region_demographics(profile)
+
+
+# ---- feed pages -------------------------------------------------------------
+
+def read_demand_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly demand readings flattened from paged responses."""
+    return pages.read_demand_pages(GridInputs(spark, root).raw("feed_pages"))
+
+
+def read_generation_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly generation readings per fuel flattened from paged responses."""
+    return pages.read_generation_pages(GridInputs(spark, root).raw("feed_pages"))
+
+
+def read_weather_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Daily weather per area from paged station responses."""
+    g = GridInputs(spark, root)
+    return pages.read_weather_pages(g.raw("feed_pages"), g.raw("grid_regions"))
+
+
+def read_population_page(spark: SparkSession, root: str) -> DataFrame:
+    """State population rows from the population response."""
+    g = GridInputs(spark, root)
+    return pages.read_population_page(g.raw("feed_pages"), g.raw("state_regions"))
+
+
+def request_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each feed request was paged to the end with every declared element."""
+    return pages.request_completeness(GridInputs(spark, root).raw("feed_pages"))
+
+
+# ---- model inputs -----------------------------------------------------------
+
+def zero_fill_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """The 13 regression inputs with missing values set to 0."""
+    return prepare.zero_fill_inputs(GridInputs(spark, root).features)
+
+
+def fill_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Demand lags and trailing mean filled from later, then earlier rows."""
+    return prepare.fill_gaps(GridInputs(spark, root).lags).select("region", "datetime", *prepare.GAP_COLUMNS)
+
+
+def median_impute(spark: SparkSession, root: str) -> DataFrame:
+    """Heat index and carbon intensity filled with the area's exact median."""
+    f = GridInputs(spark, root).stored_features.select("region", "datetime", *prepare.MEDIAN_COLUMNS)
+    return prepare.median_impute(f)
+
+
+def regression_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Model-ready regression rows with the ordered 80/20 split."""
+    frame = prepare.regression_frame(GridInputs(spark, root).stored_features)
+    return frame.select("region", "datetime", "demand_mwh", "grid_stress_score", "is_train")
+
+
+def _lag_pairs(spark: SparkSession, root: str) -> DataFrame:
+    lags = GridInputs(spark, root).lags.where(F.col("demand_lag_24h").isNotNull())
+    return lags.select(
+        "region", "datetime", F.col("demand_mwh").alias("actual"), F.col("demand_lag_24h").alias("predicted")
+    )
+
+
+def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy figures and grade of the same-hour-yesterday forecast."""
+    return prepare.regression_metrics(_lag_pairs(spark, root))
+
+
+def prediction_trace(spark: SparkSession, root: str, n: int = 500) -> DataFrame:
+    """The first held-out (actual, predicted) pairs of the yesterday forecast and the actual range."""
+    pairs = add_position(_lag_pairs(spark, root))
+    split = prepare.ordered_split(pairs, 0.8)
+    held = split.where(~F.col("is_train"))
+    rng = held.agg(F.min("actual").alias("actual_min"), F.max("actual").alias("actual_max"))
+    first = held.orderBy("region", "datetime").limit(n)
+    w = Window.orderBy("region", "datetime")
+    return first.withColumn("seq", F.row_number().over(w).cast("int")).crossJoin(F.broadcast(rng)).select(
+        "seq", "region", "datetime", "actual", "predicted", "actual_min", "actual_max"
+    )
+
+
+def top_features(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Inputs with the largest mean absolute deviation from their mean (a
+    detector-free attribution), ranked."""
+    zf = prepare.zero_fill_inputs(GridInputs(spark, root).features)
+    return explain.top_attributions(explain.centred_attributions(zf, prepare.REGRESSION_INPUTS), k)
+
+
+# ---- anomalies (residual scores) -------------------------------------------
+
+def _residual_flags(spark: SparkSession, root: str) -> DataFrame:
+    g = GridInputs(spark, root)
+    f = g.features.drop("pos")
+    zf = prepare.zero_fill(f, prepare.REGRESSION_INPUTS).where(F.col("demand_mwh").isNotNull())
+    return anomaly.flag_scores(g.materialize(anomaly.residual_scores(zf)))
+
+
+def anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Residual scores shifted by their exact 2nd percentile, with flags."""
+    return _residual_flags(spark, root).select("region", "datetime", "anomaly_score", "flagged")
+
+
+def anomaly_threshold_approx(spark: SparkSession, root: str) -> DataFrame:
+    """The 2nd-percentile residual threshold from a sketch, and rows below it."""
+    f = GridInputs(spark, root).features
+    zf = prepare.zero_fill(f, prepare.REGRESSION_INPUTS).where(F.col("demand_mwh").isNotNull())
+    return anomaly.approx_threshold(anomaly.residual_scores(zf))
+
+
+def anomaly_types(spark: SparkSession, root: str) -> DataFrame:
+    """z-scores and type of each flagged row."""
+    return anomaly.with_types(_residual_flags(spark, root)).select(
+        "region", "datetime", *anomaly.Z_NAMES, "anomaly_type"
+    )
+
+
+def anomaly_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged counts and rates overall and per area."""
+    return anomaly.anomaly_rates(_residual_flags(spark, root))
+
+
+def anomaly_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged rows per anomaly type."""
+    return anomaly.type_counts(anomaly.with_types(_residual_flags(spark, root)))
+
+
+def top_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The 500 lowest-scoring flagged rows as the alert table."""
+    return anomaly.top_alerts(anomaly.with_types(_residual_flags(spark, root)))
+
+
+def alert_feed(spark: SparkSession, root: str, region: str = "TEX") -> DataFrame:
+    """An area's first ten alerts, or the first ten overall."""
+    return anomaly.alert_feed(top_alerts(spark, root), region)
+
+
+def anomaly_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest area's first 2,000 rows with all its flagged rows."""
+    return anomaly.anomaly_timeline(_residual_flags(spark, root))
+
+
+# ---- area profiles and clusters ---------------------------------------------
+
+def region_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per area, the means of the six clustering inputs."""
+    g = GridInputs(spark, root)
+    return g.materialize(cluster.region_profiles(g.features))
+
+
+def standard_scale(spark: SparkSession, root: str) -> DataFrame:
+    """Area profiles standardised with population statistics."""
+    return cluster.standard_scale(region_profiles(spark, root))
+
+
+def silhouette(spark: SparkSession, root: str) -> DataFrame:
+    """Mean Euclidean silhouette of the median split of profiles by renewable share."""
+    prof = region_profiles(spark, root)
+    return cluster.silhouette(cluster.standard_scale(prof), cluster.median_split_labels(prof))
+
+
+def archetype_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Archetype names of the median split of profiles by renewable share."""
+    prof = region_profiles(spark, root)
+    return cluster.archetype_labels(prof, cluster.median_split_labels(prof))
+
+
+def archetype_view(spark: SparkSession, root: str, selected: str = "CAL") -> DataFrame:
+    """Per area: archetype, renewable share, demand per head and the selection flag."""
+    prof = region_profiles(spark, root)
+    return cluster.archetype_view(prof, cluster.archetype_labels(prof, cluster.median_split_labels(prof)), selected)
+
+
+def profile_pca(spark: SparkSession, root: str) -> DataFrame:
+    """First two principal components of the standardised profiles."""
+    return cluster.profile_pca(standard_scale(spark, root))
+
+
+def region_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """K-means archetypes of the area profiles, k chosen by silhouette."""
+    out, _, _, _ = cluster.region_clusters(region_profiles(spark, root))
+    return out

@@ -195,8 +195,9 @@ FROM demand_keyed d
 LEFT JOIN weather_daily w ON d.region = w.region AND CAST(d.datetime AS DATE) = w.date
 LEFT JOIN demographics p ON d.region = p.region"""
 
-BUILD_FEATURES_SQL = f"""WITH {RATIOS_CTE}, {WEATHER_DAILY_CTE}, {STATE_PROFILE_CTE}, {MONTHLY_CTE},
-{LAGS_CTE.replace('FROM demand_keyed', 'FROM panel')}
+FEATURES_CTE = f"""{RATIOS_CTE}, {WEATHER_DAILY_CTE}, {STATE_PROFILE_CTE}, {MONTHLY_CTE},
+{LAGS_CTE.replace('FROM demand_keyed', 'FROM panel')},
+features AS (
 SELECT p.datetime, p.region, CAST(hour(p.datetime) AS INT) AS hour,
        CAST(isodow(p.datetime) - 1 AS INT) AS day_of_week, CAST(month(p.datetime) AS INT) AS month,
        CAST(year(p.datetime) AS INT) AS year, p.demand_mwh, p.total_gen_mwh,
@@ -214,7 +215,10 @@ FROM panel p
 JOIN lags l ON p.region = l.region AND p.datetime = l.datetime
 LEFT JOIN growth g ON p.region = g.region AND year(p.datetime) = g.year AND month(p.datetime) = g.month
 LEFT JOIN weather_daily w ON p.region = w.region AND CAST(p.datetime AS DATE) = w.date
-LEFT JOIN demographics dm ON p.region = dm.region"""
+LEFT JOIN demographics dm ON p.region = dm.region)"""
+
+BUILD_FEATURES_SQL = f"""WITH {FEATURES_CTE}
+SELECT * FROM features"""
 
 COVERAGE_REPORT_SQL = f"""WITH {DEMAND_KEYED_CTE}
 SELECT list_sort(list(DISTINCT region)) AS regions, min(datetime) AS first_hour, max(datetime) AS last_hour,
@@ -319,3 +323,244 @@ SELECT region, datetime, strftime(datetime, '%Y-%m-%d %H:%M') AS time_label,
        CASE WHEN grid_stress_score IS NOT NULL THEN format('{{:.3f}}', round(grid_stress_score, 3)) END
          AS stress_label
 FROM panel"""
+
+_ELEC_JSON = ('\'{"response": {"total": "VARCHAR", "data": [{"period": "VARCHAR", "respondent": "VARCHAR", '
+              '"type": "VARCHAR", "fueltype": "VARCHAR", "value": "VARCHAR"}]}}\'')
+_WX_JSON = ('\'{"metadata": {"resultset": {"count": "VARCHAR"}}, "results": [{"date": "VARCHAR", '
+            '"datatype": "VARCHAR", "value": "VARCHAR"}]}\'')
+
+READ_DEMAND_PAGES_SQL = f"""
+WITH pg AS (
+  SELECT request_key, json_transform(body, {_ELEC_JSON}) AS p FROM feed_pages
+  WHERE feed = 'demand' AND http_status = 200 AND length(trim(body)) > 0),
+e AS (SELECT request_key, unnest(p.response.data) AS e FROM pg),
+t AS (SELECT {_hour('e.period')} AS datetime, request_key AS region, {_number('e.value')} AS demand_mwh
+      FROM e WHERE e.type = 'D')
+SELECT * FROM t WHERE datetime IS NOT NULL AND demand_mwh IS NOT NULL"""
+
+READ_GENERATION_PAGES_SQL = f"""
+WITH pg AS (
+  SELECT request_key, json_transform(body, {_ELEC_JSON}) AS p FROM feed_pages
+  WHERE feed = 'generation' AND http_status = 200 AND length(trim(body)) > 0),
+e AS (SELECT request_key, unnest(p.response.data) AS e FROM pg),
+t AS (SELECT {_hour('e.period')} AS datetime, request_key AS region, e.fueltype AS fuel_type,
+             {_number('e.value')} AS generation_mwh FROM e)
+SELECT * FROM t WHERE datetime IS NOT NULL AND generation_mwh IS NOT NULL"""
+
+READ_WEATHER_PAGES_SQL = f"""
+WITH pg AS (
+  SELECT request_key, json_transform(body, {_WX_JSON}) AS p FROM feed_pages
+  WHERE feed = 'weather' AND http_status = 200 AND length(trim(body)) > 0),
+e AS (SELECT request_key AS station_id, unnest(p.results) AS e FROM pg),
+obs AS (
+  SELECT station_id, CAST(try_strptime(substr(e.date, 1, 10), '%Y-%m-%d') AS DATE) AS date, e.datatype,
+         {_number('e.value')} AS value FROM e),
+area AS (
+  SELECT r.region, o.date, o.datatype, o.value FROM obs o
+  JOIN (SELECT DISTINCT station_id, region FROM grid_regions WHERE station_id IS NOT NULL) r USING (station_id)
+  WHERE o.date IS NOT NULL),
+d AS (
+  SELECT region, date,
+    avg(value) FILTER (WHERE datatype = 'TMAX') AS tmax_c, avg(value) FILTER (WHERE datatype = 'TMIN') AS tmin_c,
+    avg(value) FILTER (WHERE datatype = 'PRCP') AS precip_mm, avg(value) FILTER (WHERE datatype = 'AWND') AS wind_ms,
+    avg(value) FILTER (WHERE datatype = 'SNOW') AS snow_mm
+  FROM area WHERE datatype IN ('TMAX', 'TMIN', 'PRCP', 'AWND', 'SNOW') GROUP BY region, date)
+SELECT region, date, tmax_c, tmin_c, (tmax_c + tmin_c) / 2 AS tavg_c, precip_mm, wind_ms, snow_mm FROM d"""
+
+READ_POPULATION_PAGE_SQL = r"""
+WITH pg AS (
+  SELECT json_transform(body, '[["VARCHAR"]]') AS t FROM feed_pages WHERE feed = 'population' AND http_status = 200),
+r AS (SELECT t[1] AS h, unnest(t[2:]) AS row FROM pg),
+f AS (
+  SELECT row[list_position(h, 'state')] AS state_fips, row[list_position(h, 'NAME')] AS state_name,
+         row[list_position(h, 'B01003_001E')] AS pop_text FROM r)
+SELECT f.state_fips, f.state_name,
+  CASE WHEN regexp_matches(regexp_replace(pop_text, '^\s+|\s+$', '', 'g'), '^[+-]?\d+$')
+       THEN TRY_CAST(regexp_replace(pop_text, '^\s+|\s+$', '', 'g') AS BIGINT) END AS population,
+  2022 AS data_year, sr.region
+FROM f LEFT JOIN state_regions sr USING (state_fips)"""
+
+REQUEST_COMPLETENESS_SQL = f"""
+WITH pg AS (
+  SELECT feed, request_key, request_start, request_end, http_status,
+    CASE WHEN body IS NOT NULL AND length(trim(body)) > 0 AND json_valid(body) THEN body END AS b
+  FROM feed_pages WHERE feed IN ('demand', 'generation', 'weather')),
+per AS (
+  SELECT *,
+    CASE WHEN b IS NULL THEN NULL WHEN feed = 'weather' THEN json_transform(b, {_WX_JSON}).metadata.resultset.count
+         ELSE json_transform(b, {_ELEC_JSON}).response.total END AS declared_text,
+    CASE WHEN http_status <> 200 OR b IS NULL THEN 0
+         WHEN feed = 'weather' THEN coalesce(len(json_transform(b, {_WX_JSON}).results), 0)
+         ELSE coalesce(len(json_transform(b, {_ELEC_JSON}).response.data), 0) END AS n
+  FROM pg),
+agg AS (
+  SELECT feed, request_key, request_start, request_end, count(*) AS pages, CAST(sum(n) AS BIGINT) AS rows,
+    max(CASE WHEN regexp_matches(trim(declared_text), '^[+-]?\\d+$') THEN CAST(trim(declared_text) AS BIGINT) END)
+      AS declared,
+    CAST(max(CASE WHEN http_status NOT IN (200, 204) THEN http_status END) AS INT) AS error_status
+  FROM per GROUP BY ALL)
+SELECT *, coalesce(error_status IS NULL AND declared IS NOT NULL AND rows = declared, false) AS complete FROM agg"""
+
+_REG13 = ["renewable_pct", "fossil_pct", "fossil_co2_intensity", "heat_index", "demand_lag_24h", "demand_lag_168h",
+          "rolling_7d_avg", "per_capita_demand", "peak_hour_flag", "hour_sin", "hour_cos", "month_sin", "month_cos"]
+
+ZERO_FILL_CTE = FEATURES_CTE + ",\nzero_filled AS (\n  SELECT region, datetime, demand_mwh, grid_stress_score, " + ", ".join(
+    f"coalesce({c}, 0) AS {c}" for c in _REG13) + " FROM features)"
+
+ZERO_FILL_INPUTS_SQL = f"""WITH {ZERO_FILL_CTE}
+SELECT region, datetime, {', '.join(_REG13)} FROM zero_filled"""
+
+
+def _fill(c: str, src: str = "") -> str:
+    w = "PARTITION BY region ORDER BY datetime"
+    return (f"coalesce({c}, first_value({c} IGNORE NULLS) OVER ({w} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING), "
+            f"last_value({c} IGNORE NULLS) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS {c}")
+
+
+FILL_GAPS_SQL = f"""WITH {DEMAND_KEYED_CTE}, {LAGS_CTE}
+SELECT region, datetime, {_fill('demand_lag_24h')}, {_fill('demand_lag_168h')}, {_fill('rolling_7d_avg')}
+FROM lags"""
+
+MEDIAN_IMPUTE_SQL = f"""WITH {FEATURES_CTE}
+SELECT region, datetime,
+  coalesce(heat_index, median(heat_index) OVER (PARTITION BY region)) AS heat_index,
+  coalesce(fossil_co2_intensity, median(fossil_co2_intensity) OVER (PARTITION BY region)) AS fossil_co2_intensity
+FROM features"""
+
+REGRESSION_TRAINING_SET_SQL = f"""WITH {FEATURES_CTE},
+kept AS (SELECT region, datetime, demand_mwh, grid_stress_score FROM features
+         WHERE demand_mwh IS NOT NULL AND grid_stress_score IS NOT NULL),
+numbered AS (SELECT *, row_number() OVER (ORDER BY region, datetime) AS rn, count(*) OVER () AS n FROM kept)
+SELECT region, datetime, demand_mwh, grid_stress_score, rn <= floor(0.8 * n) AS is_train FROM numbered"""
+
+LAG_PAIRS_CTE = f"""{DEMAND_KEYED_CTE}, {LAGS_CTE},
+pairs AS (SELECT region, datetime, demand_mwh AS y, demand_lag_24h AS p FROM lags WHERE demand_lag_24h IS NOT NULL)"""
+
+REGRESSION_METRICS_SQL = f"""WITH {LAG_PAIRS_CTE},
+m AS (
+  SELECT count(*) AS n, avg(abs(y - p)) AS mae, sqrt(avg((y - p) * (y - p))) AS rmse,
+         1 - sum((y - p) * (y - p)) / (var_pop(y) * count(y)) AS r2,
+         100 * avg(abs((y - p) / (y + 1e-6))) AS mape
+  FROM pairs)
+SELECT n, mae, rmse, r2, mape,
+  CASE WHEN r2 >= 0.90 THEN 'excellent' WHEN r2 >= 0.80 THEN 'good' WHEN r2 >= 0.60 THEN 'acceptable' ELSE 'low' END
+    AS grade
+FROM m"""
+
+PREDICTION_TRACE_SQL = f"""WITH {LAG_PAIRS_CTE},
+numbered AS (SELECT *, row_number() OVER (ORDER BY region, datetime) AS rn, count(*) OVER () AS n FROM pairs),
+held AS (SELECT * FROM numbered WHERE rn > floor(0.8 * n)),
+rng AS (SELECT min(y) AS actual_min, max(y) AS actual_max FROM held)
+SELECT CAST(row_number() OVER (ORDER BY region, datetime) AS INT) AS seq, region, datetime, y AS actual,
+       p AS predicted, actual_min, actual_max
+FROM held, rng QUALIFY seq <= 500"""
+
+TOP_FEATURES_SQL = f"""WITH {ZERO_FILL_CTE},
+long AS (SELECT feature, CAST(x AS DOUBLE) AS x FROM zero_filled UNPIVOT (x FOR feature IN ({', '.join(_REG13)}))),
+centred AS (SELECT feature, x - avg(x) OVER (PARTITION BY feature) AS a FROM long),
+per AS (SELECT feature, avg(abs(a)) AS mean_abs FROM centred GROUP BY feature)
+SELECT CAST(row_number() OVER (ORDER BY mean_abs DESC, feature) AS INT) AS rank, feature, mean_abs
+FROM per QUALIFY rank <= 5"""
+
+FLAGS_CTE = ZERO_FILL_CTE + """,
+scored AS (SELECT *, -abs(demand_mwh - rolling_7d_avg) AS raw FROM zero_filled WHERE demand_mwh IS NOT NULL),
+thr AS (SELECT quantile_cont(raw, 0.02) AS p FROM scored),
+flags AS (SELECT scored.*, raw - p AS anomaly_score, raw - p < 0 AS flagged FROM scored, thr),
+moments AS (
+  SELECT avg(demand_mwh) AS m0, stddev_samp(demand_mwh) AS s0,
+         avg(coalesce(grid_stress_score, 0)) AS m1, stddev_samp(coalesce(grid_stress_score, 0)) AS s1,
+         avg(renewable_pct) AS m2, stddev_samp(renewable_pct) AS s2,
+         avg(fossil_co2_intensity) AS m3, stddev_samp(fossil_co2_intensity) AS s3
+  FROM flags),
+z AS (
+  SELECT flags.*, (demand_mwh - m0) / (s0 + 1e-6) AS z_demand,
+         (coalesce(grid_stress_score, 0) - m1) / (s1 + 1e-6) AS z_stress,
+         (renewable_pct - m2) / (s2 + 1e-6) AS z_renewable, (fossil_co2_intensity - m3) / (s3 + 1e-6) AS z_co2
+  FROM flags, moments WHERE flagged),
+typed AS (
+  SELECT *, CASE
+    WHEN abs(z_demand) = greatest(abs(z_demand), abs(z_stress), abs(z_renewable), abs(z_co2))
+      THEN CASE WHEN z_demand > 0 THEN 'Demand Spike' ELSE 'Demand Drop' END
+    WHEN abs(z_stress) = greatest(abs(z_demand), abs(z_stress), abs(z_renewable), abs(z_co2)) THEN 'Grid Stress Event'
+    WHEN abs(z_renewable) = greatest(abs(z_demand), abs(z_stress), abs(z_renewable), abs(z_co2))
+      THEN CASE WHEN z_renewable < 0 THEN 'Renewable Crash' ELSE 'Renewable Surge' END
+    ELSE 'CO2 Spike' END AS anomaly_type
+  FROM z),
+alerts AS (
+  SELECT CAST(row_number() OVER (ORDER BY anomaly_score, region, datetime) AS INT) AS rank, datetime, region,
+         demand_mwh, grid_stress_score, renewable_pct, anomaly_score, anomaly_type
+  FROM typed QUALIFY rank <= 500)"""
+
+ANOMALY_FLAGS_SQL = f"""WITH {FLAGS_CTE}
+SELECT region, datetime, anomaly_score, flagged FROM flags"""
+
+ANOMALY_TYPES_SQL = f"""WITH {FLAGS_CTE}
+SELECT region, datetime, z_demand, z_stress, z_renewable, z_co2, anomaly_type FROM typed"""
+
+ANOMALY_RATES_SQL = f"""WITH {FLAGS_CTE}
+SELECT NULL::VARCHAR AS region, count(*) FILTER (WHERE flagged) AS flagged, count(*) AS rows,
+       100.0 * count(*) FILTER (WHERE flagged) / count(*) AS pct FROM flags
+UNION ALL
+SELECT region, count(*) FILTER (WHERE flagged), count(*), 100.0 * count(*) FILTER (WHERE flagged) / count(*)
+FROM flags GROUP BY region HAVING count(*) FILTER (WHERE flagged) > 0"""
+
+ANOMALY_TYPE_COUNTS_SQL = f"""WITH {FLAGS_CTE}
+SELECT anomaly_type, count(*) AS rows FROM typed GROUP BY anomaly_type"""
+
+TOP_ALERTS_SQL = f"""WITH {FLAGS_CTE}
+SELECT * FROM alerts"""
+
+ALERT_FEED_SQL = f"""WITH {FLAGS_CTE},
+pick AS (SELECT * FROM alerts WHERE region = 'TEX' OR NOT EXISTS (SELECT 1 FROM alerts WHERE region = 'TEX'))
+SELECT rank, datetime, region, anomaly_type, anomaly_score, contains(anomaly_type, 'Spike') AS severe
+FROM pick ORDER BY rank LIMIT 10"""
+
+ANOMALY_TIMELINE_SQL = f"""WITH {FLAGS_CTE},
+top AS (SELECT region FROM flags GROUP BY region ORDER BY count(*) DESC, region LIMIT 1),
+mine AS (SELECT region, datetime, demand_mwh, flagged,
+                row_number() OVER (ORDER BY datetime) AS rn FROM flags WHERE region IN (SELECT region FROM top))
+SELECT region, datetime, demand_mwh, flagged FROM mine WHERE rn <= 2000 OR flagged"""
+
+_CLU6 = ["renewable_pct", "fossil_pct", "fossil_co2_intensity", "per_capita_demand", "grid_stress_score",
+         "rolling_7d_avg"]
+
+PROFILES_CTE = FEATURES_CTE + ",\nprofiles AS (\n  SELECT region, " + ", ".join(f"avg({c}) AS {c}" for c in _CLU6) + (
+    " FROM features GROUP BY region HAVING " + " AND ".join(f"avg({c}) IS NOT NULL" for c in _CLU6) + "),\n"
+) + "scaled AS (\n  SELECT region, " + ", ".join(
+    f"CASE WHEN stddev_pop({c}) OVER () > 0 THEN ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () ELSE 0.0 END AS {c}"
+    for c in _CLU6) + " FROM profiles),\n" + """labels AS (
+  SELECT region, CAST(CASE WHEN renewable_pct >= (SELECT quantile_cont(renewable_pct, 0.5) FROM profiles)
+                           THEN 0 ELSE 1 END AS INT) AS cluster FROM profiles),
+names AS (
+  SELECT cluster, CASE row_number() OVER (ORDER BY avg(p.renewable_pct) DESC, cluster)
+    WHEN 1 THEN 'Renewable Leader' WHEN 2 THEN 'Transitioning' WHEN 3 THEN 'Balanced Grid'
+    WHEN 4 THEN 'Fossil Dependent' WHEN 5 THEN 'High Demand' ELSE 'Cluster ' || cluster END AS archetype
+  FROM profiles p JOIN labels USING (region) GROUP BY cluster)"""
+
+REGION_PROFILES_SQL = f"""WITH {PROFILES_CTE}
+SELECT * FROM profiles"""
+
+STANDARD_SCALE_SQL = f"""WITH {PROFILES_CTE}
+SELECT * FROM scaled"""
+
+SILHOUETTE_SQL = f"""WITH {PROFILES_CTE},
+pts AS (SELECT s.*, l.cluster FROM scaled s JOIN labels l USING (region)),
+pairs AS (
+  SELECT a.region, a.cluster AS own, b.cluster AS other,
+         sqrt({' + '.join(f'(a.{c} - b.{c}) * (a.{c} - b.{c})' for c in _CLU6)}) AS d
+  FROM pts a JOIN pts b ON a.region <> b.region),
+per AS (SELECT region, own, other, avg(d) AS md FROM pairs GROUP BY ALL),
+ab AS (
+  SELECT p.region, max(md) FILTER (WHERE other = own) AS a, min(md) FILTER (WHERE other <> own) AS b
+  FROM pts p LEFT JOIN per USING (region) GROUP BY p.region),
+k AS (SELECT count(DISTINCT cluster) AS k FROM labels)
+SELECT CASE WHEN (SELECT k FROM k) >= 2 THEN avg(CASE WHEN a IS NULL THEN 0.0 ELSE (b - a) / greatest(a, b) END) END
+  AS silhouette
+FROM ab"""
+
+ARCHETYPE_LABELS_SQL = f"""WITH {PROFILES_CTE}
+SELECT region, cluster, archetype FROM labels JOIN names USING (cluster)"""
+
+ARCHETYPE_VIEW_SQL = f"""WITH {PROFILES_CTE}
+SELECT p.region, n.archetype, p.renewable_pct, p.per_capita_demand, p.region = 'CAL' AS selected
+FROM profiles p JOIN labels l USING (region) JOIN names n USING (cluster)"""

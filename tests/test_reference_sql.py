@@ -37,6 +37,30 @@ CASES = {
     "latest_rows": (jobs.latest_rows, R.LATEST_ROWS_SQL),
     "quality_report": (jobs.quality_report, R.QUALITY_REPORT_SQL),
     "report_labels": (jobs.report_labels, R.REPORT_LABELS_SQL),
+    "read_demand_pages": (jobs.read_demand_pages, R.READ_DEMAND_PAGES_SQL),
+    "read_generation_pages": (jobs.read_generation_pages, R.READ_GENERATION_PAGES_SQL),
+    "read_weather_pages": (jobs.read_weather_pages, R.READ_WEATHER_PAGES_SQL),
+    "read_population_page": (jobs.read_population_page, R.READ_POPULATION_PAGE_SQL),
+    "request_completeness": (jobs.request_completeness, R.REQUEST_COMPLETENESS_SQL),
+    "zero_fill_inputs": (jobs.zero_fill_inputs, R.ZERO_FILL_INPUTS_SQL),
+    "fill_gaps": (jobs.fill_gaps, R.FILL_GAPS_SQL),
+    "median_impute": (jobs.median_impute, R.MEDIAN_IMPUTE_SQL),
+    "regression_training_set": (jobs.regression_training_set, R.REGRESSION_TRAINING_SET_SQL),
+    "regression_metrics": (jobs.regression_metrics, R.REGRESSION_METRICS_SQL),
+    "prediction_trace": (jobs.prediction_trace, R.PREDICTION_TRACE_SQL),
+    "top_features": (jobs.top_features, R.TOP_FEATURES_SQL),
+    "anomaly_flags": (jobs.anomaly_flags, R.ANOMALY_FLAGS_SQL),
+    "anomaly_types": (jobs.anomaly_types, R.ANOMALY_TYPES_SQL),
+    "anomaly_rates": (jobs.anomaly_rates, R.ANOMALY_RATES_SQL),
+    "anomaly_type_counts": (jobs.anomaly_type_counts, R.ANOMALY_TYPE_COUNTS_SQL),
+    "top_alerts": (jobs.top_alerts, R.TOP_ALERTS_SQL),
+    "alert_feed": (jobs.alert_feed, R.ALERT_FEED_SQL),
+    "anomaly_timeline": (jobs.anomaly_timeline, R.ANOMALY_TIMELINE_SQL),
+    "region_profiles": (jobs.region_profiles, R.REGION_PROFILES_SQL),
+    "standard_scale": (jobs.standard_scale, R.STANDARD_SCALE_SQL),
+    "silhouette": (jobs.silhouette, R.SILHOUETTE_SQL),
+    "archetype_labels": (jobs.archetype_labels, R.ARCHETYPE_LABELS_SQL),
+    "archetype_view": (jobs.archetype_view, R.ARCHETYPE_VIEW_SQL),
 }
 
 
