@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlens.models import anomaly, cluster, explain, prepare
+from gridlens.models import anomaly, cluster, explain, horizon, prepare
 from gridlens.operators import clean, demographics, features, reports
 from gridlens.operators.series import add_position, latest_per_key
 from gridlens.plans.inputs import GridInputs
+from gridlens.session import scratch_path
 from gridlens.sources import pages
 
 RATIO_REPORT_COLUMNS = [
@@ -342,3 +343,56 @@ def region_clusters(spark: SparkSession, root: str) -> DataFrame:
     """K-means archetypes of the area profiles, k chosen by silhouette."""
     out, _, _, _ = cluster.region_clusters(region_profiles(spark, root))
     return out
+
+
+# ---- multi-step forecasting -------------------------------------------------
+
+def _scaled_sequences(spark: SparkSession, root: str) -> DataFrame:
+    g = GridInputs(spark, root)
+    f = g.features.select("region", "datetime", *prepare.SEQUENCE_INPUTS)
+    zf = prepare.zero_fill(f, prepare.SEQUENCE_INPUTS)
+    return g.materialize(horizon.minmax_scale(zf))
+
+
+def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
+    """The nine sequence inputs scaled to [0, 1] per area, with the demand range."""
+    g = GridInputs(spark, root)
+    f = g.features.select("region", "datetime", *prepare.SEQUENCE_INPUTS)
+    return horizon.minmax_scale(prepare.zero_fill(f, prepare.SEQUENCE_INPUTS))
+
+
+def lookback_split(spark: SparkSession, root: str) -> DataFrame:
+    """Per-area 85% split; the test part starts 168 rows before the split point."""
+    split = horizon.with_split(minmax_scale(spark, root))
+    return split.select("region", "datetime", F.col("pos").cast("bigint").alias("pos"), "in_train", "in_test")
+
+
+def sliding_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Stride-1 windows: 168 rows of nine scaled inputs and the next 48 scaled demands."""
+    windows = horizon.sliding_windows(horizon.with_split(_scaled_sequences(spark, root)))
+    return windows.select("region", "origin", "x", "y")
+
+
+def _horizon_fit(spark: SparkSession, root: str):
+    scaled = _scaled_sequences(spark, root)
+    windows = horizon.window_parts(horizon.sliding_windows(horizon.with_split(scaled)))
+    fit = horizon.fit_ridge(spark, windows)
+    path = scratch_path(spark, "horizon-model")
+    scaler = scaled.groupBy("region").agg(F.first("demand_min").alias("demand_min"),
+                                          F.first("demand_max").alias("demand_max"))
+    horizon.save_fit(spark, fit, scaler, path)
+    return windows, path
+
+
+def horizon_forecast_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the pooled 48-step ridge forecaster; per-step train and test MSE (scaled)."""
+    windows, path = _horizon_fit(spark, root)
+    preds = horizon.predict_windows(spark, windows, horizon.load_weights(spark, path))
+    return horizon.step_errors(windows, preds).select("step", "train_mse", "test_mse")
+
+
+def horizon_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """48-step forecasts of every test window in MWh, one row per (origin, step)."""
+    windows, path = _horizon_fit(spark, root)
+    preds = horizon.predict_windows(spark, windows.where(F.col("part") == "test"), horizon.load_weights(spark, path))
+    return horizon.forecast_pairs(windows, preds)

@@ -51,3 +51,34 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared checkpoint folder for a written table."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per context).
+
+    Python UDF stages pickle functions by reference to their module, so the
+    package is zipped into the shared checkpoint folder and added with
+    ``addPyFile``; executors fetch it from there."""
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import importlib.util
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg_dir)
+    if importlib.util.find_spec("gridlens") is None:
+        return
+    target = os.path.join(tempfile.mkdtemp(prefix="gridlens-pkg-"), "gridlens.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
