@@ -3,15 +3,18 @@ a lazy DataFrame; nothing is collected to the driver."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlens.models import anomaly, cluster, explain, horizon, prepare
+from gridlens.models import anomaly, cluster, explain, horizon, prepare, regress
 from gridlens.operators import clean, demographics, features, reports
 from gridlens.operators.series import add_position, latest_per_key
 from gridlens.plans.inputs import GridInputs
 from gridlens.session import scratch_path
 from gridlens.sources import pages
+from gridlens.sources.tables import table_exists
 
 RATIO_REPORT_COLUMNS = [
     "demand_mwh", "total_gen_mwh", "grid_stress_score", "renewable_pct", "fossil_pct", "fossil_co2_intensity",
@@ -396,3 +399,102 @@ def horizon_forecast(spark: SparkSession, root: str) -> DataFrame:
     windows, path = _horizon_fit(spark, root)
     preds = horizon.predict_windows(spark, windows.where(F.col("part") == "test"), horizon.load_weights(spark, path))
     return horizon.forecast_pairs(windows, preds)
+
+
+# ---- demand regression -------------------------------------------------------
+
+def _regression_rows(spark: SparkSession, root: str) -> DataFrame:
+    g = GridInputs(spark, root)
+    frame = prepare.regression_frame(g.stored_features)
+    train = prepare.ordered_split(frame.where(F.col("is_train")), 1.0 - regress.VALIDATION_FRACTION, flag="is_fit")
+    rows = frame.where(~F.col("is_train")).withColumn("is_fit", F.lit(False)).unionByName(train)
+    return g.materialize(rows.select("region", "datetime", "demand_mwh", *prepare.REGRESSION_INPUTS,
+                                     "is_train", "is_fit"))
+
+
+def _fit_and_store(spark: SparkSession, root: str):
+    rows = _regression_rows(spark, root)
+    fit_rows = rows.where(F.col("is_fit"))
+    valid = rows.where(F.col("is_train") & ~F.col("is_fit"))
+    model, curve = regress.fit_demand_model(fit_rows, valid)
+    path = regress.model_dir(spark, root, "demand_gbt")
+    regress.save_model(model, path)
+    spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(curve)], "trees int, heldout_mse double") \
+        .write.mode("overwrite").parquet(path + "-curve")
+    return model, rows
+
+
+def demand_model(spark: SparkSession, root: str):
+    """The stored demand model for these tables; fitted and stored on first use."""
+    path = regress.model_dir(spark, root, "demand_gbt")
+    if table_exists(spark, os.path.join(path, "metadata")):
+        return regress.load_model(path)
+    model, _ = _fit_and_store(spark, root)
+    return model
+
+
+def demand_model_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Fit boosted trees on the training rows (stopping on held-out loss), store
+    the model and its loss curve, and report train and test accuracy."""
+    model, rows = _fit_and_store(spark, root)
+    scored = model.transform(rows).withColumn(
+        "split", F.when(F.col("is_train"), F.lit("train")).otherwise(F.lit("test"))
+    )
+    return regress.split_metrics(scored)
+
+
+def validation_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out loss after each boosting round, with the chosen length marked."""
+    demand_model(spark, root)
+    path = regress.model_dir(spark, root, "demand_gbt")
+    curve = spark.read.parquet(path + "-curve")
+    best = curve.orderBy("heldout_mse", "trees").limit(1).select(F.col("trees").alias("__best"))
+    return curve.crossJoin(F.broadcast(best)).select(
+        "trees", "heldout_mse", (F.col("trees") == F.col("__best")).alias("chosen")
+    )
+
+
+def _zero_filled_with_demand(spark: SparkSession, root: str) -> DataFrame:
+    f = GridInputs(spark, root).features
+    return prepare.zero_fill(f.select("region", "datetime", "demand_mwh", *prepare.REGRESSION_INPUTS),
+                             prepare.REGRESSION_INPUTS)
+
+
+def demand_forecast(spark: SparkSession, root: str, n: int = 500) -> DataFrame:
+    """Each area's latest ``n`` hours scored by the stored demand model."""
+    model = demand_model(spark, root)
+    latest = latest_per_key(_zero_filled_with_demand(spark, root), n, rank="__rank").drop("__rank")
+    return model.transform(latest).select(
+        "region", "datetime", F.col("demand_mwh").alias("actual"), F.col("prediction").alias("predicted")
+    )
+
+
+def scenario_features(spark: SparkSession, root: str, n: int = 168) -> DataFrame:
+    """Each area's latest hours with renewable, fossil and carbon inputs under every scenario."""
+    latest = latest_per_key(_zero_filled_with_demand(spark, root), n, rank="__rank").drop("__rank")
+    sc = regress.scenario_features(latest, GridInputs(spark, root).raw("scenario_grid"))
+    return sc.select("region", "datetime", "scenario_id", "renewable_new", "fossil_new", "co2_new")
+
+
+def what_if_scoring(spark: SparkSession, root: str, n: int = 168) -> DataFrame:
+    """Predicted demand of each area's latest hours as they are and under every scenario."""
+    model = demand_model(spark, root)
+    latest = latest_per_key(_zero_filled_with_demand(spark, root), n, rank="__rank").drop("__rank")
+    return regress.what_if(model, latest, GridInputs(spark, root).raw("scenario_grid"))
+
+
+def model_store(spark: SparkSession, root: str) -> DataFrame:
+    """Store the demand model, reload it and check that batch scores agree.
+
+    One row per stored artifact: its path, rows scored and the largest
+    difference between scores before and after reloading."""
+    model = demand_model(spark, root)
+    rows = _regression_rows(spark, root)
+    path = regress.model_dir(spark, root, "demand_gbt")
+    again = regress.load_model(path)
+    a = model.transform(rows).select("region", "datetime", F.col("prediction").alias("p0"))
+    b = again.transform(rows).select("region", "datetime", F.col("prediction").alias("p1"))
+    diff = a.join(b, ["region", "datetime"]).agg(
+        F.count(F.lit(1)).alias("rows"), F.max(F.abs(F.col("p0") - F.col("p1"))).alias("max_abs_diff")
+    )
+    return diff.select(F.lit("demand_gbt").alias("artifact"), F.lit(path).alias("path"), "rows", "max_abs_diff")
