@@ -8,12 +8,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlens.models import anomaly, cluster, explain, horizon, prepare, regress
+from gridlens.models import anomaly, cluster, explain, forest, horizon, prepare, regress
 from gridlens.operators import clean, demographics, features, reports
 from gridlens.operators.series import add_position, latest_per_key
 from gridlens.plans.inputs import GridInputs
 from gridlens.session import scratch_path
-from gridlens.sources import pages
+from gridlens.sources import pages, sinks
 from gridlens.sources.tables import table_exists
 
 RATIO_REPORT_COLUMNS = [
@@ -498,3 +498,35 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.max(F.abs(F.col("p0") - F.col("p1"))).alias("max_abs_diff")
     )
     return diff.select(F.lit("demand_gbt").alias("artifact"), F.lit(path).alias("path"), "rows", "max_abs_diff")
+
+
+# ---- isolation forest --------------------------------------------------------
+
+def _forest_scores(spark: SparkSession, root: str) -> DataFrame:
+    g = GridInputs(spark, root)
+    f = g.features.select("region", "datetime", "grid_stress_score", *[c for c in prepare.ANOMALY_INPUTS
+                                                                      if c != "grid_stress_score"])
+    zf = prepare.zero_fill(f, prepare.ANOMALY_INPUTS).where(F.col("demand_mwh").isNotNull())
+    zf = g.materialize(zf)
+    scaled, _ = forest.standardise(zf, prepare.ANOMALY_INPUTS)
+    key = ["region", "datetime"]
+    nodes, psi = forest.fit_forest(spark, scaled, prepare.ANOMALY_INPUTS, key)
+    nodes = g.materialize(nodes)
+    raw = forest.score(spark, scaled, nodes, psi, prepare.ANOMALY_INPUTS, key)
+    return g.materialize(zf.join(raw, key))
+
+
+def isolation_forest_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Isolation-forest score of every area-hour, shifted by its 2nd percentile, with flags."""
+    flagged = anomaly.flag_scores(_forest_scores(spark, root))
+    return flagged.select("region", "datetime", "raw_score", "anomaly_score", "flagged")
+
+
+def anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Whole detection job: standardise, fit the forest, score, flag 2%, type,
+    rank the 500 strongest alerts and export them as CSV (read back as the result)."""
+    typed = anomaly.with_types(anomaly.flag_scores(_forest_scores(spark, root)))
+    alerts = anomaly.top_alerts(typed)
+    path = scratch_path(spark, "alerts-csv")
+    sinks.write_csv(alerts, path)
+    return sinks.read_alerts_csv(spark, path)
