@@ -14,6 +14,7 @@ from gridlens.operators.series import add_position, latest_per_key
 from gridlens.plans.inputs import GridInputs
 from gridlens.session import scratch_path
 from gridlens.sources import pages, sinks
+from gridlens.streaming import landing
 from gridlens.sources.tables import table_exists
 
 RATIO_REPORT_COLUMNS = [
@@ -530,3 +531,24 @@ def anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "alerts-csv")
     sinks.write_csv(alerts, path)
     return sinks.read_alerts_csv(spark, path)
+
+
+# ---- keyed landings ----------------------------------------------------------
+
+def _stream_landing(spark: SparkSession, root: str, kind: landing.Landing) -> DataFrame:
+    base = scratch_path(spark, f"{kind.table}-landing")
+    table, quarantine, ckpt = (os.path.join(base, p) for p in ("table", "quarantine", "checkpoint"))
+    q = landing.start_landing_stream(spark, kind, root, table, quarantine, ckpt,
+                                     file_glob=f"{kind.table}.parquet")
+    q.awaitTermination()
+    return landing.read_keyed(spark, kind, table)
+
+
+def streaming_demand_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Demand landings read as a stream into a keyed hourly table, later loads winning."""
+    return _stream_landing(spark, root, landing.DEMAND)
+
+
+def streaming_generation_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Generation landings read as a stream into a keyed (area, hour, fuel) table."""
+    return _stream_landing(spark, root, landing.GENERATION)
