@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.models import anomaly, cluster, explain, forest, horizon, prepare, regress
+from gridlens.functions.grid import calendar_columns
 from gridlens.operators import clean, demographics, features, reports
 from gridlens.operators.series import add_position, latest_per_key
 from gridlens.plans.inputs import GridInputs
@@ -22,14 +23,31 @@ RATIO_REPORT_COLUMNS = [
 ]
 
 
+def _landed(spark: SparkSession, root: str, kind) -> DataFrame:
+    """Land every reading into a keyed table (idempotent merge) and read it back."""
+    base = scratch_path(spark, f"{kind.table}-keyed")
+    raw = GridInputs(spark, root).raw(kind.table)
+    return landing.land_batch(spark, kind, raw, os.path.join(base, "table"), os.path.join(base, "quarantine"))
+
+
 def load_demand(spark: SparkSession, root: str) -> DataFrame:
-    """Keyed hourly demand per area, latest load winning, with calendar parts."""
-    return GridInputs(spark, root).demand
+    """Keyed hourly demand per area, latest load winning, with calendar parts;
+    written as a keyed table (malformed periods quarantined) and read back."""
+    keyed = _landed(spark, root, landing.DEMAND)
+    return keyed.withColumns(calendar_columns("datetime")).select(
+        "region", "datetime", "demand_mwh", "hour", "day_of_week", "month", "year"
+    )
 
 
 def load_generation(spark: SparkSession, root: str) -> DataFrame:
-    """Keyed hourly generation per area and normalised fuel code."""
-    return GridInputs(spark, root).generation
+    """Keyed hourly generation per area and normalised fuel code, written and read back."""
+    return _landed(spark, root, landing.GENERATION).select("region", "datetime", "fuel_type", "generation_mwh")
+
+
+def _replaced(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(spark, name)
+    sinks.replace_table(df, path)
+    return spark.read.parquet(path)
 
 
 def generation_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -38,13 +56,13 @@ def generation_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_weather_daily(spark: SparkSession, root: str) -> DataFrame:
-    """One cleaned daily weather row per area."""
-    return GridInputs(spark, root).weather
+    """One cleaned daily weather row per area, written as a keyed table and read back."""
+    return _replaced(spark, GridInputs(spark, root).weather, "weather-daily")
 
 
 def state_profile(spark: SparkSession, root: str) -> DataFrame:
-    """State population with region, output and output per head."""
-    return GridInputs(spark, root).state_profile
+    """State population with region, output and output per head; replaces the stored profile."""
+    return _replaced(spark, GridInputs(spark, root).state_profile, "state-profile")
 
 
 def region_demographics(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +111,8 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_readings(spark: SparkSession, root: str) -> DataFrame:
     """Landed demand and generation rows that cannot be used, with the reason."""
     g = GridInputs(spark, root)
-    return clean.quarantine_readings(g.raw("demand_readings"), g.raw("generation_readings"))
+    bad = clean.quarantine_readings(g.raw("demand_readings"), g.raw("generation_readings"))
+    return _replaced(spark, bad, "quarantine")
 
 
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
@@ -293,8 +312,11 @@ def anomaly_type_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """The 500 lowest-scoring flagged rows as the alert table."""
-    return anomaly.top_alerts(anomaly.with_types(_residual_flags(spark, root)))
+    """The 500 lowest-scoring flagged rows as the alert table, exported as CSV and read back."""
+    alerts = anomaly.top_alerts(anomaly.with_types(_residual_flags(spark, root)))
+    path = scratch_path(spark, "alerts-csv")
+    sinks.write_csv(alerts, path)
+    return sinks.read_alerts_csv(spark, path)
 
 
 def alert_feed(spark: SparkSession, root: str, region: str = "TEX") -> DataFrame:
@@ -344,9 +366,14 @@ def profile_pca(spark: SparkSession, root: str) -> DataFrame:
 
 
 def region_clusters(spark: SparkSession, root: str) -> DataFrame:
-    """K-means archetypes of the area profiles, k chosen by silhouette."""
-    out, _, _, _ = cluster.region_clusters(region_profiles(spark, root))
-    return out
+    """K-means archetypes of the area profiles, k chosen by silhouette; the
+    profiles are exported as CSV and the model and scaler statistics stored."""
+    out, _, model, stats = cluster.region_clusters(region_profiles(spark, root))
+    base = regress.model_dir(spark, root, "region_clusters")
+    model.write().overwrite().save(os.path.join(base, "kmeans"))
+    stats.write.mode("overwrite").parquet(os.path.join(base, "scaler"))
+    sinks.write_csv(out, os.path.join(base, "profiles-csv"))
+    return spark.read.schema(out.schema).option("header", True).csv(os.path.join(base, "profiles-csv"))
 
 
 # ---- multi-step forecasting -------------------------------------------------
