@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import glob
+import os
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def centred_attributions(df: DataFrame, inputs: list[str]) -> DataFrame:
@@ -23,3 +29,161 @@ def top_attributions(long: DataFrame, k: int = 5) -> DataFrame:
     top = per.orderBy(F.col("mean_abs").desc(), F.col("feature").asc()).limit(k)
     w = Window.orderBy(F.col("mean_abs").desc(), F.col("feature").asc())
     return top.withColumn("rank", F.row_number().over(w).cast("int")).select("rank", "feature", "mean_abs")
+
+
+# ---- tree-path attributions (Lundberg, Erion and Lee, 2018) ---------------------
+
+
+def stored_trees(spark: SparkSession, model_path: str, weights: list[float]) -> list[dict]:
+    """Node arrays of each tree of a stored boosted model (the model's own node
+    table: children, split feature and threshold, prediction and training count)."""
+    stage = sorted(glob.glob(os.path.join(model_path, "stages", "*GBT*")))[-1]
+    rows = spark.read.parquet(os.path.join(stage, "data")).select(
+        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.rawCount", "nodeData.leftChild",
+        "nodeData.rightChild", "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold",
+    ).collect()  # model parameters: at most trees x 127 nodes
+    by_tree: dict[int, list] = {}
+    for r in rows:
+        by_tree.setdefault(r["treeID"], []).append(r)
+    trees = []
+    for tid in sorted(by_tree):
+        nodes = sorted(by_tree[tid], key=lambda r: r["id"])
+        n = len(nodes)
+        t = {
+            "weight": float(weights[tid]),
+            "left": np.full(n, -1), "right": np.full(n, -1), "feature": np.full(n, -1),
+            "threshold": np.zeros(n), "value": np.zeros(n), "cover": np.zeros(n),
+        }
+        for r in nodes:
+            i = r["id"]
+            t["left"][i], t["right"][i] = r["leftChild"], r["rightChild"]
+            t["value"][i], t["cover"][i] = r["prediction"], float(r["rawCount"])
+            if r["leftChild"] >= 0:
+                t["feature"][i] = r["featureIndex"]
+                t["threshold"][i] = r["leftCategoriesOrThreshold"][0]
+        trees.append(t)
+    return trees
+
+
+def _extend(path, pz, po, pi):
+    d = [e[0] for e in path] + [pi]
+    z = [e[1] for e in path] + [pz]
+    o = [e[2] for e in path] + [po]
+    w = [e[3].copy() for e in path] + [np.ones_like(po) if not path else np.zeros_like(po)]
+    ud = len(path)
+    for i in range(ud - 1, -1, -1):
+        w[i + 1] = w[i + 1] + po * w[i] * (i + 1) / (ud + 1)
+        w[i] = pz * w[i] * (ud - i) / (ud + 1)
+    return [list(e) for e in zip(d, z, o, w)]
+
+
+def _safe_div(a, b):
+    return np.divide(a, b, out=np.zeros_like(a), where=b != 0)
+
+
+def _unwind(path, k):
+    ud = len(path) - 1
+    o, z = path[k][2], path[k][1]
+    nxt = path[ud][3].copy()
+    w = [e[3].copy() for e in path]
+    nz = o != 0
+    for i in range(ud - 1, -1, -1):
+        tmp = w[i].copy()
+        hot = _safe_div(nxt * (ud + 1), (i + 1) * o)
+        cold = w[i] * (ud + 1) / (z * (ud - i))
+        w[i] = np.where(nz, hot, cold)
+        nxt = np.where(nz, tmp - w[i] * z * (ud - i) / (ud + 1), nxt)
+    out = [list(e) for e in path[:ud]]
+    for i in range(ud):
+        out[i][3] = w[i]
+    for i in range(k, ud):
+        out[i][0], out[i][1], out[i][2] = path[i + 1][0], path[i + 1][1], path[i + 1][2]
+    return out
+
+
+def _unwound_sum(path, k):
+    ud = len(path) - 1
+    o, z = path[k][2], path[k][1]
+    nxt = path[ud][3].copy()
+    total = np.zeros_like(nxt)
+    nz = o != 0
+    for i in range(ud - 1, -1, -1):
+        hot = _safe_div(nxt * (ud + 1), (i + 1) * o)
+        cold = (path[i][3] / z) / ((ud - i) / (ud + 1))
+        total = total + np.where(nz, hot, cold)
+        nxt = np.where(nz, path[i][3] - hot * z * (ud - i) / (ud + 1), nxt)
+    return total
+
+
+def tree_shap(tree: dict, x: np.ndarray) -> np.ndarray:
+    """Path-dependent attributions of one tree for every row of ``x`` (rows x features).
+
+    The recursion visits each node once; the per-row quantities (the "one"
+    fractions and path weights) are vectors over the batch."""
+    phi = np.zeros_like(x, dtype=np.float64)
+    left, right, feat, thr = tree["left"], tree["right"], tree["feature"], tree["threshold"]
+    cover, value = tree["cover"], tree["value"]
+
+    def recurse(node, path, pz, po, pi):
+        path = _extend(path, pz, po, pi)
+        if left[node] < 0:
+            for i in range(1, len(path)):
+                w = _unwound_sum(path, i)
+                phi[:, path[i][0]] += w * (path[i][2] - path[i][1]) * value[node]
+            return
+        d = feat[node]
+        iz, io = 1.0, np.ones(len(x))
+        k = next((i for i in range(1, len(path)) if path[i][0] == d), None)
+        if k is not None:
+            iz, io = path[k][1], path[k][2]
+            path = _unwind(path, k)
+        goes_left = x[:, d] <= thr[node]
+        for child, mask in ((left[node], goes_left), (right[node], ~goes_left)):
+            recurse(child, path, iz * cover[child] / cover[node], io * mask, d)
+
+    recurse(0, [], 1.0, np.ones(len(x)), -1)
+    return phi
+
+
+def expected_value(tree: dict) -> float:
+    """Cover-weighted mean leaf value of a tree (its prediction with no input known)."""
+    leaves = tree["left"] < 0
+    return float((tree["value"][leaves] * tree["cover"][leaves]).sum() / tree["cover"][0])
+
+
+def forest_attributions(trees: list[dict], x: np.ndarray) -> tuple[np.ndarray, float]:
+    phi = np.zeros_like(x, dtype=np.float64)
+    base = 0.0
+    for t in trees:
+        phi += t["weight"] * tree_shap(t, x)
+        base += t["weight"] * expected_value(t)
+    return phi, base
+
+
+def attribution_table(spark: SparkSession, df: DataFrame, trees: list[dict], inputs: list[str],
+                      key: list[str]) -> DataFrame:
+    """Long table of (key, feature, attribution, expected_value) for every row,
+    scored by a ``mapInPandas`` pass with the trees broadcast once."""
+    from gridlens.session import ship_package
+
+    ship_package(spark)
+    bt = spark.sparkContext.broadcast(trees)
+    schema = T.StructType([*[df.schema[k] for k in key], T.StructField("feature", T.StringType()),
+                           T.StructField("attribution", T.DoubleType()),
+                           T.StructField("expected_value", T.DoubleType())])
+
+    def run(batches):
+        ts = bt.value
+        for b in batches:
+            if len(b) == 0:
+                continue
+            x = b[inputs].to_numpy(dtype=np.float64)
+            phi, base = forest_attributions(ts, x)
+            n, f = phi.shape
+            out = pd.DataFrame({k: np.repeat(b[k].to_numpy(), f) for k in key})
+            out["feature"] = np.tile(np.asarray(inputs, dtype=object), n)
+            out["attribution"] = phi.reshape(-1)
+            out["expected_value"] = base
+            yield out
+
+    return df.select(*key, *inputs).mapInPandas(run, schema)

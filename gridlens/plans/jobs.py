@@ -579,3 +579,14 @@ def streaming_demand_landing(spark: SparkSession, root: str) -> DataFrame:
 def streaming_generation_landing(spark: SparkSession, root: str) -> DataFrame:
     """Generation landings read as a stream into a keyed (area, hour, fuel) table."""
     return _stream_landing(spark, root, landing.GENERATION)
+
+
+def feature_attributions(spark: SparkSession, root: str) -> DataFrame:
+    """Per area-hour and input, the tree-path attribution of the stored demand
+    model's prediction on the zero-filled inputs; attributions plus the
+    expected value add up to the prediction."""
+    model = demand_model(spark, root)
+    path = regress.model_dir(spark, root, "demand_gbt")
+    trees = explain.stored_trees(spark, path, list(regress.trees_of(model).treeWeights))
+    rows = _zero_filled_with_demand(spark, root)
+    return explain.attribution_table(spark, rows, trees, prepare.REGRESSION_INPUTS, ["region", "datetime"])
