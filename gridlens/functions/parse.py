@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 # an hourly period as the electricity feeds send it
 PERIOD_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}$"
-EDGE_SPACE = r"^\s+|\s+$"
+# white space trimmed from both ends of feed text: space, tab, newline, carriage return, form feed
+EDGE_SPACE = " \t\n\r\f"
 
 
 def _col(c) -> Column:
@@ -22,8 +23,8 @@ def _col(c) -> Column:
 
 
 def trim_space(c) -> Column:
-    """Remove leading and trailing white space of any kind (``trim`` strips only spaces)."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    """Remove leading and trailing white space (``trim`` strips only spaces)."""
+    return F.btrim(_col(c), F.lit(EDGE_SPACE))
 
 
 def numeric_value(c) -> Column:

@@ -45,9 +45,16 @@ def parse_generation(raw: DataFrame) -> DataFrame:
 
 
 def latest_by_key(parsed: DataFrame, key: list[str], value: str) -> DataFrame:
-    """One row per key holding the value of the counting row landed last."""
-    counting = parsed.where(F.col("datetime").isNotNull() & F.col(value).isNotNull())
-    return counting.groupBy(*key).agg(F.max_by(value, "loaded_at").alias(value))
+    """One row per key holding the value of the counting row landed last.
+
+    Rows whose value is missing get no landing time, and ``max_by`` skips NULL
+    orderings, so they never win. Filtering after the aggregate (rather than
+    before) keeps the text parsing in a single projection."""
+    v = F.col(value)
+    latest = parsed.groupBy(*key).agg(
+        F.max_by(value, F.when(v.isNotNull(), F.col("loaded_at"))).alias(value)
+    )
+    return latest.where(F.col("datetime").isNotNull() & v.isNotNull())
 
 
 def load_demand(raw: DataFrame, with_calendar: bool = True) -> DataFrame:

@@ -44,15 +44,28 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# landed readings whose parsing is worth spreading when they arrive as few splits
+SPREAD_TABLES = {"demand_readings", "generation_readings", "weather_readings", "feed_pages"}
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landed table with its declared schema."""
+    """Read one landed table with its declared schema.
+
+    A table stored as fewer splits than the cluster has task slots (one file
+    with one row group, say) would parse on a handful of cores; such a scan is
+    spread round-robin over the slots. Large tables have many splits and are
+    left as they are."""
     schema = RAW_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    slots = spark.sparkContext.defaultParallelism
+    if name in SPREAD_TABLES and df._jdf.rdd().getNumPartitions() < slots:
+        df = df.repartition(slots)
+    return df
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
