@@ -8,25 +8,24 @@ from pyspark.sql import functions as F
 from gridlens.functions.grid import FUEL_COLUMNS
 
 
-def generation_wide(keyed: DataFrame, fuel_columns: dict[str, str] | None = None) -> DataFrame:
+def fuel_sums(keyed: DataFrame, fuel_columns: dict[str, str] | None = None) -> DataFrame:
     """One row per (region, datetime) with a sum column per known fuel code.
 
-    ``keyed`` is the keyed generation table (region, datetime, fuel_type,
-    generation_mwh). An hour with only unknown fuels keeps its row. A code
-    present somewhere in the input but absent in an hour is NULL there; a code
-    absent from the whole input is 0.0 everywhere. total_gen_mwh sums the known
-    columns with NULL as 0.
-
-    The pivot is written as conditional sums so the aggregate stays a hash
-    aggregate on the panel key, co-partitioned with the demand table for the
-    join that follows. Whole-input presence is a one-row aggregate over the
-    wide table (its exchange is reused), broadcast as a single row."""
+    Written as conditional sums so the aggregate stays a hash aggregate on the
+    panel key, co-partitioned with the demand table for the join that follows."""
     fuels = fuel_columns or FUEL_COLUMNS
     sums = [
         F.sum(F.when(F.col("fuel_type") == code, F.col("generation_mwh"))).alias(col)
         for code, col in fuels.items()
     ]
-    wide = keyed.groupBy("region", "datetime").agg(*sums)
+    return keyed.groupBy("region", "datetime").agg(*sums)
+
+
+def with_presence(wide: DataFrame, fuel_columns: dict[str, str] | None = None) -> DataFrame:
+    """Absent-everywhere fuels become 0.0, and total_gen_mwh is added.
+
+    Whole-input presence is a one-row aggregate, broadcast as a single row."""
+    fuels = fuel_columns or FUEL_COLUMNS
     presence = wide.agg(*[F.max(F.col(c).isNotNull()).alias(f"has_{c}") for c in fuels.values()])
     out = wide.crossJoin(F.broadcast(presence))
     cols = [
@@ -36,3 +35,14 @@ def generation_wide(keyed: DataFrame, fuel_columns: dict[str, str] | None = None
     out = out.select("region", "datetime", *cols)
     total = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in fuels.values()), F.lit(0.0))
     return out.withColumn("total_gen_mwh", total)
+
+
+def generation_wide(keyed: DataFrame, fuel_columns: dict[str, str] | None = None) -> DataFrame:
+    """One row per (region, datetime) with a sum column per known fuel code.
+
+    ``keyed`` is the keyed generation table (region, datetime, fuel_type,
+    generation_mwh). An hour with only unknown fuels keeps its row. A code
+    present somewhere in the input but absent in an hour is NULL there; a code
+    absent from the whole input is 0.0 everywhere. total_gen_mwh sums the known
+    columns with NULL as 0."""
+    return with_presence(fuel_sums(keyed, fuel_columns), fuel_columns)

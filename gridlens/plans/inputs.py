@@ -32,7 +32,12 @@ class GridInputs:
 
     @property
     def generation_wide(self) -> DataFrame:
-        return generation.generation_wide(self.generation)
+        """The fuel pivot, written once to the checkpoint folder: it is read twice
+        (for whole-input fuel presence and for the rows), and re-running the
+        scan, parse and shuffle of all generation readings for the second read
+        would double the cost of every job that uses it."""
+        sums = generation.fuel_sums(self.generation)
+        return generation.with_presence(self.materialize(sums))
 
     @property
     def weather(self) -> DataFrame:

@@ -44,8 +44,14 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-# landed readings whose parsing is worth spreading when they arrive as few splits
-SPREAD_TABLES = {"demand_readings", "generation_readings", "weather_readings", "feed_pages"}
+# landed tables whose parsing is worth spreading when they arrive as few splits,
+# with fine-grained columns to hash them by (hours or pages, never whole areas)
+SPREAD_TABLES = {
+    "demand_readings": ["period", "region"],
+    "generation_readings": ["period", "region", "fueltype"],
+    "weather_readings": ["date", "station_id", "datatype"],
+    "feed_pages": ["page_id"],
+}
 
 
 def table_path(root: str, name: str) -> str:
@@ -57,14 +63,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     A table stored as fewer splits than the cluster has task slots (one file
     with one row group, say) would parse on a handful of cores; such a scan is
-    spread round-robin over the slots. Large tables have many splits and are
+    hash-spread over the slots on fine-grained columns (a hash split needs no
+    sort, unlike a round-robin one). Large tables have many splits and are
     left as they are."""
     schema = RAW_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     df = reader.parquet(table_path(root, name))
     slots = spark.sparkContext.defaultParallelism
     if name in SPREAD_TABLES and df._jdf.rdd().getNumPartitions() < slots:
-        df = df.repartition(slots)
+        df = df.repartition(slots, *[df[c] for c in SPREAD_TABLES[name]])
     return df
 
 
