@@ -564,3 +564,14 @@ SELECT region, cluster, archetype FROM labels JOIN names USING (cluster)"""
 ARCHETYPE_VIEW_SQL = f"""WITH {PROFILES_CTE}
 SELECT p.region, n.archetype, p.renewable_pct, p.per_capita_demand, p.region = 'CAL' AS selected
 FROM profiles p JOIN labels l USING (region) JOIN names n USING (cluster)"""
+
+SCENARIO_FEATURES_SQL = f"""WITH {ZERO_FILL_CTE},
+latest AS (SELECT * FROM zero_filled QUALIFY row_number() OVER (PARTITION BY region ORDER BY datetime DESC) <= 168),
+crossed AS (
+  SELECT l.region, l.datetime, s.scenario_id, (s.solar_scale + s.wind_scale) / 200.0 AS f,
+         least(greatest(l.renewable_pct * (s.solar_scale + s.wind_scale) / 200.0, 0.0), 1.0) AS renewable_new,
+         l.fossil_co2_intensity
+  FROM latest l CROSS JOIN scenario_grid s)
+SELECT region, datetime, scenario_id, renewable_new, least(greatest(1 - renewable_new, 0.0), 1.0) AS fossil_new,
+       CASE WHEN f > 0 THEN fossil_co2_intensity / f ELSE fossil_co2_intensity END AS co2_new
+FROM crossed"""

@@ -61,6 +61,7 @@ CASES = {
     "silhouette": (jobs.silhouette, R.SILHOUETTE_SQL),
     "archetype_labels": (jobs.archetype_labels, R.ARCHETYPE_LABELS_SQL),
     "archetype_view": (jobs.archetype_view, R.ARCHETYPE_VIEW_SQL),
+    "scenario_features": (jobs.scenario_features, R.SCENARIO_FEATURES_SQL),
 }
 
 
