@@ -23,9 +23,12 @@ def centred_attributions(df: DataFrame, inputs: list[str]) -> DataFrame:
     return j.select("region", "datetime", F.inline(pairs))
 
 
-def top_attributions(long: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` features with the largest mean absolute attribution, ties by name."""
-    per = long.groupBy("feature").agg(F.avg(F.abs("value")).alias("mean_abs"))
+def top_attributions(long: DataFrame, k: int = 5, value: str = "value") -> DataFrame:
+    """The ``k`` features with the largest mean absolute attribution, ties by name.
+
+    Works on any long (row, feature, value) table: the centred view here or
+    the tree-path attributions of a fitted model."""
+    per = long.groupBy("feature").agg(F.avg(F.abs(value)).alias("mean_abs"))
     top = per.orderBy(F.col("mean_abs").desc(), F.col("feature").asc()).limit(k)
     w = Window.orderBy(F.col("mean_abs").desc(), F.col("feature").asc())
     return top.withColumn("rank", F.row_number().over(w).cast("int")).select("rank", "feature", "mean_abs")

@@ -48,14 +48,22 @@ def fill_gaps(df_with_pos: DataFrame, columns: list[str] | None = None) -> DataF
 
 
 def median_impute(df: DataFrame, columns: list[str] | None = None, key: str = "region") -> DataFrame:
-    """NULLs take their area's exact (interpolated) median of the column."""
-    out = df
-    for c in columns or MEDIAN_COLUMNS:
-        med = exact_percentile(df, c, 0.5, by=[key], out=f"__med_{c}")
-        out = out.join(med, key, "left").withColumn(c, F.coalesce(F.col(c), F.col(f"__med_{c}"))).drop(
-            f"__med_{c}"
-        )
-    return out
+    """NULLs take their area's exact (interpolated) median of the column.
+
+    All columns are stacked into one long (key, column, value) view so a
+    single exact-percentile pass serves them; the medians (one row per area
+    and column) are pivoted back and joined to the rows."""
+    cols = columns or MEDIAN_COLUMNS
+    long = df.select(key, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("__col"), F.col(c).cast("double").alias("__v")) for c in cols
+    ])))
+    med = exact_percentile(long, "__v", 0.5, by=[key, "__col"], out="__med")
+    wide = med.groupBy(key).pivot("__col", cols).agg(F.first("__med"))
+    wide = wide.select(key, *[F.col(c).alias(f"__med_{c}") for c in cols])
+    out = df.join(wide, key, "left")
+    for c in cols:
+        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"__med_{c}")))
+    return out.drop(*[f"__med_{c}" for c in cols])
 
 
 def ordered_split(df: DataFrame, fraction: float, key: str = "region", pos: str = "pos",

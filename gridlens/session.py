@@ -57,14 +57,16 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in executor Python workers (once per context).
+    """Make this package importable in executor Python workers of a local
+    session (once per context).
 
-    Python UDF stages pickle functions by reference to their module, so the
-    package is zipped into the shared checkpoint folder and added with
-    ``addPyFile``; executors fetch it from there."""
+    Python UDF stages pickle functions by reference to their module. On a
+    cluster the package is installed on executors or passed with
+    ``--py-files``, and nothing is done here; a local session gets the
+    package zipped and added with ``addPyFile``."""
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     import importlib.util
     import zipfile
