@@ -161,10 +161,16 @@ def build_feature_table(
     demographics: DataFrame,
     chunk: int = DEFAULT_CHUNK,
     keep_position: bool = False,
+    materialize=None,
 ) -> DataFrame:
     """The 36-column hourly feature table, one row per keyed demand hour
-    (plus the series position ``pos`` when ``keep_position``)."""
+    (plus the series position ``pos`` when ``keep_position``).
+
+    The panel feeds both the lag windows and the monthly aggregate; with
+    ``materialize`` (for example a checkpoint) it is computed once for both."""
     panel = hourly_panel(demand.select("region", "datetime", "demand_mwh"), gen_wide)
+    if materialize is not None:
+        panel = materialize(panel)
     lagged = with_demand_lags(panel, chunk=chunk)
     monthly = monthly_renewable(panel).drop("monthly_renewable_pct")
     cal = lagged.withColumns(grid.calendar_columns("datetime"))

@@ -68,12 +68,15 @@ class GridInputs:
 
     @property
     def features(self) -> DataFrame:
-        return features.build_feature_table(self.demand, self.generation_wide, self.weather, self.demographics)
+        return features.build_feature_table(
+            self.demand, self.generation_wide, self.weather, self.demographics, materialize=self.materialize
+        )
 
     @property
     def features_with_position(self) -> DataFrame:
         return features.build_feature_table(
-            self.demand, self.generation_wide, self.weather, self.demographics, keep_position=True
+            self.demand, self.generation_wide, self.weather, self.demographics, keep_position=True,
+            materialize=self.materialize,
         )
 
     def materialize(self, df: DataFrame) -> DataFrame:
