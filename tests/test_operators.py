@@ -69,7 +69,10 @@ def test_ratio_edge_cases(spark):
     gen = [(0, "COL", "100"), (0, "NG", "400"), (0, "NUC", "200"), (0, "WND", "300"), (1, "SUN", "100"),
            (2, "NG", "100"), (3, "NG", "100"), (3, " ng\t", "100"), (4, "OIL", "50"), (5, "NG", "10"),
            (5, "WAT", "-20")]
-    p = lambda h: f"2024-01-01T{h:02d}"
+
+    def p(h):
+        return f"2024-01-01T{h:02d}"
+
     raw_d = _raw_demand(spark, [(p(h), "CAL", v, 1, LOADED) for h, v in demand])
     raw_g = _raw_generation(spark, [(p(h), "CAL", f, v) for h, f, v in gen])
     keyed = clean.load_generation(raw_g)
@@ -131,7 +134,10 @@ def test_halo_chunks_match_one_window(spark):
 
     small = chunked_window(df, compute, behind=39, ahead=7, chunk=64).collect()
     big = chunked_window(df, compute, behind=39, ahead=7, chunk=8192).collect()
-    key = lambda r: (r["region"], r["pos"])
+
+    def key(r):
+        return (r["region"], r["pos"])
+
     for a, b in zip(sorted(small, key=key), sorted(big, key=key)):
         assert a["lag"] == b["lag"] and a["lead"] == b["lead"]
         assert (a["roll"] is None and b["roll"] is None) or a["roll"] == pytest.approx(b["roll"])
