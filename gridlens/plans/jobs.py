@@ -136,6 +136,11 @@ def region_stress(spark: SparkSession, root: str) -> DataFrame:
     return reports.region_stress(GridInputs(spark, root).ratios)
 
 
+def region_stress_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean stress and renewable share per area, with month-on-month changes."""
+    return reports.region_stress_by_month(GridInputs(spark, root).ratios)
+
+
 def state_stress_map(spark: SparkSession, root: str) -> DataFrame:
     """Area stress and renewable share spread onto the states each serves."""
     g = GridInputs(spark, root)
@@ -429,6 +434,14 @@ def horizon_forecast(spark: SparkSession, root: str) -> DataFrame:
     return horizon.forecast_pairs(windows, preds)
 
 
+def horizon_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per area, MAPE of the 48-step forecaster on test windows against repeating
+    the demand at each window's origin."""
+    windows, path = _horizon_fit(spark, root)
+    preds = horizon.predict_windows(spark, windows.where(F.col("part") == "test"), horizon.load_weights(spark, path))
+    return horizon.accuracy_by_area(windows, preds)
+
+
 # ---- demand regression -------------------------------------------------------
 
 def _regression_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -277,6 +277,17 @@ REGION_STRESS_SQL = f"""WITH {RATIOS_CTE}
 SELECT region, avg(grid_stress_score) AS avg_stress, avg(renewable_pct) AS avg_renewable
 FROM panel GROUP BY region"""
 
+REGION_STRESS_BY_MONTH_SQL = f"""WITH {RATIOS_CTE},
+m AS (
+  SELECT region, year(datetime) AS year, month(datetime) AS month, count(*) AS hours,
+         sum(demand_mwh) AS total_demand_mwh, avg(grid_stress_score) AS avg_stress,
+         avg(renewable_pct) AS avg_renewable
+  FROM panel GROUP BY ALL
+)
+SELECT *, avg_stress - lag(avg_stress) OVER w AS stress_change,
+       avg_renewable - lag(avg_renewable) OVER w AS renewable_change
+FROM m WINDOW w AS (PARTITION BY region ORDER BY year, month)"""
+
 STATE_STRESS_MAP_SQL = f"""WITH {RATIOS_CTE},
 rs AS (SELECT region, avg(grid_stress_score) AS s, avg(renewable_pct) AS r FROM panel GROUP BY region)
 SELECT sr.state_fips, rs.region, round(rs.s, 4) AS stress, round(rs.r * 100, 1) AS renewable_pct

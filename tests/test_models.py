@@ -126,3 +126,42 @@ def test_best_length_patience():
     curve = [5, 4, 3, 3.5, 3.2] + [3.1] * 30
     assert regress.best_length(curve, 30) == (3, True)
     assert regress.best_length([3, 2, 1], 30) == (3, False)
+
+
+def test_horizon_accuracy_against_direct_computation(spark):
+    # made-up test windows of two areas: scaled demand at the origin, targets and predictions
+    rng = np.random.default_rng(7)
+    n_in = len(SEQUENCE_INPUTS)
+    rows, preds, want = [], [], {}
+    for region, lo, hi, n_win in (("AA", 100.0, 300.0, 3), ("BB", 0.0, 50.0, 2)):
+        errs, naive_errs = [], []
+        for i in range(n_win):
+            x = rng.random((horizon.LOOKBACK, n_in)).tolist()
+            y = rng.random(horizon.HORIZON).tolist()
+            if region == "BB" and i == 0:
+                y[0] = 0.0  # an hour with zero actual demand stays out of both MAPEs
+            p = rng.random(horizon.HORIZON).tolist()
+            origin = T0 + dt.timedelta(hours=i)
+            rows.append((region, origin, "test", x, y, lo, hi))
+            preds.append((region, origin, "test", p))
+            last = x[-1][SEQUENCE_INPUTS.index("demand_mwh")] * (hi - lo) + lo
+            for a_s, p_s in zip(y, p):
+                a = a_s * (hi - lo) + lo
+                if abs(a) > horizon.MAPE_EPS:
+                    errs.append(abs(a - (p_s * (hi - lo) + lo)) / abs(a))
+                    naive_errs.append(abs(a - last) / abs(a))
+        want[region] = (n_win, n_win * horizon.HORIZON, 100 * np.mean(errs), 100 * np.mean(naive_errs))
+    # a training window must not count
+    rows.append(("AA", T0 - dt.timedelta(hours=5), "fit", rows[0][3], rows[0][4], 100.0, 300.0))
+    preds.append(("AA", T0 - dt.timedelta(hours=5), "fit", preds[0][3]))
+    windows = spark.createDataFrame(
+        rows, "region string, origin timestamp_ntz, part string, x array<array<double>>, y array<double>, "
+              "demand_min double, demand_max double")
+    pred_df = spark.createDataFrame(preds, "region string, origin timestamp_ntz, part string, pred array<double>")
+    got = {r["region"]: r for r in horizon.accuracy_by_area(windows, pred_df).collect()}
+    assert set(got) == set(want)
+    for region, (n_win, pairs, mape, naive) in want.items():
+        r = got[region]
+        assert (r["windows"], r["pairs"]) == (n_win, pairs)
+        assert r["mape"] == pytest.approx(mape) and r["persistence_mape"] == pytest.approx(naive)
+        assert r["skill"] == pytest.approx(1 - mape / naive)

@@ -30,6 +30,7 @@ CASES = {
     "demand_restatements": (jobs.demand_restatements, R.DEMAND_RESTATEMENTS_SQL),
     "grid_kpis": (jobs.grid_kpis, R.GRID_KPIS_SQL),
     "region_stress": (jobs.region_stress, R.REGION_STRESS_SQL),
+    "region_stress_by_month": (jobs.region_stress_by_month, R.REGION_STRESS_BY_MONTH_SQL),
     "state_stress_map": (jobs.state_stress_map, R.STATE_STRESS_MAP_SQL),
     "generation_mix": (jobs.generation_mix, R.GENERATION_MIX_SQL),
     "stress_heatmap": (jobs.stress_heatmap, R.STRESS_HEATMAP_SQL),
