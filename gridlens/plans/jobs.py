@@ -573,6 +573,17 @@ def anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_alerts_csv(spark, path)
 
 
+def forest_alert_feed(spark: SparkSession, root: str, region: str = "TEX") -> DataFrame:
+    """The alert feed (an area's first ten alerts, or the first ten overall)
+    over the isolation-forest alerts of the detection job."""
+    return anomaly.alert_feed(anomaly_detection(spark, root), region)
+
+
+def forest_anomaly_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per anomaly type among the rows the isolation forest flags."""
+    return anomaly.type_counts(anomaly.with_types(anomaly.flag_scores(_forest_scores(spark, root))))
+
+
 # ---- keyed landings ----------------------------------------------------------
 
 def _stream_landing(spark: SparkSession, root: str, kind: landing.Landing) -> DataFrame:
