@@ -282,3 +282,17 @@ def read_feed(spark: SparkSession, feed: str, **options: str) -> DataFrame:
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load().withColumn("page_id", F.monotonically_increasing_id())
+
+
+PAGE_KEY = ["feed", "request_key", "request_start", "request_end", "page_offset"]
+
+
+def land_pages(pages: DataFrame, path: str) -> None:
+    """Append fetched pages to the landed page table at ``path``, keyed by
+    request and offset, so re-running a fetch adds no page twice.
+
+    A live feed is fetched again by every action on ``pages``; land once with
+    this and flatten the landed table rather than the fetch."""
+    from gridlens.sources.sinks import append_rows
+
+    append_rows(pages, path, key=PAGE_KEY)

@@ -10,7 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from gridlens.sources import pages as P
-from gridlens.sources.feed import RULES, date_slices, page_through, read_feed, save_replay_pages
+from gridlens.sources.feed import RULES, date_slices, land_pages, page_through, read_feed, save_replay_pages
 from gridlens.sources.tables import read_table
 
 PAGE_COLS = ["feed", "request_key", "request_start", "request_end", "page_offset", "http_status", "body"]
@@ -86,6 +86,11 @@ def test_connector_pages_each_request_in_its_own_partition(spark):
     assert got.select("page_id").distinct().count() == len(want)
     demand = P.read_demand_pages(got)
     assert demand.count() == 5000 + 2000 + 3
+    # landing twice (a re-run of the same fetch) keeps one copy of each page
+    landed = os.path.join(os.path.dirname(folder), "landed")
+    land_pages(got, landed)
+    land_pages(got, landed)
+    assert sorted(tuple(r) for r in spark.read.parquet(landed).select(*PAGE_COLS).collect()) == want
 
 
 def test_landed_pages_round_trip_through_the_connector(spark, data_root):
