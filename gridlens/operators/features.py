@@ -3,8 +3,11 @@
 All parts key on (region, datetime). The panel is the keyed demand table; the
 generation pivot is left-joined to it on the same key, and both come out of
 hash aggregates on that key, so the join needs no further exchange. Weather
-is daily and demographics are per area: both are small next to the hourly
-facts and adaptive execution broadcasts them when their measured size allows.
+is daily and grows with the span covered, so its join is left to adaptive
+execution (hashed on area and date, which spreads even the largest area).
+Demographics hold one row per area, summed from the fixed state tables, so
+they are broadcast: a join on the area alone would otherwise send every hour
+of an area to one task.
 """
 
 from __future__ import annotations
@@ -134,7 +137,7 @@ def with_weather_demographics(df: DataFrame, weather: DataFrame, demographics: D
     joined = (
         df.withColumn("__date", F.to_date("datetime"))
         .join(weather.withColumnRenamed("date", "__date"), ["region", "__date"], "left")
-        .join(demographics.select("region", "population", "gdp_per_capita"), "region", "left")
+        .join(F.broadcast(demographics.select("region", "population", "gdp_per_capita")), "region", "left")
         .drop("__date")
     )
     pop = F.col("population")

@@ -21,3 +21,10 @@ def test_scan_prunes_columns(spark, data_root):
     plan = _plan(jobs.stress_heatmap(spark, os.path.join(data_root, "sf0.001")))
     demand_scan = [line for line in plan.splitlines() if "demand_readings" in line and "ReadSchema" in line]
     assert demand_scan and all("respondent" not in line for line in demand_scan)
+
+
+def test_hourly_rows_never_shuffle_by_area_alone(spark, data_root):
+    # per-area demographics are broadcast, so no exchange keyed on the area alone
+    # sits under the join that adds them to the hourly rows
+    plan = _plan(jobs.weather_demographics_join(spark, os.path.join(data_root, "sf0.001")))
+    assert "BroadcastHashJoin [region" in plan
