@@ -7,6 +7,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -31,16 +32,28 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
     )
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach and is
     read as it is. Only when it is unset (a local run or a test) is a fresh
-    folder made and registered."""
+    folder made, once per application, and registered with the context. A
+    running session may refuse to change this core setting, so the folder is
+    also remembered here."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="gridlens-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        app = spark.sparkContext.applicationId
+        root = _LOCAL_ROOTS.get(app)
+        if root is None:
+            root = tempfile.mkdtemp(prefix="gridlens-ckpt-")
+            _LOCAL_ROOTS[app] = root
+            try:
+                spark.conf.set(CHECKPOINT_CONF, root)
+            except AnalysisException:
+                pass
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

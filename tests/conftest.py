@@ -5,13 +5,12 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 
 import duckdb
 import pandas as pd
 import pytest
 
-from gridlens.session import local_session
+from gridlens.session import checkpoint_root, local_session
 from gridlens.sources.tables import RAW_SCHEMAS
 
 
@@ -19,8 +18,8 @@ from gridlens.sources.tables import RAW_SCHEMAS
 def spark():
     s = local_session(cores=4, shuffle_partitions=4, app="gridlens-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="gridlens-test-ckpt-"))
+    # a fresh folder only where the session names none
+    checkpoint_root(s)
     yield s
 
 
