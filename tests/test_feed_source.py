@@ -106,6 +106,8 @@ def test_landed_pages_round_trip_through_the_connector(spark, data_root):
             req = [[r["request_key"], r["request_start"], r["request_end"]] for r in requests if r["feed"] == feed]
             part = read_feed(spark, feed, requests=json.dumps(req), replay_dir=folder).select(*PAGE_COLS)
             replayed = part if replayed is None else replayed.unionByName(part)
+        # fetched once; the checks below then read the saved pages
+        replayed = replayed.checkpoint(eager=True)
         # every page the connector asks for is a landed page, every request gets its
         # first page, and the readings flattened from both are the same
         want = landed.where(F.col("feed").isin(*RULES.keys()))
