@@ -103,6 +103,11 @@ def coverage_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.coverage_report(GridInputs(spark, root).demand)
 
 
+def daily_peak_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Each area's daily peak demand, its hour, the daily mean and their ratio."""
+    return reports.daily_peak_demand(GridInputs(spark, root).demand)
+
+
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the landed raw tables; missing tables are reported."""
     return reports.table_counts(spark, root)

@@ -277,6 +277,12 @@ REGION_STRESS_SQL = f"""WITH {RATIOS_CTE}
 SELECT region, avg(grid_stress_score) AS avg_stress, avg(renewable_pct) AS avg_renewable
 FROM panel GROUP BY region"""
 
+DAILY_PEAK_DEMAND_SQL = f"""WITH {DEMAND_KEYED_CTE}
+SELECT region, CAST(datetime AS DATE) AS date, count(*) AS hours, max(demand_mwh) AS peak_mwh,
+       arg_min(datetime, (-demand_mwh, datetime)) AS peak_hour, avg(demand_mwh) AS mean_mwh,
+       CASE WHEN avg(demand_mwh) <> 0 THEN max(demand_mwh) / avg(demand_mwh) END AS peak_ratio
+FROM demand_keyed GROUP BY ALL"""
+
 REGION_STRESS_BY_MONTH_SQL = f"""WITH {RATIOS_CTE},
 m AS (
   SELECT region, year(datetime) AS year, month(datetime) AS month, count(*) AS hours,

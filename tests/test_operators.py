@@ -172,3 +172,16 @@ def test_exact_percentile_matches_percentile(spark):
             assert mine[g] == pytest.approx(ref[g], rel=1e-12, abs=1e-12), (p, g)
     assert exact_percentile(df, "x", 0.5).first()["percentile"] == pytest.approx(
         df.agg(F.percentile("x", 0.5)).first()[0])
+
+
+def test_daily_peak_takes_the_earliest_tied_hour(spark):
+    from gridlens.operators.reports import daily_peak_demand
+
+    # made-up hours: the peak of 9 is reached at 05:00 and again at 02:00
+    rows = [("CAL", dt.datetime(2024, 1, 1, h), v) for h, v in ((5, 9.0), (1, 3.0), (2, 9.0), (7, 3.0))]
+    rows.append(("CAL", dt.datetime(2024, 1, 2, 0), 4.0))
+    df = spark.createDataFrame(rows, "region string, datetime timestamp_ntz, demand_mwh double")
+    got = {r["date"].day: r for r in daily_peak_demand(df).collect()}
+    assert got[1]["peak_hour"] == dt.datetime(2024, 1, 1, 2) and got[1]["peak_mwh"] == 9.0
+    assert got[1]["hours"] == 4 and got[1]["peak_ratio"] == pytest.approx(9.0 / 6.0)
+    assert got[2]["peak_ratio"] == 1.0

@@ -24,6 +24,7 @@ CASES = {
     "weather_demographics_join": (jobs.weather_demographics_join, R.WEATHER_DEMOGRAPHICS_JOIN_SQL),
     "build_features": (jobs.build_features, R.BUILD_FEATURES_SQL),
     "coverage_report": (jobs.coverage_report, R.COVERAGE_REPORT_SQL),
+    "daily_peak_demand": (jobs.daily_peak_demand, R.DAILY_PEAK_DEMAND_SQL),
     "table_counts": (jobs.table_counts, R.TABLE_COUNTS_SQL),
     "quarantine_bad_readings": (jobs.quarantine_bad_readings, R.QUARANTINE_BAD_READINGS_SQL),
     "duplicate_report": (jobs.duplicate_report, R.DUPLICATE_REPORT_SQL),
