@@ -194,7 +194,9 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     Rows that repeat both key and text count once. Rows without a key cannot
     be told apart and all stay."""
     groups = store(near_duplicates(docs, key, text, words, most).select(F.col(key).alias("key"), "component_id"), "simhash-kept")
-    kept = docs.join(groups.where("key <> component_id").select("key").distinct(), docs[key] == F.col("key"), "left_anti")
+    # few keys would be broadcast, which no large corpus allows: the same plan at every size
+    gone = groups.where("key <> component_id").select("key").distinct().hint("merge")
+    kept = docs.join(gone, docs[key] == gone["key"], "left_anti")
     repeated = groups.where("key = component_id").groupBy("key").count().where("count > 1").select("key")
     if repeated.isEmpty():
         return kept
