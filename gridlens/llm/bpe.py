@@ -7,7 +7,7 @@ pairs wait in a heap, lowest rank first."""
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from gridlens.llm.pretokens import load_ranks, split_patterns, splitter
 from gridlens.session import ship_package
 
-MAX_KNOWN = 200_000
+MAX_KNOWN = 500_000
 
 
 def _slot(key: bytes, seed: int, slots: int) -> int:
@@ -64,12 +64,12 @@ class PerfectHash:
         return self.values[slot] if self.keys[slot] == key else -1
 
 
-def merge_bytes(word: bytes, rank) -> list[int]:
+def merge_bytes(word: bytes, rank: Callable[[bytes], int | None]) -> list[int]:
     """Token ids of ``word`` by repeated merging of the lowest-ranked adjacent
     pair, the leftmost of equals."""
     n = len(word)
     end, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    heap = [(r, i, i + 2) for i in range(n - 1) if (r := rank(word[i:i + 2])) >= 0]
+    heap = [(r, i, i + 2) for i in range(n - 1) if (r := rank(word[i:i + 2])) is not None]
     heapify(heap)
     while heap:
         _, i, stop = heappop(heap)
@@ -79,9 +79,9 @@ def merge_bytes(word: bytes, rank) -> list[int]:
         end[i], end[middle] = stop, 0
         if stop < n:
             before[stop] = i
-            if (r := rank(word[i:end[stop]])) >= 0:
+            if (r := rank(word[i:end[stop]])) is not None:
                 heappush(heap, (r, i, end[stop]))
-        if (left := before[i]) >= 0 and (r := rank(word[left:stop])) >= 0:
+        if (left := before[i]) >= 0 and (r := rank(word[left:stop])) is not None:
             heappush(heap, (r, left, stop))
     ids, i = [], 0
     while i < n:
@@ -91,16 +91,17 @@ def merge_bytes(word: bytes, rank) -> list[int]:
 
 
 class PieceIds(dict):
-    """Pre-token to its ids, worked out once while it stays known."""
+    """Pre-token to its ids, worked out once while it stays known. A worker
+    process keeps what it knows from one task to the next."""
 
-    def __init__(self, table: PerfectHash, most: int = MAX_KNOWN):
+    def __init__(self, ranks: dict[bytes, int], most: int = MAX_KNOWN):
         super().__init__()
-        self.table, self.most = table, most
+        self.table, self.ranks, self.most = PerfectHash(ranks), ranks, most
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
         word = piece.encode()
         whole = self.table.get(word)
-        ids = (whole,) if whole >= 0 else tuple(merge_bytes(word, self.table.get))
+        ids = (whole,) if whole >= 0 else tuple(merge_bytes(word, self.ranks.get))
         if len(word) <= 256:
             if len(self) >= self.most:
                 self.clear()
@@ -115,11 +116,11 @@ def encode(docs: DataFrame, vocabulary: str, keys: list[str], text: str = "text"
     text are ordinary text. Repeated rows each keep their row; columns other
     than ``keys`` are dropped, so no name can clash."""
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(PerfectHash(load_ranks(vocabulary)))
+    shared = docs.sparkSession.sparkContext.broadcast(PieceIds(load_ranks(vocabulary)))
     patterns = split_patterns()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, known = splitter(patterns), PieceIds(shared.value)
+        split, known = splitter(patterns), shared.value
         for batch in batches:
             ids, ends = array("i"), array("i", [0])
             for x in batch.column(0):

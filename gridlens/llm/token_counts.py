@@ -2,9 +2,9 @@
 
 A pre-token's tokens are the most probable way to cut it into vocabulary
 pieces. The best score up to a byte depends only on the bytes before it, so
-pre-tokens that begin alike share that work: each task keeps a trie of the
-distinct pre-tokens it has met, with the forward score and token count at
-every node. No row leaves its task, so nothing is shuffled."""
+pre-tokens that begin alike share that work: each worker process keeps a trie
+of the distinct pre-tokens it has met, with the forward score and token count
+at every node. No row leaves its task, so nothing is shuffled."""
 
 from __future__ import annotations
 
@@ -83,11 +83,11 @@ def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     ``vocabulary`` is a file of single-byte-complete pieces with ranks, so every text
     can be cut."""
     ship_package(docs.sparkSession)
-    scores = docs.sparkSession.sparkContext.broadcast(zipf_scores(load_ranks(vocabulary)))
+    shared = docs.sparkSession.sparkContext.broadcast(ForwardTrie(zipf_scores(load_ranks(vocabulary))))
     patterns = split_patterns()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, counts = splitter(patterns), ForwardTrie(scores.value)
+        split, counts = splitter(patterns), shared.value
         for batch in batches:
             n = [sum(map(counts.__getitem__, split(x.as_py() or ""))) for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64())], ["key", "n_tokens"])

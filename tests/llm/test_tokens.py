@@ -42,7 +42,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, library):
 
 def test_random_texts_encode_like_the_library(library):
     rng = random.Random(5)
-    split, ids = splitter(split_patterns()), bpe.PieceIds(bpe.PerfectHash(load_ranks(vocabulary_path())), most=50)
+    split, ids = splitter(split_patterns()), bpe.PieceIds(load_ranks(vocabulary_path()), most=50)
     for _ in range(300):
         text = "".join(rng.choice("aeths'r 12\n\té漢\U0001f600-.") for _ in range(rng.randrange(80)))
         assert [i for p in split(text) for i in ids[p]] == library.encode_ordinary(text)
