@@ -1,5 +1,5 @@
-"""Jobs over a folder of landed tables. Each takes (spark, root) and returns
-a lazy DataFrame; nothing is collected to the driver."""
+"""Jobs over a folder of landed tables. Each takes (spark, root) and returns a
+DataFrame. Jobs that store a table or fit a model do so before they return."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from gridlens.functions.grid import calendar_columns
 from gridlens.operators import clean, demographics, features, reports
 from gridlens.operators.series import add_position, latest_per_key
 from gridlens.plans.inputs import GridInputs
-from gridlens.session import scratch_path
+from gridlens.session import scratch_path, stored_path
 from gridlens.sources import pages, sinks
 from gridlens.streaming import landing
 from gridlens.sources.tables import table_exists
@@ -44,10 +44,11 @@ def load_generation(spark: SparkSession, root: str) -> DataFrame:
     return _landed(spark, root, landing.GENERATION).select("region", "datetime", "fuel_type", "generation_mwh")
 
 
-def _replaced(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(spark, name)
-    sinks.replace_table(df, path)
-    return spark.read.parquet(path)
+def _replaced(spark: SparkSession, root: str, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the stored table ``name`` of these landings and read it back."""
+    path = stored_path(spark, root, name)
+    sinks.publish_table(df, path, partition_by)
+    return spark.read.schema(df.schema).parquet(sinks.current_version(spark, path)).select(*df.columns)
 
 
 def generation_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -57,12 +58,12 @@ def generation_wide(spark: SparkSession, root: str) -> DataFrame:
 
 def load_weather_daily(spark: SparkSession, root: str) -> DataFrame:
     """One cleaned daily weather row per area, written as a keyed table and read back."""
-    return _replaced(spark, GridInputs(spark, root).weather, "weather-daily")
+    return _replaced(spark, root, GridInputs(spark, root).weather, "weather-daily")
 
 
 def state_profile(spark: SparkSession, root: str) -> DataFrame:
     """State population with region, output and output per head; replaces the stored profile."""
-    return _replaced(spark, GridInputs(spark, root).state_profile, "state-profile")
+    return _replaced(spark, root, GridInputs(spark, root).state_profile, "state-profile")
 
 
 def region_demographics(spark: SparkSession, root: str) -> DataFrame:
@@ -190,12 +191,19 @@ def report_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_features(spark: SparkSession, root: str) -> DataFrame:
-    """The 36-column hourly feature table."""
-    return GridInputs(spark, root).features
+    """Build the 36-column hourly feature table and replace the stored one."""
+    return _replaced(spark, root, GridInputs(spark, root).features, "features", ["region"])
 
 
-def region_demographics_from_profile(profile: DataFrame) -> DataFrame:
-    return demographics.region_demographics(profile)
+def region_slice(spark: SparkSession, root: str, region: str = "CAL") -> DataFrame:
+    """All hourly features of one area in time order, from the stored feature
+    table (built on first use): only that area's files are read."""
+    path = sinks.current_version(spark, stored_path(spark, root, "features"))
+    if path is None:
+        stored = build_features(spark, root)
+    else:
+        stored = spark.read.schema(GridInputs(spark, root).features.schema).parquet(path).select(*features.FEATURE_COLUMNS)
+    return stored.where(F.col("region") == region).orderBy("datetime")
 
 
 # ---- feed pages -------------------------------------------------------------
@@ -491,13 +499,9 @@ def demand_model_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def validation_curve(spark: SparkSession, root: str) -> DataFrame:
     """Held-out loss after each boosting round, with the chosen length marked."""
-    demand_model(spark, root)
-    path = regress.model_dir(spark, root, "demand_gbt")
-    curve = spark.read.parquet(path + "-curve")
-    best = curve.orderBy("heldout_mse", "trees").limit(1).select(F.col("trees").alias("__best"))
-    return curve.crossJoin(F.broadcast(best)).select(
-        "trees", "heldout_mse", (F.col("trees") == F.col("__best")).alias("chosen")
-    )
+    length = regress.trees_of(demand_model(spark, root)).getNumTrees
+    curve = spark.read.parquet(regress.model_dir(spark, root, "demand_gbt") + "-curve")
+    return curve.select("trees", "heldout_mse", (F.col("trees") == length).alias("chosen"))
 
 
 def _zero_filled_with_demand(spark: SparkSession, root: str) -> DataFrame:
@@ -594,8 +598,7 @@ def forest_anomaly_type_counts(spark: SparkSession, root: str) -> DataFrame:
 def _stream_landing(spark: SparkSession, root: str, kind: landing.Landing) -> DataFrame:
     base = scratch_path(spark, f"{kind.table}-landing")
     table, quarantine, ckpt = (os.path.join(base, p) for p in ("table", "quarantine", "checkpoint"))
-    q = landing.start_landing_stream(spark, kind, root, table, quarantine, ckpt,
-                                     file_glob=f"{kind.table}.parquet")
+    q = landing.start_landing_stream(spark, kind, f"{root}/{kind.table}.parquet*", table, quarantine, ckpt)
     q.awaitTermination()
     return landing.read_keyed(spark, kind, table)
 

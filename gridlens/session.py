@@ -3,6 +3,7 @@ checkpoint folder used to cut long lineages."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -48,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         app = spark.sparkContext.applicationId
         root = _LOCAL_ROOTS.get(app)
         if root is None:
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
             root = tempfile.mkdtemp(prefix="gridlens-ckpt-")
             _LOCAL_ROOTS[app] = root
             try:
@@ -66,6 +69,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where a table made from the landings under ``root`` is kept between jobs."""
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(checkpoint_root(spark), "tables", tag, name)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -266,6 +266,9 @@ class FeedDataSource(DataSource):
         return FeedReader(self.options)
 
 
+PAGE_KEY = ["feed", "request_key", "request_start", "request_end", "page_offset"]
+
+
 def register_feed_source(spark: SparkSession) -> None:
     """Register the ``gridfeed`` format with the session."""
     from gridlens.session import ship_package
@@ -275,16 +278,13 @@ def register_feed_source(spark: SparkSession) -> None:
 
 
 def read_feed(spark: SparkSession, feed: str, **options: str) -> DataFrame:
-    """Pages of ``feed`` with ``page_id`` numbered per request, in offset order
-    within a request (ids are unique, not dense)."""
+    """Pages of ``feed``. ``page_id`` is a hash of feed, request and offset: no two
+    pages share one, and a page fetched again keeps its own."""
     register_feed_source(spark)
     reader = spark.read.format("gridfeed").option("feed", feed)
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.load().withColumn("page_id", F.monotonically_increasing_id())
-
-
-PAGE_KEY = ["feed", "request_key", "request_start", "request_end", "page_offset"]
+    return reader.load().withColumn("page_id", F.xxhash64(*PAGE_KEY))
 
 
 def land_pages(pages: DataFrame, path: str) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from gridlens.plans import jobs
+from gridlens.plans.inputs import GridInputs
 
 
 def _plan(df) -> str:
@@ -12,7 +13,7 @@ def _plan(df) -> str:
 
 
 def test_feature_plan_has_no_python(spark, data_root):
-    plan = _plan(jobs.build_features(spark, os.path.join(data_root, "sf0.001")))
+    plan = _plan(GridInputs(spark, os.path.join(data_root, "sf0.001")).features)
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
 

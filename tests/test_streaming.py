@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridlens.operators import clean
+from gridlens.plans import jobs
 from gridlens.sources.tables import read_table
 from gridlens.streaming import landing
 
@@ -41,3 +43,13 @@ def test_stream_in_batches_with_restart_equals_batch_table(spark, data_root):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     bad = spark.read.parquet(quarantine)
     assert bad.count() == raw.where(clean.hour_period("period").isNull()).count()
+
+
+@pytest.mark.parametrize("job, table", [(jobs.streaming_demand_landing, "demand_readings"), (jobs.streaming_generation_landing, "generation_readings")])
+def test_folder_of_part_files_lands_like_a_single_file(spark, data_root, tmp_path, job, table):
+    root = os.path.join(data_root, "odd")
+    raw = read_table(spark, root, table)
+    raw.repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    parts, single = job(spark, str(tmp_path)), job(spark, root)
+    assert parts.count() == single.count() > 0
+    assert parts.exceptAll(single).count() == 0
