@@ -20,6 +20,7 @@ from gridlens.session import ship_package
 
 WINDOW = 20
 ANCHOR = 8
+_PLACE = np.uint64((1 << 30) - 1)  # more words than a string can hold
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, WINDOW, dtype=np.uint64) | np.uint64(1)
 
 
@@ -45,17 +46,15 @@ def _anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ANCHOR words, and the place of each window's anchor:
     the run with the smallest hash, the first of equals."""
     hashes = _runs(words, ANCHOR)
-    spread = WINDOW - ANCHOR + 1
+    width, spread = 1, WINDOW - ANCHOR + 1
     if len(hashes) < spread:
         return hashes, np.zeros(0, np.int64)
-    least = np.arange(len(hashes) - spread + 1)
-    best = hashes[:len(least)].copy()
-    for i in range(1, spread):
-        other = hashes[i:i + len(least)]
-        smaller = other < best
-        best[smaller] = other[smaller]
-        least[smaller] = np.flatnonzero(smaller) + i
-    return hashes, least
+    # high bits of the hash with the place below them: one number to compare
+    least = hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64)
+    while width < spread:
+        step = min(width, spread - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return hashes, (least & _PLACE).astype(np.int64)
 
 
 def _hashed(text: str | None, known: _WordHashes) -> tuple[list[bytes], np.ndarray]:
@@ -82,7 +81,9 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _candidates(words: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     """Starts of the windows whose anchor is at one of the places ``anchors``."""
-    return np.flatnonzero(np.isin(_anchors(words)[1], anchors))
+    wanted = np.zeros(len(words), bool)
+    wanted[anchors] = True
+    return np.flatnonzero(wanted[_anchors(words)[1]])
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
