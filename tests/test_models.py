@@ -139,7 +139,7 @@ def test_horizon_accuracy_against_direct_computation(spark):
             x = rng.random((horizon.LOOKBACK, n_in)).tolist()
             y = rng.random(horizon.HORIZON).tolist()
             if region == "BB" and i == 0:
-                y[0] = 0.0  # an hour with zero actual demand stays out of both MAPEs
+                y[0] = 0.0  # an hour with zero actual demand counts as well
             p = rng.random(horizon.HORIZON).tolist()
             origin = T0 + dt.timedelta(hours=i)
             rows.append((region, origin, "test", x, y, lo, hi))
@@ -147,9 +147,8 @@ def test_horizon_accuracy_against_direct_computation(spark):
             last = x[-1][SEQUENCE_INPUTS.index("demand_mwh")] * (hi - lo) + lo
             for a_s, p_s in zip(y, p):
                 a = a_s * (hi - lo) + lo
-                if abs(a) > horizon.MAPE_EPS:
-                    errs.append(abs(a - (p_s * (hi - lo) + lo)) / abs(a))
-                    naive_errs.append(abs(a - last) / abs(a))
+                errs.append(abs((a - (p_s * (hi - lo) + lo)) / (a + horizon.MAPE_EPS)))
+                naive_errs.append(abs((a - last) / (a + horizon.MAPE_EPS)))
         want[region] = (n_win, n_win * horizon.HORIZON, 100 * np.mean(errs), 100 * np.mean(naive_errs))
     # a training window must not count
     rows.append(("AA", T0 - dt.timedelta(hours=5), "fit", rows[0][3], rows[0][4], 100.0, 300.0))
