@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from gridlens.llm.pretokens import load_ranks, split_patterns, splitter
 from gridlens.session import ship_package
 
-MAX_NODES = 400_000
+MAX_NODES = 1_000_000
 SHARED_BYTES = 256
 
 
@@ -44,14 +44,16 @@ class ForwardTrie(dict):
         self.nodes = 0
 
     def _step(self, word: bytes, end: int, best: list[tuple[float, int]]) -> tuple[float, int]:
-        """(score, minus the token count) of the best cut of the first ``end`` bytes."""
-        found = (-math.inf, 0)
+        """(score, token count) of the best cut of the first ``end`` bytes."""
+        top, fewest = -math.inf, 0
         for start in range(max(0, end - self.longest), end):
             score = self.scores.get(word[start:end])
             if score is not None:
-                before = best[start]
-                found = max(found, (before[0] + score, before[1] - 1))
-        return found
+                before, count = best[start]
+                score += before
+                if score > top or score == top and count < fewest:
+                    top, fewest = score, count + 1
+        return top, fewest
 
     def __missing__(self, piece: str) -> int:
         word = piece.encode()
@@ -59,7 +61,7 @@ class ForwardTrie(dict):
         if len(word) > SHARED_BYTES:
             for end in range(1, len(word) + 1):
                 best.append(self._step(word, end, best))
-            return -best[-1][1]
+            return best[-1][1]
         if self.nodes > self.max_nodes:
             self.clear()
             self.root, self.nodes = {}, 0
@@ -71,7 +73,7 @@ class ForwardTrie(dict):
                 self.nodes += 1
             best.append(node[0])
             children = node[1]
-        self[piece] = -best[-1][1]
+        self[piece] = best[-1][1]
         return self[piece]
 
 
