@@ -1,113 +1,68 @@
 """Exact, linearly interpolated percentiles per group without gathering a group.
 
 An exact ``percentile`` aggregate buffers every value of a group in one task,
-which fails when one group holds a large share of the data. Here:
-
-1. A mergeable sketch (``percentile_approx``, partial aggregation) gives a
-   data value ``a`` per group whose rank is within n / accuracy of the target.
-2. One counting pass gives the ranks around ``a``: count(x < a), count(x <= a).
-3. The target ranks are at most a sketch error away from ``a``, so the exact
-   values are the k-th nearest values below or above ``a``. They are taken
-   with a rank filter whose literal bound (the largest k over groups, a single
-   collected number) plans as a per-partition group limit before the shuffle:
-   at most k values per group and map task move, never the whole group.
+which fails when one group holds a large share of the data. Here the range in
+which a group's percentile lies is divided into ``BINS`` equal bins, whose
+counts (partial aggregation, no sort) tell the bin that holds the wanted rank.
+That bin is the next range, until it holds a single value. Each pass moves at
+most ``BINS`` counts per group and task, whatever the number of rows.
 
 The result equals ``percentile(x, p)``: with sorted values v and h = p (n - 1),
-v[floor h] + (h - floor h) (v[ceil h] - v[floor h])."""
+(1 - f) v[floor h] + f v[ceil h], f = h - floor h."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.session import BROADCAST_GROUPS, join_per_group, materialize
 
-def exact_percentile(
-    df: DataFrame, value: str, p: float, by: list[str] | None = None, accuracy: int = 10000,
-    out: str = "percentile",
-) -> DataFrame:
-    """One row per group (with at least one non-NULL value): the group keys and ``out``."""
-    keys = list(by or [])
-    data = df.select(*keys, F.col(value).cast("double").alias("__x")).where(F.col("__x").isNotNull())
-    if not keys:
-        data = data.withColumn("__g", F.lit(0))
-        keys_in = ["__g"]
-    else:
-        keys_in = keys
-    stats = data.groupBy(*keys_in).agg(
-        F.count(F.lit(1)).alias("__n"), F.percentile_approx("__x", F.lit(p), F.lit(accuracy)).alias("__a")
-    )
-    around = (
-        data.join(stats.select(*keys_in, "__a"), keys_in)
-        .groupBy(*keys_in)
-        .agg(
-            F.count_if(F.col("__x") < F.col("__a")).alias("__lt"),
-            F.count_if(F.col("__x") <= F.col("__a")).alias("__le"),
-        )
-    )
-    h = (F.col("__n") - 1) * F.lit(p)
-    ranks = stats.join(around, keys_in).select(
-        *keys_in, "__a", "__lt", "__le",
-        F.floor(h).cast("bigint").alias("__lo"),
-        F.ceil(h).cast("bigint").alias("__hi"),
-        (h - F.floor(h)).alias("__frac"),
+BINS = 4096
+
+
+def _bin() -> Column:
+    """Number of a value's bin between ``lo`` and ``hi``; infinite values and NaN have their own."""
+    x, lo, hi = F.col("x"), F.col("lo"), F.col("hi")
+    share = F.try_divide(x / 2 - lo / 2, hi / 2 - lo / 2)  # halves, so that no difference overflows
+    return (
+        F.when(x == -math.inf, -1).when(x == math.inf, BINS).when(F.isnan("x"), BINS + 1)
+        .otherwise(F.least(F.floor(F.coalesce(share, F.lit(0.0)) * BINS), F.lit(BINS - 1))).cast("int")
     )
-    # rank distance of each target from the sketch value, below and above it
-    need_below = F.greatest(F.col("__lt") - F.col("__lo"), F.lit(0))
-    need_above = F.greatest(F.col("__hi") - F.col("__le") + 1, F.lit(0))
-    reach = ranks.agg(F.max(need_below).alias("below"), F.max(need_above).alias("above")).first()
-    k_below, k_above = int(reach["below"] or 0), int(reach["above"] or 0)
 
-    joined = data.join(ranks.select(*keys_in, "__a"), keys_in)
-    parts = []
-    if k_below > 0:
-        w = Window.partitionBy(*keys_in).orderBy(F.col("__x").desc())
-        parts.append(
-            joined.where(F.col("__x") < F.col("__a"))
-            .withColumn("__rn", F.row_number().over(w))
-            .where(F.col("__rn") <= k_below)
-            .select(*keys_in, F.lit("below").alias("__side"), "__rn", "__x")
-        )
-    if k_above > 0:
-        w = Window.partitionBy(*keys_in).orderBy(F.col("__x").asc())
-        parts.append(
-            joined.where(F.col("__x") > F.col("__a"))
-            .withColumn("__rn", F.row_number().over(w))
-            .where(F.col("__rn") <= k_above)
-            .select(*keys_in, F.lit("above").alias("__side"), "__rn", "__x")
-        )
 
-    def side(r: str):
-        return F.when(F.col(r) < F.col("__lt"), F.lit("below")).when(F.col(r) >= F.col("__le"), F.lit("above"))
+def _narrowed(inside: DataFrame, keys: list[str]) -> DataFrame:
+    """The range of each group cut to the bin with its ``rank``. Where the next
+    rank, which interpolation needs, is the first of another bin, both values are known."""
+    bins = inside.groupBy(*keys, "rank", "fraction", "before", _bin().alias("bin")).agg(
+        F.count("*").alias("n"), F.min("x").alias("least"), F.max("x").alias("most"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy(*keys).orderBy("bin"))
+    last = F.col("rank") + F.ceil("fraction")
+    found = bins.withColumn("upto", upto).where((F.col("upto") > F.col("rank")) & (F.col("upto") - F.col("n") <= last))
+    two = F.count("*") > 1
+    return found.groupBy(*keys, "rank", "fraction").agg(
+        F.min(F.col("upto") - F.col("n")).alias("before"),
+        F.when(two, F.min("most")).otherwise(F.min("least")).alias("lo"),
+        F.when(two, F.max("least")).otherwise(F.max("most")).alias("hi"),
+        (two | (F.min("least") == F.max("most"))).alias("known"))
 
-    def rn(r: str):
-        return F.when(F.col(r) < F.col("__lt"), F.col("__lt") - F.col(r)).when(
-            F.col(r) >= F.col("__le"), F.col(r) - F.col("__le") + 1
-        )
 
-    needs = ranks.select(
-        *keys_in, "__a", "__frac",
-        F.explode(
-            F.array(
-                F.struct(F.lit("lo").alias("which"), side("__lo").alias("side"), rn("__lo").alias("rn")),
-                F.struct(F.lit("hi").alias("which"), side("__hi").alias("side"), rn("__hi").alias("rn")),
-            )
-        ).alias("__need"),
-    ).select(*keys_in, "__a", "__frac", "__need.which", F.col("__need.side").alias("__side"),
-             F.col("__need.rn").alias("__rn"))
-    if parts:
-        cand = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        resolved = needs.join(cand, [*keys_in, "__side", "__rn"], "left")
-        v = F.when(F.col("__side").isNull(), F.col("__a")).otherwise(F.col("__x"))
-    else:
-        resolved = needs
-        v = F.col("__a")
-    picked = resolved.groupBy(*keys_in).agg(
-        F.max(F.when(F.col("which") == "lo", v)).alias("__vlo"),
-        F.max(F.when(F.col("which") == "hi", v)).alias("__vhi"),
-        F.first("__frac").alias("__frac"),
-    )
-    result = picked.select(
-        *keys_in,
-        (F.col("__vlo") + F.col("__frac") * (F.col("__vhi") - F.col("__vlo"))).alias(out),
-    )
-    return result.drop("__g") if not keys else result
+def exact_percentile(df: DataFrame, value: str, p: float, by: list[str] | None = None, out: str = "percentile") -> DataFrame:
+    """One row per group (with at least one non-NULL value): the group keys and ``out``."""
+    keys = [f"key{i}" for i in range(len(by or []))] or ["key"]
+    groups = [F.col(c).alias(k) for c, k in zip(by or [], keys)] or [F.lit(0).alias("key")]
+    rows = materialize(df.select(*groups, F.col(value).cast("double").alias("x")).where("x is not null"))
+    finite = F.when(F.abs("x") < math.inf, F.col("x"))
+    h = (F.count("*") - 1) * F.lit(p)
+    ranges = rows.groupBy(*keys).agg(
+        F.floor(h).alias("rank"), (h - F.floor(h)).alias("fraction"), F.lit(0).cast("long").alias("before"),
+        F.min(finite).alias("lo"), F.max(finite).alias("hi"))
+    ranges = materialize(_narrowed(join_per_group(rows, ranges, keys), keys))
+    done = ranges.where("known")
+    while n := (unknown := ranges.where("not known").drop("known")).count():
+        inside = rows.join(F.broadcast(unknown) if n <= BROADCAST_GROUPS else unknown, keys)
+        ranges = materialize(_narrowed(inside.where("x between lo and hi"), keys))
+        done = done.union(ranges.where("known"))
+    between = F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise((1 - F.col("fraction")) * F.col("lo") + F.col("fraction") * F.col("hi"))
+    return done.select(*[F.col(k).alias(c) for c, k in zip(by or [], keys)], between.alias(out))

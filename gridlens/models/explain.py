@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import glob
-import os
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,8 +37,7 @@ def top_attributions(long: DataFrame, k: int = 5, value: str = "value") -> DataF
 def stored_trees(spark: SparkSession, model_path: str, weights: list[float]) -> list[dict]:
     """Node arrays of each tree of a stored boosted model (the model's own node
     table: children, split feature and threshold, prediction and training count)."""
-    stage = sorted(glob.glob(os.path.join(model_path, "stages", "*GBT*")))[-1]
-    rows = spark.read.parquet(os.path.join(stage, "data")).select(
+    rows = spark.read.parquet(f"{model_path}/stages/*GBT*/data").select(
         "treeID", "nodeData.id", "nodeData.prediction", "nodeData.rawCount", "nodeData.leftChild",
         "nodeData.rightChild", "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold",
     ).collect()  # model parameters: at most trees x 127 nodes

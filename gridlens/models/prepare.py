@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.quantile import exact_percentile
 from gridlens.operators.series import add_position, fill_nearest, ordered_offsets, series_counts
+from gridlens.session import join_per_group
 
 # inputs of the demand regression, in order (target demand_mwh)
 REGRESSION_INPUTS = [
@@ -60,7 +61,7 @@ def median_impute(df: DataFrame, columns: list[str] | None = None, key: str = "r
     med = exact_percentile(long, "__v", 0.5, by=[key, "__col"], out="__med")
     wide = med.groupBy(key).pivot("__col", cols).agg(F.first("__med"))
     wide = wide.select(key, *[F.col(c).alias(f"__med_{c}") for c in cols])
-    out = df.join(wide, key, "left")
+    out = join_per_group(df, wide, [key], "left")
     for c in cols:
         out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"__med_{c}")))
     return out.drop(*[f"__med_{c}" for c in cols])
@@ -73,7 +74,7 @@ def ordered_split(df: DataFrame, fraction: float, key: str = "region", pos: str
     Global order = the key's offset (running count over keys, a per-key table)
     plus the row's position inside its key; no window over the facts."""
     offsets = ordered_offsets(series_counts(df, key), key)
-    joined = df.join(offsets.select(key, "offset", "total"), key)
+    joined = join_per_group(df, offsets.select(key, "offset", "total"), [key])
     cut = F.floor(F.col("total") * F.lit(fraction))
     return joined.withColumn(flag, (F.col("offset") + F.col(pos)) <= cut).drop("offset", "total")
 

@@ -21,13 +21,19 @@ def fuel_sums(keyed: DataFrame, fuel_columns: dict[str, str] | None = None) -> D
     return keyed.groupBy("region", "datetime").agg(*sums)
 
 
-def with_presence(wide: DataFrame, fuel_columns: dict[str, str] | None = None) -> DataFrame:
+def fuel_presence(wide: DataFrame, fuel_columns: dict[str, str] | None = None) -> DataFrame:
+    """One row telling for each fuel column whether any hour has a value."""
+    fuels = fuel_columns or FUEL_COLUMNS
+    return wide.agg(*[F.coalesce(F.max(F.col(c).isNotNull()), F.lit(False)).alias(f"has_{c}") for c in fuels.values()])
+
+
+def with_presence(wide: DataFrame, fuel_columns: dict[str, str] | None = None, presence: DataFrame | None = None) -> DataFrame:
     """Absent-everywhere fuels become 0.0, and total_gen_mwh is added.
 
-    Whole-input presence is a one-row aggregate, broadcast as a single row."""
+    Whole-input presence is a one-row aggregate, broadcast as a single row. It
+    is given as ``presence`` where ``wide`` is only a part of the input."""
     fuels = fuel_columns or FUEL_COLUMNS
-    presence = wide.agg(*[F.max(F.col(c).isNotNull()).alias(f"has_{c}") for c in fuels.values()])
-    out = wide.crossJoin(F.broadcast(presence))
+    out = wide.crossJoin(F.broadcast(fuel_presence(wide, fuel_columns) if presence is None else presence))
     cols = [
         F.when(F.coalesce(F.col(f"has_{c}"), F.lit(False)), F.col(c)).otherwise(F.lit(0.0)).alias(c)
         for c in fuels.values()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import clean, demographics, features, generation, weather
-from gridlens.session import checkpoint_root
+from gridlens.session import materialize
 from gridlens.sources.tables import read_table
 
 
@@ -80,11 +80,7 @@ class GridInputs:
         )
 
     def materialize(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` once to the shared checkpoint folder and continue from
-        there, for jobs that pass over the same rows several times. Cuts the
-        lineage, so a lost executor recomputes nothing upstream."""
-        checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+        return materialize(df)
 
     @property
     def stored_features(self) -> DataFrame:

@@ -9,9 +9,11 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+BROADCAST_GROUPS = 100_000
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "gridlens") -> SparkSession:
@@ -75,6 +77,26 @@ def stored_path(spark: SparkSession, root: str, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "tables", tag, name)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and go on from there.
+
+    For rows that several passes read. Cuts the lineage, so a lost executor
+    recomputes nothing upstream."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def join_per_group(df: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join ``groups`` (one row per group) to the rows of ``df``.
+
+    The groups are counted first. Up to BROADCAST_GROUPS go to every task, so
+    the rows stay where they are, also those of a group with a large share of
+    them. More are joined by a shuffle, where Spark splits large groups."""
+    groups = materialize(groups)
+    few = groups.count() <= BROADCAST_GROUPS
+    return df.join(F.broadcast(groups) if few else groups, keys, how)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -163,9 +163,11 @@ def test_exact_percentile_matches_percentile(spark):
     random.seed(3)
     rows = [("hot", random.gauss(0, 1)) for _ in range(3000)] + [("cold", random.random()) for _ in range(7)]
     rows += [("one", 5.0), ("pair", 1.0), ("pair", 4.0), ("pair", None)]
+    rows += [("ties", v) for v in [2.0] * 500 + [3.0] * 500] + [("wide", 10.0**e) for e in range(-6, 9)]
+    rows += [("endless", v) for v in [-math.inf, 1.0, 2.0, math.inf, math.inf, math.inf]]
     df = spark.createDataFrame(rows, "g string, x double")
-    for p in (0.5, 0.02, 0.9):
-        mine = {r["g"]: r["percentile"] for r in exact_percentile(df, "x", p, by=["g"], accuracy=50).collect()}
+    for p in (0.5, 0.02, 0.8, 0.9):
+        mine = {r["g"]: r["percentile"] for r in exact_percentile(df, "x", p, by=["g"]).collect()}
         ref = {r["g"]: r["q"] for r in df.groupBy("g").agg(F.percentile("x", p).alias("q")).collect()}
         assert mine.keys() == ref.keys()
         for g in ref:
