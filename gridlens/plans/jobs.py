@@ -24,10 +24,10 @@ RATIO_REPORT_COLUMNS = [
 
 
 def _landed(spark: SparkSession, root: str, kind) -> DataFrame:
-    """Land every reading into a keyed table (idempotent merge) and read it back."""
-    base = scratch_path(spark, f"{kind.table}-keyed")
+    """Merge the landed readings into their stored keyed table and read it back."""
+    base = stored_path(spark, root, f"{kind.table}-keyed")
     raw = GridInputs(spark, root).raw(kind.table)
-    return landing.land_batch(spark, kind, raw, os.path.join(base, "table"), os.path.join(base, "quarantine"))
+    return landing.land_load(spark, kind, raw, os.path.join(base, "table"), os.path.join(base, "quarantine"))
 
 
 def load_demand(spark: SparkSession, root: str) -> DataFrame:

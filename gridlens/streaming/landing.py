@@ -16,14 +16,14 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlens.functions.parse import hour_period
 from gridlens.operators.clean import DEMAND_KEY, GENERATION_KEY, parse_demand, parse_generation
 from gridlens.session import checkpoint_root
-from gridlens.sources.sinks import upsert_latest
+from gridlens.sources.sinks import current_version, publish_table, upsert_latest
 from gridlens.sources.tables import RAW_SCHEMAS
 
 MONTH = "reading_month"
@@ -49,20 +49,37 @@ def merge_batch(spark: SparkSession, landing: Landing, raw: DataFrame, table: st
                 batch_id: int) -> None:
     """Quarantine malformed periods of one batch and merge its counting rows."""
     checkpoint_root(spark)
-    bad = raw.where(hour_period("period").isNull())
-    bad.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch_id={batch_id}"))
-    parsed = landing.parse(raw)
-    good = parsed.where(F.col("datetime").isNotNull() & F.col(landing.value).isNotNull())
-    rows = good.select(*landing.key, landing.value, "loaded_at",
-                       F.date_format("datetime", "yyyy-MM").alias(MONTH))
+    _malformed(raw).write.mode("overwrite").parquet(os.path.join(quarantine, f"batch_id={batch_id}"))
+    rows = _counting(landing, raw).withColumn(MONTH, _month())
     upsert_latest(spark, rows, table, list(landing.key), landing.value, partition_by=[MONTH])
 
 
-def land_batch(spark: SparkSession, landing: Landing, raw: DataFrame, table: str, quarantine: str,
-               batch_id: int = 0) -> DataFrame:
-    """Land a whole batch (for example a reload) and return the keyed table."""
-    merge_batch(spark, landing, raw, table, quarantine, batch_id)
-    return read_keyed(spark, landing, table)
+def _malformed(raw: DataFrame) -> DataFrame:
+    return raw.where(hour_period("period").isNull())
+
+
+def _counting(landing: Landing, raw: DataFrame) -> DataFrame:
+    """The readings that have an hour and a value."""
+    good = landing.parse(raw).where(F.col("datetime").isNotNull() & F.col(landing.value).isNotNull())
+    return good.select(*landing.key, landing.value, "loaded_at")
+
+
+def _month() -> Column:
+    return F.date_format("datetime", "yyyy-MM")
+
+
+def land_load(spark: SparkSession, landing: Landing, raw: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Merge a whole load into the keyed table at ``table`` and return the table.
+
+    The merged table is published as a new version: a stop at any point leaves
+    the former one as it was, and landing the same load again changes nothing."""
+    publish_table(_malformed(raw), quarantine)
+    rows, current = _counting(landing, raw), current_version(spark, table)
+    if current is not None:
+        rows = spark.read.parquet(current).select(*rows.columns).union(rows)
+    latest = rows.groupBy(*landing.key).agg(F.max_by(landing.value, "loaded_at").alias(landing.value), F.max("loaded_at").alias("loaded_at"))
+    publish_table(latest.withColumn(MONTH, _month()), table, [MONTH])
+    return read_keyed(spark, landing, current_version(spark, table))
 
 
 def read_keyed(spark: SparkSession, landing: Landing, table: str) -> DataFrame:

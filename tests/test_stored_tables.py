@@ -7,9 +7,11 @@ import os
 from pyspark.sql import functions as F
 
 from gridlens.models import anomaly
+from gridlens.operators import clean
 from gridlens.plans import jobs
 from gridlens.session import stored_path
 from gridlens.sources import sinks
+from gridlens.sources.tables import read_table
 
 
 def test_publishing_replaces_a_table_but_not_under_its_readers(spark, tmp_path):
@@ -39,6 +41,20 @@ def test_region_slice_reads_only_the_stored_area(spark, data_root):
     assert sinks.current_version(spark, stored_path(spark, root, "features")) > first
 
 
+def test_a_later_load_merges_into_the_stored_table(spark, data_root, tmp_path):
+    raw = read_table(spark, os.path.join(data_root, "odd"), "demand_readings")
+    last = raw.agg(F.max("load_batch")).first()[0]
+    path = str(tmp_path / "demand_readings.parquet")
+    raw.where(F.col("load_batch") < last).write.parquet(path)
+    before = jobs.load_demand(spark, str(tmp_path))
+    n = before.count()
+    raw.where(F.col("load_batch") == last).write.mode("overwrite").parquet(path)
+    merged, again = (jobs.load_demand(spark, str(tmp_path)) for _ in range(2))
+    want = clean.load_demand(raw).select("region", "datetime", "demand_mwh")
+    assert before.count() == n and merged.count() == again.count() == want.count()
+    assert merged.exceptAll(again).count() == 0 and merged.select(*want.columns).exceptAll(want).count() == 0
+
+
 def test_alerts_show_zero_stress_without_generation(spark):
     row = (0.5, "X", None, -1.0, "Demand Spike")  # made up for the test
     typed = spark.createDataFrame([row], "demand_mwh double, region string, grid_stress_score double, anomaly_score double, anomaly_type string")
