@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.models import cluster, explain, forest, horizon, regress
+from gridlens.models import anomaly, cluster, explain, forest, horizon, regress
 from gridlens.models.prepare import SEQUENCE_INPUTS
+from gridlens.operators import reports
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -164,3 +165,21 @@ def test_horizon_accuracy_against_direct_computation(spark):
         assert (r["windows"], r["pairs"]) == (n_win, pairs)
         assert r["mape"] == pytest.approx(mape) and r["persistence_mape"] == pytest.approx(naive)
         assert r["skill"] == pytest.approx(1 - mape / naive)
+
+
+def test_scaling_and_approximate_threshold_against_direct_computation(spark):
+    rows = [(r, T0 + dt.timedelta(hours=i), float(i * k), 1.0) for r, k in (("A", 1), ("B", 3)) for i in range(5)]
+    df = spark.createDataFrame(rows, "region string, datetime timestamp_ntz, demand_mwh double, heat_index double")
+    scaled = horizon.minmax_scale(df, ["demand_mwh", "heat_index"]).orderBy("region", "datetime").collect()
+    assert [r["demand_mwh"] for r in scaled] == [0, 0.25, 0.5, 0.75, 1] * 2
+    assert {r["heat_index"] for r in scaled} == {0.0}  # a constant column has no range
+    assert {(r["region"], r["demand_min"], r["demand_max"]) for r in scaled} == {("A", 0, 4), ("B", 0, 12)}
+    scores = spark.range(1000).select(F.col("id").cast("double").alias("raw_score"))
+    found = anomaly.approx_threshold(scores, contamination=0.02).first()
+    assert found["threshold"] == pytest.approx(19, abs=1) and found["flagged_count"] == found["threshold"]
+
+
+def test_sample_does_not_depend_on_partitions(spark):
+    df = spark.range(500).select(F.lit("A").alias("region"), (F.lit(T0).cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("id"))).alias("datetime"))
+    few, many = (sorted(map(tuple, reports.sample_rows(df.repartition(n), 20, 1, ["region", "datetime"]).collect())) for n in (1, 7))
+    assert few == many and len(few) == 20
