@@ -26,6 +26,8 @@ _words = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _long_run = re.compile(r"[A-Za-z0-9]{16}")
 _access = re.compile(r"AKIA[A-Z0-9]{14,}")
 _hex = re.compile(r"[0-9a-f]{16,}")
+#: Occurs in every text with a candidate, in the syntax of Spark's patterns.
+SUSPECT = r"(?i:passw|secret|token|api_?key)|AKIA[A-Z0-9]{14}|[0-9a-f]{16}|[A-Za-z0-9]{24}"
 _bare = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])(?=[a-z0-9]*[A-Z])(?=[A-Z0-9]*[a-z])[A-Za-z0-9]{24,}")
 
 
@@ -89,7 +91,12 @@ def find_secrets(docs: DataFrame, keys: list[str], text: str = "text", owner: st
 
 def redact(docs: DataFrame, text: str = "text", owner: str = "owner", repository: str = "repository", mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with every live secret replaced by ``mark``; other texts, widely
-    copied examples among them, stay as they are."""
+    copied examples among them, stay as they are.
+
+    Only texts that can hold a candidate meet the findings in a join; the bulk
+    of the corpus is never shuffled."""
+    suspect = F.coalesce(docs[text].rlike(SUSPECT), F.lit(False))
+    docs, others = docs.where(suspect), docs.where(~suspect)
     found = find_secrets(docs, [], text, owner, repository)
     live = F.filter("spans", lambda s: s["live"])
     # spans that overlap become one; the last comes first, so that earlier places stay right
@@ -101,4 +108,4 @@ def redact(docs: DataFrame, text: str = "text", owner: str = "owner", repository
     cuts = store(found.where(F.size(live) > 0).select("text_digest", merged.alias("cuts")).dropDuplicates(["text_digest"]), "secret-cuts")
     clean = F.aggregate("cuts", docs[text], lambda t, s: F.overlay(t, F.lit(mark), s["start"] + 1, s["end"] - s["start"]))
     joined = docs.join(cuts, F.md5(docs[text]) == cuts["text_digest"], "left")
-    return joined.select(*[F.when(F.col("cuts").isNull(), docs[c]).otherwise(clean).alias(c) if c == text else docs[c] for c in docs.columns])
+    return joined.select(*[F.when(F.col("cuts").isNull(), docs[c]).otherwise(clean).alias(c) if c == text else docs[c] for c in docs.columns]).union(others)
