@@ -422,37 +422,44 @@ def sliding_sequences(spark: SparkSession, root: str) -> DataFrame:
     return windows.select("region", "origin", "x", "y")
 
 
-def _horizon_fit(spark: SparkSession, root: str):
-    scaled = _scaled_sequences(spark, root)
-    windows = horizon.window_parts(horizon.sliding_windows(horizon.with_split(scaled)))
-    fit = horizon.fit_ridge(spark, windows)
-    path = scratch_path(spark, "horizon-model")
+def _horizon_windows(scaled: DataFrame) -> DataFrame:
+    return horizon.window_parts(horizon.sliding_windows(horizon.with_split(scaled)))
+
+
+def _fit_forecaster(spark: SparkSession, root: str, scaled: DataFrame) -> None:
+    fit = horizon.fit_ridge(spark, _horizon_windows(scaled))
     scaler = scaled.groupBy("region").agg(F.first("demand_min").alias("demand_min"),
                                           F.first("demand_max").alias("demand_max"))
-    horizon.save_fit(spark, fit, scaler, path)
-    return windows, path
+    horizon.save_fit(spark, fit, scaler, stored_path(spark, root, "horizon-model"))
+
+
+def _test_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Test windows scored by the saved forecaster; fitted and saved on first use."""
+    scaled, path = _scaled_sequences(spark, root), stored_path(spark, root, "horizon-model")
+    if horizon.load_weights(spark, path) is None:
+        _fit_forecaster(spark, root, scaled)
+    test = _horizon_windows(scaled).where(F.col("part") == "test")
+    return horizon.predict_windows(spark, test, horizon.load_weights(spark, path))
 
 
 def horizon_forecast_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the pooled 48-step ridge forecaster; per-step train and test MSE (scaled)."""
-    windows, path = _horizon_fit(spark, root)
-    preds = horizon.predict_windows(spark, windows, horizon.load_weights(spark, path))
-    return horizon.step_errors(windows, preds).select("step", "train_mse", "test_mse")
+    """Fit the pooled 48-step ridge forecaster and save it; per-step train and test MSE (scaled)."""
+    scaled = _scaled_sequences(spark, root)
+    _fit_forecaster(spark, root, scaled)
+    weights = horizon.load_weights(spark, stored_path(spark, root, "horizon-model"))
+    scored = horizon.predict_windows(spark, _horizon_windows(scaled), weights)
+    return horizon.step_errors(scored).select("step", "train_mse", "test_mse")
 
 
 def horizon_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """48-step forecasts of every test window in MWh, one row per (origin, step)."""
-    windows, path = _horizon_fit(spark, root)
-    preds = horizon.predict_windows(spark, windows.where(F.col("part") == "test"), horizon.load_weights(spark, path))
-    return horizon.forecast_pairs(windows, preds)
+    """48-step forecasts of every test window in MWh by the saved fit, one row per (origin, step)."""
+    return horizon.forecast_pairs(_test_forecasts(spark, root))
 
 
 def horizon_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Per area, MAPE of the 48-step forecaster on test windows against repeating
-    the demand at each window's origin."""
-    windows, path = _horizon_fit(spark, root)
-    preds = horizon.predict_windows(spark, windows.where(F.col("part") == "test"), horizon.load_weights(spark, path))
-    return horizon.accuracy_by_area(windows, preds)
+    """Per area, MAPE of the saved 48-step forecaster on test windows against
+    repeating the demand at each window's origin."""
+    return horizon.accuracy_by_area(_test_forecasts(spark, root))
 
 
 # ---- demand regression -------------------------------------------------------
@@ -472,6 +479,8 @@ def _fit_and_store(spark: SparkSession, root: str):
     valid = rows.where(F.col("is_train") & ~F.col("is_fit"))
     model, curve = regress.fit_demand_model(fit_rows, valid)
     path = regress.model_dir(spark, root, "demand_gbt")
+    scored = model.transform(rows).select(*prepare.REGRESSION_INPUTS, F.col("prediction").alias("scored"))
+    scored.write.mode("overwrite").parquet(path + "-scores")
     regress.save_model(model, path)
     spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(curve)], "trees int, heldout_mse double") \
         .write.mode("overwrite").parquet(path + "-curve")
@@ -534,19 +543,15 @@ def what_if_scoring(spark: SparkSession, root: str, n: int = 168) -> DataFrame:
 
 
 def model_store(spark: SparkSession, root: str) -> DataFrame:
-    """Store the demand model, reload it and check that batch scores agree.
+    """Load the stored demand model and check that it scores as it did when fitted.
 
     One row per stored artifact: its path, rows scored and the largest
-    difference between scores before and after reloading."""
-    model = demand_model(spark, root)
-    rows = _regression_rows(spark, root)
+    difference from the scores that the fitted model gave before it was saved."""
     path = regress.model_dir(spark, root, "demand_gbt")
-    again = regress.load_model(path)
-    a = model.transform(rows).select("region", "datetime", F.col("prediction").alias("p0"))
-    b = again.transform(rows).select("region", "datetime", F.col("prediction").alias("p1"))
-    diff = a.join(b, ["region", "datetime"]).agg(
-        F.count(F.lit(1)).alias("rows"), F.max(F.abs(F.col("p0") - F.col("p1"))).alias("max_abs_diff")
-    )
+    if not table_exists(spark, path + "-scores"):
+        _fit_and_store(spark, root)
+    again = regress.load_model(path).transform(spark.read.parquet(path + "-scores"))
+    diff = again.agg(F.count(F.lit(1)).alias("rows"), F.max(F.abs(F.col("scored") - F.col("prediction"))).alias("max_abs_diff"))
     return diff.select(F.lit("demand_gbt").alias("artifact"), F.lit(path).alias("path"), "rows", "max_abs_diff")
 
 
@@ -596,7 +601,8 @@ def forest_anomaly_type_counts(spark: SparkSession, root: str) -> DataFrame:
 # ---- keyed landings ----------------------------------------------------------
 
 def _stream_landing(spark: SparkSession, root: str, kind: landing.Landing) -> DataFrame:
-    base = scratch_path(spark, f"{kind.table}-landing")
+    """Land what has arrived since the last call, from that call's checkpoint."""
+    base = stored_path(spark, root, f"{kind.table}-stream")
     table, quarantine, ckpt = (os.path.join(base, p) for p in ("table", "quarantine", "checkpoint"))
     q = landing.start_landing_stream(spark, kind, f"{root}/{kind.table}.parquet*", table, quarantine, ckpt)
     q.awaitTermination()

@@ -130,10 +130,11 @@ def test_best_length_patience():
 
 
 def test_horizon_accuracy_against_direct_computation(spark):
-    # made-up test windows of two areas: scaled demand at the origin, targets and predictions
+    # made-up weights, and test windows of two areas with what followed them
     rng = np.random.default_rng(7)
     n_in = len(SEQUENCE_INPUTS)
-    rows, preds, want = [], [], {}
+    weights = rng.random((horizon.LOOKBACK * n_in + 1, horizon.HORIZON)) / 1000
+    rows, want = [], {}
     for region, lo, hi, n_win in (("AA", 100.0, 300.0, 3), ("BB", 0.0, 50.0, 2)):
         errs, naive_errs = [], []
         for i in range(n_win):
@@ -141,10 +142,9 @@ def test_horizon_accuracy_against_direct_computation(spark):
             y = rng.random(horizon.HORIZON).tolist()
             if region == "BB" and i == 0:
                 y[0] = 0.0  # an hour with zero actual demand counts as well
-            p = rng.random(horizon.HORIZON).tolist()
+            p = np.append(np.ravel(x), 1.0) @ weights
             origin = T0 + dt.timedelta(hours=i)
-            rows.append((region, origin, "test", x, y, lo, hi))
-            preds.append((region, origin, "test", p))
+            rows.append((region, origin, "test", x, y, [origin] * horizon.HORIZON, lo, hi))
             last = x[-1][SEQUENCE_INPUTS.index("demand_mwh")] * (hi - lo) + lo
             for a_s, p_s in zip(y, p):
                 a = a_s * (hi - lo) + lo
@@ -152,13 +152,11 @@ def test_horizon_accuracy_against_direct_computation(spark):
                 naive_errs.append(abs((a - last) / (a + horizon.MAPE_EPS)))
         want[region] = (n_win, n_win * horizon.HORIZON, 100 * np.mean(errs), 100 * np.mean(naive_errs))
     # a training window must not count
-    rows.append(("AA", T0 - dt.timedelta(hours=5), "fit", rows[0][3], rows[0][4], 100.0, 300.0))
-    preds.append(("AA", T0 - dt.timedelta(hours=5), "fit", preds[0][3]))
+    rows.append(("AA", T0 - dt.timedelta(hours=5), "fit", *rows[0][3:6], 100.0, 300.0))
     windows = spark.createDataFrame(
         rows, "region string, origin timestamp_ntz, part string, x array<array<double>>, y array<double>, "
-              "demand_min double, demand_max double")
-    pred_df = spark.createDataFrame(preds, "region string, origin timestamp_ntz, part string, pred array<double>")
-    got = {r["region"]: r for r in horizon.accuracy_by_area(windows, pred_df).collect()}
+              "target_times array<timestamp_ntz>, demand_min double, demand_max double")
+    got = {r["region"]: r for r in horizon.accuracy_by_area(horizon.predict_windows(spark, windows, weights)).collect()}
     assert set(got) == set(want)
     for region, (n_win, pairs, mape, naive) in want.items():
         r = got[region]

@@ -66,3 +66,15 @@ def test_rates_come_largest_first(spark):
     rows = [("B", True), ("A", True), ("A", True), ("C", True), ("C", False), ("D", False)]
     got = anomaly.anomaly_rates(spark.createDataFrame(rows, "region string, flagged boolean")).collect()
     assert [(r.region, r.flagged) for r in got] == [(None, 4), ("A", 2), ("B", 1), ("C", 1)]
+
+
+def test_saved_forecaster_serves_later_jobs_and_beats_persistence(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    steps = jobs.horizon_forecast_fit(spark, root).collect()
+    assert sorted(r.step for r in steps) == list(range(1, 49))
+    weights = os.path.join(stored_path(spark, root, "horizon-model"), "weights")
+    saved = sinks.current_version(spark, weights)
+    areas = jobs.horizon_metrics(spark, root).collect()
+    assert areas and all(r.mape < r.persistence_mape for r in areas)
+    assert jobs.horizon_forecast(spark, root).count() == sum(r.pairs for r in areas)
+    assert sinks.current_version(spark, weights) == saved

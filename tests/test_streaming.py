@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import clean
 from gridlens.plans import jobs
+from gridlens.session import stored_path
 from gridlens.sources.tables import read_table
 from gridlens.streaming import landing
 
@@ -53,3 +54,17 @@ def test_folder_of_part_files_lands_like_a_single_file(spark, data_root, tmp_pat
     parts, single = job(spark, str(tmp_path)), job(spark, root)
     assert parts.count() == single.count() > 0
     assert parts.exceptAll(single).count() == 0
+
+
+@pytest.mark.parametrize("job, kind, load", [(jobs.streaming_demand_landing, landing.DEMAND, clean.load_demand), (jobs.streaming_generation_landing, landing.GENERATION, clean.load_generation)])
+def test_second_call_lands_only_what_is_new(spark, data_root, tmp_path, job, kind, load):
+    raw = read_table(spark, os.path.join(data_root, "odd"), kind.table)
+    path, first = str(tmp_path / f"{kind.table}.parquet"), raw.agg(F.min("load_batch")).first()[0]
+    raw.where(F.col("load_batch") == first).write.parquet(path)
+    job(spark, str(tmp_path))
+    raw.where(F.col("load_batch") != first).write.mode("append").parquet(path)
+    got = job(spark, str(tmp_path))
+    want = load(raw).select(*got.columns)
+    assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+    quarantined = spark.read.parquet(os.path.join(stored_path(spark, str(tmp_path), f"{kind.table}-stream"), "quarantine"))
+    assert quarantined.count() == raw.where(clean.hour_period("period").isNull()).count()
