@@ -21,9 +21,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from gridlens.session import ship_package
 
-#: Word positions that each mask reads. Any 13 words with up to two replaced
-#: hold at least one of them unharmed.
-MASKS = ((0, 1, 2, 3, 4, 6), (0, 2, 3, 7, 8, 9))
+#: Word positions that each mask reads. Any 13 to 25 words with up to a fifth
+#: replaced hold at least one of them unharmed, and so do longer stretches,
+#: which contain such a piece.
+MASKS = ((0, 1, 2, 3, 4, 6), (0, 2, 3, 7, 8, 9), (0, 1, 2, 6, 8))
 #: A leak is a stretch of so many words, equal in this share of places. Items
 #: with fewer words must occur whole; those under SHORT_WORDS identify nothing.
 MIN_WORDS = 13

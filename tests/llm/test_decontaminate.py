@@ -6,6 +6,8 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
 from gridlens.llm import decontaminate as D
 
 
@@ -27,6 +29,21 @@ def test_masks_survive_two_replaced_words():
     assert all(any(not p & set(gone) for p in places) for gone in combinations(range(13), 2))
 
 
+@pytest.mark.parametrize("n", range(13, 26))
+def test_masks_survive_a_fifth_of_the_words_replaced(n):
+    places = [sum(1 << s + p for p in m) for m in D.MASKS for s in range(n - max(m))]
+    replaced = (sum(1 << i for i in gone) for gone in combinations(range(n), n // 5))
+    assert all(any(not p & gone for p in places) for gone in replaced)
+
+
+def test_three_replaced_words_of_fifteen_are_found(spark):
+    item = [f"w{i}" for i in range(15)]
+    doc = ["other" if i in (2, 6, 8) else w for i, w in enumerate(item)]
+    frame, bench = (spark.createDataFrame([(1, " ".join(t))], f"{k} long, text string") for k, t in (("doc_id", doc), ("item_id", item)))
+    assert [(r.n_words, r.n_equal) for r in D.benchmark_overlaps(frame, bench).collect()] == [(15, 12)]
+    assert D.drop_contaminated(frame, bench).count() == 0
+
+
 def test_overlaps_equal_all_alignments(spark):
     rng = random.Random(6)
     vocabulary = [f"w{i}" for i in range(200)]
