@@ -16,12 +16,16 @@ from gridlens.plans.inputs import GridInputs
 from gridlens.session import scratch_path, stored_path
 from gridlens.sources import pages, sinks
 from gridlens.streaming import landing
-from gridlens.sources.tables import table_exists
+from gridlens.sources.tables import landed_files, table_exists, table_path
 
 RATIO_REPORT_COLUMNS = [
     "demand_mwh", "total_gen_mwh", "grid_stress_score", "renewable_pct", "fossil_pct", "fossil_co2_intensity",
 ]
 
+FEATURE_SOURCES = [
+    "demand_readings", "generation_readings", "weather_readings", "grid_regions", "state_census", "state_gdp", "state_regions",
+]
+
 
 def _landed(spark: SparkSession, root: str, kind) -> DataFrame:
     """Merge the landed readings into their stored keyed table and read it back."""
@@ -192,14 +196,32 @@ def report_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def build_features(spark: SparkSession, root: str) -> DataFrame:
     """Build the 36-column hourly feature table and replace the stored one."""
-    return _replaced(spark, root, GridInputs(spark, root).features, "features", ["region"])
+    landings = _state_of_landings(spark, root)
+    stored = _replaced(spark, root, GridInputs(spark, root).features, "features", ["region"])
+    version = sinks.current_version(spark, stored_path(spark, root, "features"))
+    made_from = spark.createDataFrame([(version, landings)], "version string, landings string")
+    sinks.publish_table(made_from, stored_path(spark, root, "features-made-from"))
+    return stored
+
+
+def _state_of_landings(spark: SparkSession, root: str) -> str:
+    """Changes whenever a file that the features are made from is added, removed or rewritten."""
+    files = landed_files(spark, *[table_path(root, t) for t in FEATURE_SOURCES])
+    n, digest = files.agg(F.count("*"), F.sum(F.xxhash64("path", "changed", "size").cast("decimal(38,0)"))).first()
+    return f"{n} {digest}"
+
+
+def _features_are_current(spark: SparkSession, root: str, version: str) -> bool:
+    made_from = sinks.current_version(spark, stored_path(spark, root, "features-made-from"))
+    return made_from is not None and spark.read.parquet(made_from).first() == (version, _state_of_landings(spark, root))
 
 
 def region_slice(spark: SparkSession, root: str, region: str = "CAL") -> DataFrame:
     """All hourly features of one area in time order, from the stored feature
-    table (built on first use): only that area's files are read."""
+    table: only that area's files are read. The table is built on first use and
+    again when the landings have changed since."""
     path = sinks.current_version(spark, stored_path(spark, root, "features"))
-    if path is None:
+    if path is None or not _features_are_current(spark, root, path):
         stored = build_features(spark, root)
     else:
         stored = spark.read.schema(GridInputs(spark, root).features.schema).parquet(path).select(*features.FEATURE_COLUMNS)
@@ -601,10 +623,21 @@ def forest_anomaly_type_counts(spark: SparkSession, root: str) -> DataFrame:
 # ---- keyed landings ----------------------------------------------------------
 
 def _stream_landing(spark: SparkSession, root: str, kind: landing.Landing) -> DataFrame:
-    """Land what has arrived since the last call, from that call's checkpoint."""
-    base = stored_path(spark, root, f"{kind.table}-stream")
+    """Land what has arrived since the last call, from that call's checkpoint.
+
+    After a load that rewrote a file in place, all files are read again from a
+    new checkpoint, with a quarantine table of its own beside it; the keyed
+    table keeps what landed before."""
+    base, source = stored_path(spark, root, f"{kind.table}-stream"), f"{root}/{kind.table}.parquet*"
     table, quarantine, ckpt = (os.path.join(base, p) for p in ("table", "quarantine", "checkpoint"))
-    q = landing.start_landing_stream(spark, kind, f"{root}/{kind.table}.parquet*", table, quarantine, ckpt)
+    n = 0
+    while table_exists(spark, f"{ckpt}-{n + 1}"):
+        n += 1
+    if landing.rewritten_since(spark, source, f"{ckpt}-{n}" if n else ckpt):
+        n += 1
+    if n:
+        quarantine, ckpt = f"{quarantine}-{n}", f"{ckpt}-{n}"
+    q = landing.start_landing_stream(spark, kind, source, table, quarantine, ckpt)
     q.awaitTermination()
     return landing.read_keyed(spark, kind, table)
 

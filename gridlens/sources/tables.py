@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, L, D, I, TS = T.StringType(), T.LongType(), T.DoubleType(), T.IntegerType(), T.TimestampNTZType()
@@ -75,6 +76,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
+def landed_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """Path, time of the last change (in ms) and size of every file at ``paths``; none is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.select(F.col("_metadata.file_path").alias("path"), F.unix_millis("_metadata.file_modification_time").alias("changed"),
+                        F.col("_metadata.file_size").alias("size"))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a dataset exists at ``path``, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm

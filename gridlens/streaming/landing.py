@@ -24,7 +24,7 @@ from gridlens.functions.parse import hour_period
 from gridlens.operators.clean import DEMAND_KEY, GENERATION_KEY, parse_demand, parse_generation
 from gridlens.session import checkpoint_root
 from gridlens.sources.sinks import current_version, publish_table, upsert_latest
-from gridlens.sources.tables import RAW_SCHEMAS
+from gridlens.sources.tables import RAW_SCHEMAS, landed_files, table_exists
 
 MONTH = "reading_month"
 
@@ -86,6 +86,21 @@ def read_keyed(spark: SparkSession, landing: Landing, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*landing.key, landing.value)
 
 
+def rewritten_since(spark: SparkSession, source_dir: str, checkpoint: str) -> bool:
+    """Whether a file that the stream of ``checkpoint`` has read was changed in
+    place afterwards. The stream itself never reads a path twice."""
+    log = f"{checkpoint}/sources/0"
+    if not table_exists(spark, log):
+        return False
+
+    def path() -> Column:  # file:/x and file:///x are the same
+        return F.regexp_replace("path", "^([^/:]+:)/+", "$1/").alias("path")
+
+    read = spark.read.text(log).select(F.from_json("value", "path string, timestamp long").alias("file")).select("file.*")
+    read = read.groupBy(path()).agg(F.max("timestamp").alias("timestamp"))
+    return not landed_files(spark, source_dir).select(path(), "changed").join(read, "path").where("changed <> timestamp").isEmpty()
+
+
 def start_landing_stream(spark: SparkSession, landing: Landing, source_dir: str, table: str, quarantine: str,
                          checkpoint: str, files_per_batch: int | None = None, file_glob: str | None = None,
                          available_now: bool = True) -> StreamingQuery:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import shutil
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from gridlens.models import anomaly
@@ -41,6 +44,18 @@ def test_region_slice_reads_only_the_stored_area(spark, data_root):
     assert sinks.current_version(spark, stored_path(spark, root, "features")) > first
 
 
+def test_region_slice_follows_the_landings(spark, data_root, tmp_path):
+    root = str(tmp_path / "landings")
+    shutil.copytree(os.path.join(data_root, "sf0.001"), root)
+    before = jobs.region_slice(spark, root).count()
+    path = os.path.join(root, "demand_readings.parquet")
+    rows = pq.read_table(path)
+    pq.write_table(rows.filter(pc.less(rows["period"], pc.max(rows["period"]))), path)
+    after = jobs.region_slice(spark, root)
+    want = jobs.build_features(spark, root).where("region = 'CAL'")
+    assert 0 < after.count() == want.count() < before and after.exceptAll(want).count() == 0
+
+
 def test_a_later_load_merges_into_the_stored_table(spark, data_root, tmp_path):
     raw = read_table(spark, os.path.join(data_root, "odd"), "demand_readings")
     last = raw.agg(F.max("load_batch")).first()[0]

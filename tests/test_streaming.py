@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +69,19 @@ def test_second_call_lands_only_what_is_new(spark, data_root, tmp_path, job, kin
     assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
     quarantined = spark.read.parquet(os.path.join(stored_path(spark, str(tmp_path), f"{kind.table}-stream"), "quarantine"))
     assert quarantined.count() == raw.where(clean.hour_period("period").isNull()).count()
+
+
+@pytest.mark.parametrize("job, kind, load", [(jobs.streaming_demand_landing, landing.DEMAND, clean.load_demand), (jobs.streaming_generation_landing, landing.GENERATION, clean.load_generation)])
+def test_a_file_rewritten_in_place_lands_again(spark, data_root, tmp_path, job, kind, load):
+    raw = read_table(spark, os.path.join(data_root, "odd"), kind.table)
+    last = raw.agg(F.max("load_batch")).first()[0]
+    path = tmp_path / f"{kind.table}.parquet"
+    for part in (raw.where(F.col("load_batch") < last), raw.where(F.col("load_batch") == last)):
+        pq.write_table(part.toArrow(), path)
+        got = job(spark, str(tmp_path))
+    want = load(raw).select(*got.columns)
+    assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+    base = stored_path(spark, str(tmp_path), f"{kind.table}-stream")
+    assert job(spark, str(tmp_path)).count() == want.count() and not os.path.exists(os.path.join(base, "checkpoint-2"))
+    malformed = part.where(clean.hour_period("period").isNull()).count()
+    assert spark.read.parquet(os.path.join(base, "quarantine-1")).count() == malformed
