@@ -83,9 +83,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], key: str = "page_id", ur
     pages = pages.select(pages[key].alias("key"), pages[url].alias("url"), pages[html].alias("html"))
     groups = store(connected_components(aliases(pages)), "url-groups")
     host, path = host_and_path(F.concat(F.lit("://"), F.col("node")))
-    says = matching_rule(host, path, rules)["verdict"]
-    # an address has lost its last slash, which a rule for the folder itself ends with
-    says = F.coalesce(says, matching_rule(host, F.concat(path, F.lit("/")), rules)["verdict"])
+    # an address has lost its last slash, which a rule for the folder itself ends with;
+    # with the slash, all rules for either form fit, and the longest decides
+    says = matching_rule(host, F.concat(path, F.lit("/")), rules)["verdict"]
     blocked = store(groups.withColumn("says", says).groupBy("component").agg(
         F.bool_or(F.col("says") == "block").alias("block"), F.bool_or(F.col("says") == "allow").alias("allow")
     ).where("block and not coalesce(allow, false)").select("component"), "url-blocked")

@@ -38,6 +38,16 @@ def test_rules_and_aliases(spark):
     assert judge_urls(frame.limit(0), RULES).collect() == []
 
 
+def test_a_link_to_a_blocked_folder_itself(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = [(1, "http://copy.org/", link.format("http://example.com/en/")),
+             (2, "http://b.net/es/1", link.format("http://example.com/en/")),  # no allow cancels this block either
+             (3, "http://third.org/", link.format("http://b.net/es/1")),
+             (4, "http://fourth.org/", link.format("http://www.example.com/en/")), (5, "http://fifth.org/", link.format("http://example.com/"))]
+    got = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), RULES)
+    assert {r.page_id: r.verdict for r in got.collect()} == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow"}
+
+
 def test_pointer_jumping_equals_walking():
     rng = random.Random(3)
     for _ in range(200):
