@@ -2,7 +2,8 @@
 
 Every candidate value is counted over the whole corpus: in how many
 repositories and with how many owners it occurs. What many owners copied is an
-example from some manual; what only one has, and looks random, may be live."""
+example from some manual; what only one has may be live, if it looks random or
+its form or context tells what it is."""
 
 from __future__ import annotations
 
@@ -29,6 +30,8 @@ _hex = re.compile(r"[0-9a-f]{16,}")
 #: Occurs in every text with a candidate, in the syntax of Spark's patterns.
 SUSPECT = r"(?i:passw|secret|token|api_?key)|AKIA[A-Z0-9]{14}|[0-9a-f]{16}|[A-Za-z0-9]{24}"
 _bare = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])(?=[a-z0-9]*[A-Z])(?=[A-Z0-9]*[a-z])[A-Za-z0-9]{24,}")
+_placeholder = re.compile(r"example|placeholder|redacted|change[_-]?me|^your[_-]?(?:access|api|key|pass|secret|token)", re.I)
+_called = re.compile(r"""\(|\[["']""")
 
 
 def candidates(text: str | None) -> list[tuple[int, int, int, str]]:
@@ -52,12 +55,25 @@ def _looks_random(value: str) -> bool:
     return len(set(value)) >= 8 and any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
 
 
+def _may_be_live(text: str, kind: int, end: int, value: str) -> bool:
+    """Whether a value looks random or, after a telling word or with the form of
+    an access key, is neither an evident placeholder nor code that is called or
+    looked up, as in ``password = os.environ.get("PW")``."""
+    if _looks_random(value):
+        return True
+    if KINDS[kind] not in ("assign", "access") or len(set(value.lower())) < 5 or _placeholder.search(value):
+        return False
+    quoted = text[end - len(value) - 1] in "\"'" if end > len(value) else False
+    return quoted or not _called.match(text, end)
+
+
 def find_secrets(docs: DataFrame, keys: list[str], text: str = "text", owner: str = "owner", repository: str = "repository") -> DataFrame:
     """``keys``, ``text_digest`` and ``spans`` of every row.
 
     A span has its kind, start and end (code points, end exclusive), the
     numbers of ``owners`` and ``repositories`` that have its value, and whether
-    it is ``live``: random-looking and with fewer than EXAMPLE_OWNERS owners.
+    it is ``live``: with fewer than EXAMPLE_OWNERS owners, and random-looking
+    unless a telling word or the form of an access key shows what it is.
     Bare candidates are spans only if live. Values leave the tasks as hashes
     only. Null and empty texts have no spans, a null owner or repository counts
     as one of its own, and repeated rows each keep their row."""
@@ -65,20 +81,20 @@ def find_secrets(docs: DataFrame, keys: list[str], text: str = "text", owner: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[{"start": a, "kind": k, "end": b, "value": hashlib.sha256(v.encode()).digest(), "random": _looks_random(v)}
-                      for a, k, b, v in candidates(x.as_py())] for x in batch.column(0)]
+            found = [[{"start": a, "kind": k, "end": b, "value": hashlib.sha256(v.encode()).digest(), "plausible": _may_be_live(text, k, b, v)}
+                      for a, k, b, v in candidates(text)] for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, spans)], [*batch.schema.names[1:], "found"])
 
-    spans = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()), ("value", pa.binary()), ("random", pa.bool_())]))
+    spans = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()), ("value", pa.binary()), ("plausible", pa.bool_())]))
     kept = docs.select(docs[text].alias("text"), F.md5(docs[text]).alias("digest"), *[docs[k].alias(f"key{i}") for i, k in enumerate(keys)],
                        docs[owner].cast("string").alias("owner"), docs[repository].cast("string").alias("repository"))
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept.drop("text").schema)
-    rows = store(kept.mapInArrow(run, fields + ", found array<struct<start:int,kind:int,end:int,value:binary,random:boolean>>")
+    rows = store(kept.mapInArrow(run, fields + ", found array<struct<start:int,kind:int,end:int,value:binary,plausible:boolean>>")
                  .withColumn("row", F.monotonically_increasing_id()), "secret-rows")
     each = rows.select("row", "owner", "repository", F.inline("found"))
     by_owner = each.select("value", "owner", "repository").distinct().groupBy("value", "owner").agg(F.count("*").alias("n"))
     spread = store(by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories")), "secret-spread")
-    judged = each.join(spread, "value").withColumn("live", F.col("random") & (F.col("owners") < EXAMPLE_OWNERS))
+    judged = each.join(spread, "value").withColumn("live", F.col("plausible") & (F.col("owners") < EXAMPLE_OWNERS))
     span = F.struct("start", "kind", "end", "owners", "repositories", "live")
     by_row = judged.where(f"live or kind < {KINDS.index('bare')}").groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     names = F.array(*map(F.lit, KINDS))
