@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 # optional sign, digits with an optional fraction (or a bare fraction), optional exponent
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-# an hourly period as the electricity feeds send it
-PERIOD_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}$"
+# an hourly period as the electricity feeds send it, to its very end ("$" also matches before a final newline)
+PERIOD_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}\z"
 # white space trimmed from both ends of feed text: space, tab, newline, carriage return, form feed
 EDGE_SPACE = " \t\n\r\f"
 

@@ -92,7 +92,8 @@ def regression_frame(features_with_pos: DataFrame) -> DataFrame:
 
 
 def regression_metrics(pairs: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
-    """n, MAE, RMSE, R², MAPE and the tree-model grade, in one aggregate."""
+    """n, MAE, RMSE, R², MAPE and the tree-model grade, in one aggregate. R² is
+    NULL when all actual values are equal."""
     y, p = F.col(actual), F.col(predicted)
     m = pairs.agg(
         F.count(F.lit(1)).alias("n"),
@@ -102,7 +103,7 @@ def regression_metrics(pairs: DataFrame, actual: str = "actual", predicted: str
         (F.var_pop(y) * F.count(y)).alias("__sst"),
         (F.lit(100.0) * F.avg(F.abs((y - p) / (y + F.lit(1e-6))))).alias("mape"),
     )
-    r2 = F.lit(1.0) - F.col("__sse") / F.col("__sst")
+    r2 = F.lit(1.0) - F.try_divide("__sse", "__sst")
     m = m.withColumn("r2", r2)
     grade = (
         F.when(F.col("r2") >= 0.90, "excellent").when(F.col("r2") >= 0.80, "good")

@@ -122,7 +122,7 @@ def quarantine_bad_readings(spark: SparkSession, root: str) -> DataFrame:
     """Landed demand and generation rows that cannot be used, with the reason."""
     g = GridInputs(spark, root)
     bad = clean.quarantine_readings(g.raw("demand_readings"), g.raw("generation_readings"))
-    return _replaced(spark, bad, "quarantine")
+    return _replaced(spark, root, bad, "quarantine")
 
 
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
@@ -410,7 +410,8 @@ def region_clusters(spark: SparkSession, root: str) -> DataFrame:
     profiles are exported as CSV and the model and scaler statistics stored."""
     out, _, model, stats = cluster.region_clusters(region_profiles(spark, root))
     base = regress.model_dir(spark, root, "region_clusters")
-    model.write().overwrite().save(os.path.join(base, "kmeans"))
+    if model is not None:
+        model.write().overwrite().save(os.path.join(base, "kmeans"))
     stats.write.mode("overwrite").parquet(os.path.join(base, "scaler"))
     sinks.write_csv(out, os.path.join(base, "profiles-csv"))
     return spark.read.schema(out.schema).option("header", True).csv(os.path.join(base, "profiles-csv"))

@@ -17,6 +17,14 @@ from gridlens.sources import sinks
 from gridlens.sources.tables import read_table
 
 
+def copy_of_landings(source: str, target) -> str:
+    """The tables as files that may be written; permissions are not copied."""
+    target.mkdir()
+    for name in os.listdir(source):
+        shutil.copyfile(os.path.join(source, name), target / name)
+    return str(target)
+
+
 def test_publishing_replaces_a_table_but_not_under_its_readers(spark, tmp_path):
     path = str(tmp_path / "table")
     assert sinks.current_version(spark, path) is None
@@ -45,8 +53,7 @@ def test_region_slice_reads_only_the_stored_area(spark, data_root):
 
 
 def test_region_slice_follows_the_landings(spark, data_root, tmp_path):
-    root = str(tmp_path / "landings")
-    shutil.copytree(os.path.join(data_root, "sf0.001"), root)
+    root = copy_of_landings(os.path.join(data_root, "sf0.001"), tmp_path / "landings")
     before = jobs.region_slice(spark, root).count()
     path = os.path.join(root, "demand_readings.parquet")
     rows = pq.read_table(path)
