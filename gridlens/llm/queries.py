@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import bpe, decontaminate, quality, secrets, sharding, simhash, substring_dedup, token_counts, url_filter, warc
+from gridlens.llm import bpe, decontaminate, exact_dedup, quality, secrets, sharding, simhash, substring_dedup, token_counts, url_filter, warc
 from gridlens.llm.pretokens import vocabulary_path
 from gridlens.llm.tables import read
 from gridlens.session import scratch_path
@@ -97,3 +97,8 @@ def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document in passages that occurred earlier, and a digest of the others."""
     found = substring_dedup.remove_repeats(read(spark, root, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that are equal but for white space, and which copy stays."""
+    return exact_dedup.exact_duplicates(read(spark, root, "documents"))
