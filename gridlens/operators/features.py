@@ -5,9 +5,13 @@ generation pivot is left-joined to it on the same key, and both come out of
 hash aggregates on that key, so the join needs no further exchange. Weather
 is daily and grows with the span covered, so its join is left to adaptive
 execution (hashed on area and date, which spreads even the largest area).
-Demographics hold one row per area, summed from the fixed state tables, so
-they are broadcast: a join on the area alone would otherwise send every hour
-of an area to one task.
+Demographics hold one row per area and are broadcast up to a checked size: a
+join on the area alone would otherwise send every hour of an area to one task.
+
+The table can also be made for the hours from some point on. Rows before that
+point then matter in two ways only, and ``context`` brings both: the latest of
+them feed the lags and the trailing mean, and the last one tells the monthly
+renewable share that growth is measured against.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions import grid
 from gridlens.operators.series import DEFAULT_CHUNK, add_position, chunked_window, rolling_mean
+from gridlens.session import join_per_group
 
 RATIO_COLUMNS = ["grid_stress_score", "renewable_pct", "fossil_pct", "fossil_co2_intensity"]
 FUEL_FEATURES = ["gen_coal", "gen_gas", "gen_nuclear", "gen_hydro", "gen_solar", "gen_wind"]
@@ -74,19 +79,25 @@ def with_demand_lags(df: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     return chunked_window(positioned, compute, behind=max(LAG_LONG, ROLLING_ROWS), chunk=chunk)
 
 
-def monthly_renewable(ratios: DataFrame) -> DataFrame:
+def monthly_renewable(ratios: DataFrame, before: DataFrame | None = None) -> DataFrame:
     """Per (region, year, month): mean renewable share and its change on the
     previous present month (NULL means carried forward; first month and 0/0
     give 0; x/0 gives a signed infinity). One row per area-month, so the
-    per-area window here runs on a table of months, not hours."""
+    per-area window here runs on a table of months, not hours.
+
+    ``renewable_level`` is the mean carried forward, which the next month is
+    measured against; ``before`` gives it per region where ``ratios`` start later."""
     months = ratios.groupBy(
         "region", F.year("datetime").alias("year"), F.month("datetime").alias("month")
     ).agg(F.avg("renewable_pct").alias("monthly_renewable_pct"))
+    if before is not None:
+        first = before.select("region", F.lit(0).alias("year"), F.lit(0).alias("month"), F.col("renewable_level").alias("monthly_renewable_pct"))
+        months = months.unionByName(first)
     upto = Window.partitionBy("region").orderBy("year", "month").rowsBetween(Window.unboundedPreceding, 0)
     prev = Window.partitionBy("region").orderBy("year", "month")
-    filled = months.withColumn("__m", F.last("monthly_renewable_pct", ignorenulls=True).over(upto))
-    filled = filled.withColumn("__p", F.lag("__m", 1).over(prev))
-    m, p = F.col("__m"), F.col("__p")
+    filled = months.withColumn("renewable_level", F.last("monthly_renewable_pct", ignorenulls=True).over(upto))
+    filled = filled.withColumn("__p", F.lag("renewable_level", 1).over(prev)).where("year > 0")
+    m, p = F.col("renewable_level"), F.col("__p")
     growth = (
         F.when(m.isNull() | p.isNull(), F.lit(0.0))
         .when((p == 0) & (m == 0), F.lit(0.0))
@@ -96,7 +107,7 @@ def monthly_renewable(ratios: DataFrame) -> DataFrame:
     )
     return filled.select(
         "region", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
-        "monthly_renewable_pct", growth.alias("renewable_growth_mom"),
+        "monthly_renewable_pct", growth.alias("renewable_growth_mom"), "renewable_level",
     )
 
 
@@ -134,12 +145,9 @@ def calendar_features(demand: DataFrame) -> DataFrame:
 def with_weather_demographics(df: DataFrame, weather: DataFrame, demographics: DataFrame) -> DataFrame:
     """Add the day's weather, heat_index, the area's population and output per
     head, and demand per million people. Left joins; no carry-forward."""
-    joined = (
-        df.withColumn("__date", F.to_date("datetime"))
-        .join(weather.withColumnRenamed("date", "__date"), ["region", "__date"], "left")
-        .join(F.broadcast(demographics.select("region", "population", "gdp_per_capita")), "region", "left")
-        .drop("__date")
-    )
+    dated = df.withColumn("__date", F.to_date("datetime")).join(
+        weather.withColumnRenamed("date", "__date"), ["region", "__date"], "left").drop("__date")
+    joined = join_per_group(dated, demographics.select("region", "population", "gdp_per_capita"), ["region"], "left")
     pop = F.col("population")
     return joined.withColumns(
         {
@@ -163,19 +171,29 @@ def build_feature_table(
     weather: DataFrame,
     demographics: DataFrame,
     chunk: int = DEFAULT_CHUNK,
-    keep_position: bool = False,
     materialize=None,
+    context: DataFrame | None = None,
 ) -> DataFrame:
-    """The 36-column hourly feature table, one row per keyed demand hour
-    (plus the series position ``pos`` when ``keep_position``).
+    """The 36-column hourly feature table, one row per keyed demand hour, with two
+    more columns that later jobs need: ``pos``, the row's position in its
+    area's series (from 1), and ``renewable_level`` (see ``monthly_renewable``).
 
     The panel feeds both the lag windows and the monthly aggregate; with
-    ``materialize`` (for example a checkpoint) it is computed once for both."""
+    ``materialize`` (for example a checkpoint) it is computed once for both.
+    ``context`` has the latest rows of this table (168 or more of an area, if
+    there are) from before the given demand."""
     panel = hourly_panel(demand.select("region", "datetime", "demand_mwh"), gen_wide)
     if materialize is not None:
         panel = materialize(panel)
-    lagged = with_demand_lags(panel, chunk=chunk)
-    monthly = monthly_renewable(panel).drop("monthly_renewable_pct")
+    if context is None:
+        lagged, monthly = with_demand_lags(panel, chunk=chunk), monthly_renewable(panel)
+    else:
+        last = context.groupBy("region").agg(F.max_by("renewable_level", "datetime").alias("renewable_level"), (F.min("pos") - 1).alias("__skipped"))
+        earlier = context.select("region", "datetime", "demand_mwh", F.lit(True).alias("__context"))
+        series = panel.withColumn("__context", F.lit(False)).unionByName(earlier, allowMissingColumns=True)
+        lagged = join_per_group(with_demand_lags(series, chunk=chunk).where("not __context"), last.select("region", "__skipped"), ["region"], "left")
+        lagged = lagged.withColumn("pos", F.col("pos") + F.coalesce("__skipped", F.lit(0))).drop("__context", "__skipped")
+        monthly = monthly_renewable(panel, last)
     cal = lagged.withColumns(grid.calendar_columns("datetime"))
     hs, hc = grid.cyclical("hour", 24)
     ms, mc = grid.cyclical("month", 12)
@@ -188,6 +206,6 @@ def build_feature_table(
             "month_cos": mc,
         }
     )
-    withgrowth = cal.join(monthly, ["region", "year", "month"], "left")
+    withgrowth = cal.join(monthly.drop("monthly_renewable_pct"), ["region", "year", "month"], "left")
     full = with_weather_demographics(withgrowth, weather, demographics)
-    return full.select(*FEATURE_COLUMNS, *(["pos"] if keep_position else []))
+    return full.select(*FEATURE_COLUMNS, "pos", "renewable_level")

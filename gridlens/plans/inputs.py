@@ -1,88 +1,71 @@
-"""Cleaned inputs shared by the jobs, read from a root folder of landed tables."""
+"""Inputs shared by the jobs: landed tables as they are, and the stored tables made from them."""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.operators import clean, demographics, features, generation, weather
+from gridlens.operators import demographics, generation
+from gridlens.operators.features import FEATURE_COLUMNS, RATIO_COLUMNS
+from gridlens.plans.store import GridStore
 from gridlens.session import materialize
 from gridlens.sources.tables import read_table
 
 
 class GridInputs:
-    """Lazily built, cleaned tables over the landings under ``root``.
+    """Tables over the landings under ``root``.
 
-    Every property returns a new lazy DataFrame; nothing is read until an
-    action runs, and Catalyst prunes whatever the job does not use."""
+    Readings and features come from the store, which first takes in what has
+    landed since the last job; Catalyst then prunes whatever a job does not use."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
+    @cached_property
+    def store(self) -> GridStore:
+        return GridStore(self.spark, self.root)
+
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
     @property
     def demand(self) -> DataFrame:
-        return clean.load_demand(self.raw("demand_readings"))
+        """Keyed hourly demand."""
+        return self.store.demand.read().select("region", "datetime", "demand_mwh")
 
     @property
     def generation(self) -> DataFrame:
-        return clean.load_generation(self.raw("generation_readings"))
+        """Keyed hourly generation by fuel."""
+        return self.store.generation.read().select("region", "datetime", "fuel_type", "generation_mwh")
 
     @property
     def generation_wide(self) -> DataFrame:
-        """The fuel pivot, written once to the checkpoint folder: it is read twice
-        (for whole-input fuel presence and for the rows), and re-running the
-        scan, parse and shuffle of all generation readings for the second read
-        would double the cost of every job that uses it."""
-        sums = generation.fuel_sums(self.generation)
-        return generation.with_presence(self.materialize(sums))
+        """The fuel pivot, written once to the checkpoint folder, as it is read
+        twice: for whole-input fuel presence and for the rows."""
+        return generation.with_presence(materialize(self.store.generation_sums()))
 
     @property
     def weather(self) -> DataFrame:
-        return weather.load_weather_daily(self.raw("weather_readings"), self.raw("grid_regions"))
+        return self.store.weather.read()
 
     @property
     def state_profile(self) -> DataFrame:
-        return demographics.state_profile(
-            self.raw("state_census"), self.raw("state_gdp"), self.raw("state_regions")
-        )
+        return self.store.states.read()
 
     @property
     def demographics(self) -> DataFrame:
         return demographics.region_demographics(self.state_profile)
 
-    @property
-    def ratios(self) -> DataFrame:
-        return features.hourly_ratios(self.demand.select("region", "datetime", "demand_mwh"), self.generation_wide)
-
-    @property
-    def panel(self) -> DataFrame:
-        """Keyed demand with generation columns and ratios."""
-        return features.hourly_panel(self.demand, self.generation_wide)
-
-    @property
-    def lags(self) -> DataFrame:
-        return features.with_demand_lags(self.demand.select("region", "datetime", "demand_mwh"))
-
     @property
     def features(self) -> DataFrame:
-        return features.build_feature_table(
-            self.demand, self.generation_wide, self.weather, self.demographics, materialize=self.materialize
-        )
+        """The stored hourly features, with each row's position ``pos`` in its area's series."""
+        return self.store.features.read().select(*FEATURE_COLUMNS, "pos")
 
     @property
-    def features_with_position(self) -> DataFrame:
-        return features.build_feature_table(
-            self.demand, self.generation_wide, self.weather, self.demographics, keep_position=True,
-            materialize=self.materialize,
-        )
+    def ratios(self) -> DataFrame:
+        return self.features.select("region", "datetime", "demand_mwh", "total_gen_mwh", *RATIO_COLUMNS)
 
     def materialize(self, df: DataFrame) -> DataFrame:
         return materialize(df)
-
-    @property
-    def stored_features(self) -> DataFrame:
-        """The feature table (with positions), computed once and checkpointed."""
-        return self.materialize(self.features_with_position)

@@ -16,43 +16,24 @@ from gridlens.plans.inputs import GridInputs
 from gridlens.session import scratch_path, stored_path
 from gridlens.sources import pages, sinks
 from gridlens.streaming import landing
-from gridlens.sources.tables import landed_files, table_exists, table_path
+from gridlens.sources.tables import table_exists
 
 RATIO_REPORT_COLUMNS = [
     "demand_mwh", "total_gen_mwh", "grid_stress_score", "renewable_pct", "fossil_pct", "fossil_co2_intensity",
 ]
 
-FEATURE_SOURCES = [
-    "demand_readings", "generation_readings", "weather_readings", "grid_regions", "state_census", "state_gdp", "state_regions",
-]
-
-
-def _landed(spark: SparkSession, root: str, kind) -> DataFrame:
-    """Merge the landed readings into their stored keyed table and read it back."""
-    base = stored_path(spark, root, f"{kind.table}-keyed")
-    raw = GridInputs(spark, root).raw(kind.table)
-    return landing.land_load(spark, kind, raw, os.path.join(base, "table"), os.path.join(base, "quarantine"))
-
 
 def load_demand(spark: SparkSession, root: str) -> DataFrame:
-    """Keyed hourly demand per area, latest load winning, with calendar parts;
-    written as a keyed table (malformed periods quarantined) and read back."""
-    keyed = _landed(spark, root, landing.DEMAND)
-    return keyed.withColumns(calendar_columns("datetime")).select(
-        "region", "datetime", "demand_mwh", "hour", "day_of_week", "month", "year"
-    )
+    """Keyed hourly demand per area, latest load winning, with calendar parts.
 
-
-def load_generation(spark: SparkSession, root: str) -> DataFrame:
-    """Keyed hourly generation per area and normalised fuel code, written and read back."""
-    return _landed(spark, root, landing.GENERATION).select("region", "datetime", "fuel_type", "generation_mwh")
+    What has landed since the last call is merged into the stored table first
+    (malformed periods are quarantined); only the months it touches are rewritten."""
+    return GridInputs(spark, root).demand.withColumns(calendar_columns("datetime"))
 
 
-def _replaced(spark: SparkSession, root: str, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the stored table ``name`` of these landings and read it back."""
-    path = stored_path(spark, root, name)
-    sinks.publish_table(df, path, partition_by)
-    return spark.read.schema(df.schema).parquet(sinks.current_version(spark, path)).select(*df.columns)
+def load_generation(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed hourly generation per area and normalised fuel code, stored like ``load_demand``."""
+    return GridInputs(spark, root).generation
 
 
 def generation_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -61,13 +42,13 @@ def generation_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_weather_daily(spark: SparkSession, root: str) -> DataFrame:
-    """One cleaned daily weather row per area, written as a keyed table and read back."""
-    return _replaced(spark, root, GridInputs(spark, root).weather, "weather-daily")
+    """One cleaned daily weather row per area, from its stored keyed table."""
+    return GridInputs(spark, root).weather
 
 
 def state_profile(spark: SparkSession, root: str) -> DataFrame:
-    """State population with region, output and output per head; replaces the stored profile."""
-    return _replaced(spark, root, GridInputs(spark, root).state_profile, "state-profile")
+    """State population with region, output and output per head, from the stored profile."""
+    return GridInputs(spark, root).state_profile
 
 
 def region_demographics(spark: SparkSession, root: str) -> DataFrame:
@@ -82,7 +63,7 @@ def hourly_ratios(spark: SparkSession, root: str) -> DataFrame:
 
 def demand_lag_features(spark: SparkSession, root: str) -> DataFrame:
     """Demand 24 and 168 rows earlier and the trailing 168-row mean per area-hour."""
-    return GridInputs(spark, root).lags.select(
+    return GridInputs(spark, root).features.select(
         "region", "datetime", "demand_mwh", "demand_lag_24h", "demand_lag_168h", "rolling_7d_avg"
     )
 
@@ -122,7 +103,9 @@ def quarantine_bad_readings(spark: SparkSession, root: str) -> DataFrame:
     """Landed demand and generation rows that cannot be used, with the reason."""
     g = GridInputs(spark, root)
     bad = clean.quarantine_readings(g.raw("demand_readings"), g.raw("generation_readings"))
-    return _replaced(spark, root, bad, "quarantine")
+    table = g.store.table("quarantine")
+    table.replace(bad)
+    return table.read()
 
 
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +142,7 @@ def state_stress_map(spark: SparkSession, root: str) -> DataFrame:
 
 def generation_mix(spark: SparkSession, root: str) -> DataFrame:
     """Mean output and share of each fuel with a positive mean, per area."""
-    return reports.generation_mix(GridInputs(spark, root).panel)
+    return reports.generation_mix(GridInputs(spark, root).features)
 
 
 def stress_heatmap(spark: SparkSession, root: str) -> DataFrame:
@@ -196,36 +179,19 @@ def report_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def build_features(spark: SparkSession, root: str) -> DataFrame:
     """Build the 36-column hourly feature table and replace the stored one."""
-    landings = _state_of_landings(spark, root)
-    stored = _replaced(spark, root, GridInputs(spark, root).features, "features", ["region"])
-    version = sinks.current_version(spark, stored_path(spark, root, "features"))
-    made_from = spark.createDataFrame([(version, landings)], "version string, landings string")
-    sinks.publish_table(made_from, stored_path(spark, root, "features-made-from"))
-    return stored
-
-
-def _state_of_landings(spark: SparkSession, root: str) -> str:
-    """Changes whenever a file that the features are made from is added, removed or rewritten."""
-    files = landed_files(spark, *[table_path(root, t) for t in FEATURE_SOURCES])
-    n, digest = files.agg(F.count("*"), F.sum(F.xxhash64("path", "changed", "size").cast("decimal(38,0)"))).first()
-    return f"{n} {digest}"
+    return GridInputs(spark, root).store.build_features().read().select(*features.FEATURE_COLUMNS)
 
 
-def _features_are_current(spark: SparkSession, root: str, version: str) -> bool:
-    made_from = sinks.current_version(spark, stored_path(spark, root, "features-made-from"))
-    return made_from is not None and spark.read.parquet(made_from).first() == (version, _state_of_landings(spark, root))
+def refresh_features(spark: SparkSession, root: str) -> DataFrame:
+    """The stored feature table after the hours that new landings touch were computed anew."""
+    return GridInputs(spark, root).features.drop("pos")
 
 
 def region_slice(spark: SparkSession, root: str, region: str = "CAL") -> DataFrame:
     """All hourly features of one area in time order, from the stored feature
-    table: only that area's files are read. The table is built on first use and
-    again when the landings have changed since."""
-    path = sinks.current_version(spark, stored_path(spark, root, "features"))
-    if path is None or not _features_are_current(spark, root, path):
-        stored = build_features(spark, root)
-    else:
-        stored = spark.read.schema(GridInputs(spark, root).features.schema).parquet(path).select(*features.FEATURE_COLUMNS)
-    return stored.where(F.col("region") == region).orderBy("datetime")
+    table. Each month's rows are in order of area, so Spark skips the other
+    areas' blocks."""
+    return refresh_features(spark, root).where(F.col("region") == region).orderBy("datetime")
 
 
 # ---- feed pages -------------------------------------------------------------
@@ -266,23 +232,24 @@ def zero_fill_inputs(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Demand lags and trailing mean filled from later, then earlier rows."""
-    return prepare.fill_gaps(GridInputs(spark, root).lags).select("region", "datetime", *prepare.GAP_COLUMNS)
+    lags = GridInputs(spark, root).features.select("region", "datetime", "pos", *prepare.GAP_COLUMNS)
+    return prepare.fill_gaps(lags).select("region", "datetime", *prepare.GAP_COLUMNS)
 
 
 def median_impute(spark: SparkSession, root: str) -> DataFrame:
     """Heat index and carbon intensity filled with the area's exact median."""
-    f = GridInputs(spark, root).stored_features.select("region", "datetime", *prepare.MEDIAN_COLUMNS)
+    f = GridInputs(spark, root).features.select("region", "datetime", *prepare.MEDIAN_COLUMNS)
     return prepare.median_impute(f)
 
 
 def regression_training_set(spark: SparkSession, root: str) -> DataFrame:
     """Model-ready regression rows with the ordered 80/20 split."""
-    frame = prepare.regression_frame(GridInputs(spark, root).stored_features)
+    frame = prepare.regression_frame(GridInputs(spark, root).features)
     return frame.select("region", "datetime", "demand_mwh", "grid_stress_score", "is_train")
 
 
 def _lag_pairs(spark: SparkSession, root: str) -> DataFrame:
-    lags = GridInputs(spark, root).lags.where(F.col("demand_lag_24h").isNotNull())
+    lags = GridInputs(spark, root).features.where(F.col("demand_lag_24h").isNotNull())
     return lags.select(
         "region", "datetime", F.col("demand_mwh").alias("actual"), F.col("demand_lag_24h").alias("predicted")
     )
@@ -489,7 +456,7 @@ def horizon_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def _regression_rows(spark: SparkSession, root: str) -> DataFrame:
     g = GridInputs(spark, root)
-    frame = prepare.regression_frame(g.stored_features)
+    frame = prepare.regression_frame(g.features)
     train = prepare.ordered_split(frame.where(F.col("is_train")), 1.0 - regress.VALIDATION_FRACTION, flag="is_fit")
     rows = frame.where(~F.col("is_train")).withColumn("is_fit", F.lit(False)).unionByName(train)
     return g.materialize(rows.select("region", "datetime", "demand_mwh", *prepare.REGRESSION_INPUTS,

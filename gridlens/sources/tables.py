@@ -59,8 +59,8 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landed table with its declared schema.
+def read_table(spark: SparkSession, root: str, name: str, files: list[str] | None = None) -> DataFrame:
+    """Read one landed table, or some of its files, with its declared schema.
 
     A table stored as fewer splits than the cluster has task slots (one file
     with one row group, say) would parse on a handful of cores; such a scan is
@@ -69,13 +69,34 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     left as they are."""
     schema = RAW_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(table_path(root, name))
+    df = reader.parquet(*files or [table_path(root, name)])
     slots = spark.sparkContext.defaultParallelism
     if name in SPREAD_TABLES and df._jdf.rdd().getNumPartitions() < slots:
         df = df.repartition(slots, *[df[c] for c in SPREAD_TABLES[name]])
     return df
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and its constructor of paths."""
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), make
+
+
+def files_of(spark: SparkSession, root: str, *names: str) -> dict[str, list[int]]:
+    """Time of the last change (in ms) and size of every data file of landed tables."""
+    found = {}
+    for name in names:
+        fs, path = file_system(spark, table_path(root, name))
+        if not fs.exists(path(table_path(root, name))):
+            continue
+        every = fs.listFiles(path(table_path(root, name)), True)
+        while every.hasNext():
+            f = every.next()
+            if not f.getPath().getName().startswith(("_", ".")):
+                found[f.getPath().toString()] = [f.getModificationTime(), f.getLen()]
+    return found
+
+
 def landed_files(spark: SparkSession, *paths: str) -> DataFrame:
     """Path, time of the last change (in ms) and size of every file at ``paths``; none is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
@@ -85,7 +106,5 @@ def landed_files(spark: SparkSession, *paths: str) -> DataFrame:
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a dataset exists at ``path``, on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    fs, make = file_system(spark, path)
+    return fs.exists(make(path))

@@ -1,15 +1,17 @@
 """Keyed landing of demand and generation readings, in batch or as a stream.
 
 Each landed batch is parsed; rows with a malformed period go to a quarantine
-table (one folder per batch id, overwritten on replay), and counting rows are
-merged into the keyed table so that, per key, the row with the latest
-``loaded_at`` wins. Rows with a missing value never erase a value because
-they never enter the merge. The merge is idempotent and order-free, so the
-final table does not depend on how rows are split into batches, and a
-restart from the stream checkpoint neither loses nor repeats a batch.
-
-The keyed table is partitioned by month of the reading, so a batch rewrites
-only the months it touches; late rows for old hours rewrite those months."""
+table, and counting rows are merged into the keyed table so that, per key, the
+row with the latest ``loaded_at`` wins (on ties the larger value). Rows with a
+missing value never erase a value because they never enter the merge. The
+merge is idempotent and order-free, so the final table does not depend on how
+rows are split into batches, and a restart from the stream checkpoint neither
+loses nor repeats a batch.
+
+The keyed table is partitioned by month of the reading. A batch rewrites only
+the months it touches, and they change together, by one new manifest. Each row
+also tells which version of the table gave it its value (``merged``), so later
+jobs find what changed since they last looked."""
 
 from __future__ import annotations
 
@@ -22,9 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridlens.functions.parse import hour_period
 from gridlens.operators.clean import DEMAND_KEY, GENERATION_KEY, parse_demand, parse_generation
-from gridlens.session import checkpoint_root
-from gridlens.sources.sinks import current_version, publish_table, upsert_latest
-from gridlens.sources.tables import RAW_SCHEMAS, landed_files, table_exists
+from gridlens.session import checkpoint_root, materialize
+from gridlens.sources.stored import StoredTable
+from gridlens.sources.tables import RAW_SCHEMAS, files_of, landed_files, read_table, table_exists
 
 MONTH = "reading_month"
 
@@ -45,13 +47,34 @@ DEMAND = Landing("demand_readings", tuple(DEMAND_KEY), "demand_mwh")
 GENERATION = Landing("generation_readings", tuple(GENERATION_KEY), "generation_mwh")
 
 
+def keyed_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, (MONTH,))
+
+
+def merge(landing: Landing, raw: DataFrame, table: StoredTable, about: dict | None = None) -> None:
+    """Merge the counting rows of a batch into the keyed table."""
+    checkpoint_root(table.spark)
+    before = table.manifest()
+    step, key, value = before.version + 1 if before else 1, list(landing.key), landing.value
+    new = _latest(_counting(landing, raw).withColumn("merged", F.lit(step)), key, value)
+    if before:
+        new = materialize(new)
+        months = [r[0] for r in new.select(MONTH).distinct().collect()]
+        new = _latest(table.read().where(F.col(MONTH).isin(months)).select(*new.drop(MONTH).columns).union(new.drop(MONTH)), key, value)
+    table.rewrite(new, about)
+
+
+def _latest(rows: DataFrame, key: list[str], value: str) -> DataFrame:
+    """Per key the row landed last. One that repeats a stored row does not count as a change."""
+    won = F.max_by(F.struct(value, "loaded_at", "merged"), F.struct("loaded_at", value, -F.col("merged")))
+    return rows.groupBy(*key).agg(won.alias("won")).select(*key, "won.*").withColumn(MONTH, _month())
+
+
 def merge_batch(spark: SparkSession, landing: Landing, raw: DataFrame, table: str, quarantine: str,
                 batch_id: int) -> None:
-    """Quarantine malformed periods of one batch and merge its counting rows."""
-    checkpoint_root(spark)
+    """Quarantine malformed periods of one streamed batch and merge its counting rows."""
     _malformed(raw).write.mode("overwrite").parquet(os.path.join(quarantine, f"batch_id={batch_id}"))
-    rows = _counting(landing, raw).withColumn(MONTH, _month())
-    upsert_latest(spark, rows, table, list(landing.key), landing.value, partition_by=[MONTH])
+    merge(landing, raw, keyed_table(spark, table))
 
 
 def _malformed(raw: DataFrame) -> DataFrame:
@@ -68,22 +91,28 @@ def _month() -> Column:
     return F.date_format("datetime", "yyyy-MM")
 
 
-def land_load(spark: SparkSession, landing: Landing, raw: DataFrame, table: str, quarantine: str) -> DataFrame:
-    """Merge a whole load into the keyed table at ``table`` and return the table.
+def land_new_files(spark: SparkSession, landing: Landing, root: str, base: str) -> StoredTable:
+    """The keyed table below ``base``, after every file that is new or was
+    rewritten since the last call has been merged into it.
 
-    The merged table is published as a new version: a stop at any point leaves
-    the former one as it was, and landing the same load again changes nothing."""
-    publish_table(_malformed(raw), quarantine)
-    rows, current = _counting(landing, raw), current_version(spark, table)
-    if current is not None:
-        rows = spark.read.parquet(current).select(*rows.columns).union(rows)
-    latest = rows.groupBy(*landing.key).agg(F.max_by(landing.value, "loaded_at").alias(landing.value), F.max("loaded_at").alias("loaded_at"))
-    publish_table(latest.withColumn(MONTH, _month()), table, [MONTH])
-    return read_keyed(spark, landing, current_version(spark, table))
+    The table's manifest lists the files it holds. A stop at any point leaves
+    the table and its list as they were, so the next call starts over with
+    the same files. Rows of files that are gone stay in the table."""
+    table, files = keyed_table(spark, os.path.join(base, "table")), files_of(spark, root, landing.table)
+    before = table.manifest()
+    held = before.about["files"] if before else {}
+    new = [f for f in files if files[f] != held.get(f)]
+    if before and not new:
+        return table
+    raw = read_table(spark, root, landing.table, new if before else None)
+    step = before.version + 1 if before else 1
+    StoredTable(spark, os.path.join(base, "quarantine"), ("step",)).rewrite(_malformed(raw).withColumn("step", F.lit(step)))
+    merge(landing, raw, table, {"files": held | files})
+    return table
 
 
 def read_keyed(spark: SparkSession, landing: Landing, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*landing.key, landing.value)
+    return keyed_table(spark, table).read().select(*landing.key, landing.value)
 
 
 def rewritten_since(spark: SparkSession, source_dir: str, checkpoint: str) -> bool:

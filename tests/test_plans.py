@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from gridlens.operators import features
 from gridlens.plans import jobs
 from gridlens.plans.inputs import GridInputs
 
@@ -13,15 +14,16 @@ def _plan(df) -> str:
 
 
 def test_feature_plan_has_no_python(spark, data_root):
-    plan = _plan(GridInputs(spark, os.path.join(data_root, "sf0.001")).features)
+    g = GridInputs(spark, os.path.join(data_root, "sf0.001"))
+    plan = _plan(features.build_feature_table(g.demand, g.generation_wide, g.weather, g.demographics))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
 
 
-def test_scan_prunes_columns(spark, data_root):
+def test_reports_read_only_their_columns_of_the_stored_features(spark, data_root):
     plan = _plan(jobs.stress_heatmap(spark, os.path.join(data_root, "sf0.001")))
-    demand_scan = [line for line in plan.splitlines() if "demand_readings" in line and "ReadSchema" in line]
-    assert demand_scan and all("respondent" not in line for line in demand_scan)
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert len(scans) == 1 and "ReadSchema: struct<datetime:timestamp_ntz,region:string,grid_stress_score:double>" in scans[0]
 
 
 def test_hourly_rows_never_shuffle_by_area_alone(spark, data_root):

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -35,32 +37,31 @@ def test_publishing_replaces_a_table_but_not_under_its_readers(spark, tmp_path):
     assert before.count() == 3 and spark.read.parquet(sinks.current_version(spark, path)).count() == 5
 
 
-def test_region_slice_reads_only_the_stored_area(spark, data_root):
+def test_region_slice_is_the_stored_table_of_one_area(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     whole = jobs.build_features(spark, root)
     region = whole.select("region").first()[0]
     part = jobs.region_slice(spark, root, region)
-    plan = part._jdf.queryExecution().executedPlan().toString()
-    assert "demand_readings" not in plan and "PartitionFilters: [isnotnull(region" in plan
     rows = part.collect()
     assert [r.datetime for r in rows] == sorted(r.datetime for r in rows)
     want = whole.where(F.col("region") == region)
     assert len(rows) == want.count() > 0 and part.exceptAll(want).count() == 0
     assert jobs.region_slice(spark, root, region.lower()).collect() == []
-    first = sinks.current_version(spark, stored_path(spark, root, "features"))
-    jobs.build_features(spark, root)
-    assert sinks.current_version(spark, stored_path(spark, root, "features")) > first
 
 
-def test_region_slice_follows_the_landings(spark, data_root, tmp_path):
+def test_features_follow_a_file_rewritten_in_place(spark, data_root, tmp_path):
     root = copy_of_landings(os.path.join(data_root, "sf0.001"), tmp_path / "landings")
-    before = jobs.region_slice(spark, root).count()
+    before = {r.datetime: r.demand_mwh for r in jobs.region_slice(spark, root).collect()}
     path = os.path.join(root, "demand_readings.parquet")
     rows = pq.read_table(path)
-    pq.write_table(rows.filter(pc.less(rows["period"], pc.max(rows["period"]))), path)
-    after = jobs.region_slice(spark, root)
-    want = jobs.build_features(spark, root).where("region = 'CAL'")
-    assert 0 < after.count() == want.count() < before and after.exceptAll(want).count() == 0
+    last = pc.max(rows["period"])
+    rows = rows.filter(pc.equal(rows["period"], last))
+    later = pc.add(rows["loaded_at"], pa.scalar(datetime.timedelta(days=900)))
+    rows = rows.set_column(rows.schema.get_field_index("loaded_at"), "loaded_at", later)
+    pq.write_table(rows.set_column(rows.schema.get_field_index("value"), "value", pa.array(["77"] * len(rows))), path)
+    after = {r.datetime: r.demand_mwh for r in jobs.region_slice(spark, root).collect()}
+    # earlier loads stay in the keyed table, and the restated hour has its new value
+    assert after == before | {max(before): 77.0} != before
 
 
 def test_a_later_load_merges_into_the_stored_table(spark, data_root, tmp_path):
