@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from gridlens.functions.grid import calendar_columns
 from gridlens.operators import clean, demographics, features, reports
 from gridlens.operators.series import add_position, latest_per_key
 from gridlens.plans.inputs import GridInputs
-from gridlens.session import scratch_path, stored_path
+from gridlens.session import materialize, scratch_path, stored_path
 from gridlens.sources import pages, sinks
 from gridlens.streaming import landing
 from gridlens.sources.tables import table_exists
@@ -386,18 +387,14 @@ def region_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- multi-step forecasting -------------------------------------------------
 
-def _scaled_sequences(spark: SparkSession, root: str) -> DataFrame:
-    g = GridInputs(spark, root)
-    f = g.features.select("region", "datetime", *prepare.SEQUENCE_INPUTS)
-    zf = prepare.zero_fill(f, prepare.SEQUENCE_INPUTS)
-    return g.materialize(horizon.minmax_scale(zf))
+def _sequence_inputs(spark: SparkSession, root: str) -> DataFrame:
+    f = GridInputs(spark, root).features.select("region", "datetime", *prepare.SEQUENCE_INPUTS)
+    return prepare.zero_fill(f, prepare.SEQUENCE_INPUTS)
 
 
 def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
     """The nine sequence inputs scaled to [0, 1] per area, with the demand range."""
-    g = GridInputs(spark, root)
-    f = g.features.select("region", "datetime", *prepare.SEQUENCE_INPUTS)
-    return horizon.minmax_scale(prepare.zero_fill(f, prepare.SEQUENCE_INPUTS))
+    return horizon.minmax_scale(_sequence_inputs(spark, root))
 
 
 def lookback_split(spark: SparkSession, root: str) -> DataFrame:
@@ -408,39 +405,46 @@ def lookback_split(spark: SparkSession, root: str) -> DataFrame:
 
 def sliding_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Stride-1 windows: 168 rows of nine scaled inputs and the next 48 scaled demands."""
-    windows = horizon.sliding_windows(horizon.with_split(_scaled_sequences(spark, root)))
+    windows = horizon.sliding_windows(horizon.with_split(materialize(minmax_scale(spark, root))))
     return windows.select("region", "origin", "x", "y")
 
 
-def _horizon_windows(scaled: DataFrame) -> DataFrame:
-    return horizon.window_parts(horizon.sliding_windows(horizon.with_split(scaled)))
-
-
-def _fit_forecaster(spark: SparkSession, root: str, scaled: DataFrame) -> None:
-    fit = horizon.fit_ridge(spark, _horizon_windows(scaled))
-    scaler = scaled.groupBy("region").agg(F.first("demand_min").alias("demand_min"),
-                                          F.first("demand_max").alias("demand_max"))
-    horizon.save_fit(spark, fit, scaler, stored_path(spark, root, "horizon-model"))
+def _forecaster(spark: SparkSession, root: str, fit: bool = False) -> tuple[np.ndarray, DataFrame]:
+    """Weights of the saved forecaster, and the series scaled as it was fitted,
+    with their split. Fitted and saved on first use, or again with ``fit``."""
+    inputs, path = _sequence_inputs(spark, root), stored_path(spark, root, "horizon-model")
+    if fit or horizon.load_weights(spark, path) is None:
+        ranges = materialize(horizon.scaling_ranges(inputs))
+        split = materialize(horizon.with_split(horizon.minmax_scale(inputs, ranges=ranges)))
+        horizon.save_fit(spark, horizon.fit_ridge(spark, split), ranges, path)
+    else:
+        split = horizon.with_split(horizon.minmax_scale(inputs, ranges=horizon.load_scaler(spark, path)))
+    return horizon.load_weights(spark, path), split
 
 
 def _test_forecasts(spark: SparkSession, root: str) -> DataFrame:
-    """Test windows scored by the saved forecaster; fitted and saved on first use."""
-    scaled, path = _scaled_sequences(spark, root), stored_path(spark, root, "horizon-model")
-    if horizon.load_weights(spark, path) is None:
-        _fit_forecaster(spark, root, scaled)
-    test = _horizon_windows(scaled).where(F.col("part") == "test")
-    return horizon.predict_windows(spark, test, horizon.load_weights(spark, path))
+    weights, split = _forecaster(spark, root)
+    return horizon.predict_windows(spark, split, weights)
 
 
 def horizon_forecast_fit(spark: SparkSession, root: str) -> DataFrame:
     """Fit the pooled 48-step ridge forecaster and save it; per-step train and test MSE (scaled)."""
-    scaled = _scaled_sequences(spark, root)
-    _fit_forecaster(spark, root, scaled)
-    weights = horizon.load_weights(spark, stored_path(spark, root, "horizon-model"))
-    scored = horizon.predict_windows(spark, _horizon_windows(scaled), weights)
+    weights, split = _forecaster(spark, root, fit=True)
+    scored = horizon.predict_windows(spark, split, weights, ("fit", "val", "test"))
     return horizon.step_errors(scored).select("step", "train_mse", "test_mse")
 
 
+def forecast_ahead(spark: SparkSession, root: str) -> DataFrame:
+    """Demand of each area in the 48 hours after its latest reading, by the saved forecaster."""
+    weights, split = _forecaster(spark, root)
+    return horizon.forecast_ahead(spark, split, weights)
+
+
+def horizon_grade(spark: SparkSession, root: str) -> DataFrame:
+    """Overall accuracy and grade of the saved forecaster on all its held-out windows."""
+    return horizon.overall_accuracy(_test_forecasts(spark, root))
+
+
 def horizon_forecast(spark: SparkSession, root: str) -> DataFrame:
     """48-step forecasts of every test window in MWh by the saved fit, one row per (origin, step)."""
     return horizon.forecast_pairs(_test_forecasts(spark, root))

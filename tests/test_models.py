@@ -144,7 +144,7 @@ def test_horizon_accuracy_against_direct_computation(spark):
                 y[0] = 0.0  # an hour with zero actual demand counts as well
             p = np.append(np.ravel(x), 1.0) @ weights
             origin = T0 + dt.timedelta(hours=i)
-            rows.append((region, origin, "test", x, y, [origin] * horizon.HORIZON, lo, hi))
+            rows.append((region, origin, "test", y, lo, hi, x[-1][SEQUENCE_INPUTS.index("demand_mwh")], p.tolist()))
             last = x[-1][SEQUENCE_INPUTS.index("demand_mwh")] * (hi - lo) + lo
             for a_s, p_s in zip(y, p):
                 a = a_s * (hi - lo) + lo
@@ -152,11 +152,10 @@ def test_horizon_accuracy_against_direct_computation(spark):
                 naive_errs.append(abs((a - last) / (a + horizon.MAPE_EPS)))
         want[region] = (n_win, n_win * horizon.HORIZON, 100 * np.mean(errs), 100 * np.mean(naive_errs))
     # a training window must not count
-    rows.append(("AA", T0 - dt.timedelta(hours=5), "fit", *rows[0][3:6], 100.0, 300.0))
-    windows = spark.createDataFrame(
-        rows, "region string, origin timestamp_ntz, part string, x array<array<double>>, y array<double>, "
-              "target_times array<timestamp_ntz>, demand_min double, demand_max double")
-    got = {r["region"]: r for r in horizon.accuracy_by_area(horizon.predict_windows(spark, windows, weights)).collect()}
+    rows.append(("AA", T0 - dt.timedelta(hours=5), "fit", *rows[0][3:]))
+    scored = spark.createDataFrame(rows, "region string, origin timestamp_ntz, part string, y array<double>, "
+                                         "demand_min double, demand_max double, last double, pred array<double>")
+    got = {r["region"]: r for r in horizon.accuracy_by_area(scored).collect()}
     assert set(got) == set(want)
     for region, (n_win, pairs, mape, naive) in want.items():
         r = got[region]
@@ -181,3 +180,46 @@ def test_sample_does_not_depend_on_partitions(spark):
     df = spark.range(500).select(F.lit("A").alias("region"), (F.lit(T0).cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("id"))).alias("datetime"))
     few, many = (sorted(map(tuple, reports.sample_rows(df.repartition(n), 20, 1, ["region", "datetime"]).collect())) for n in (1, 7))
     assert few == many and len(few) == 20
+
+
+@pytest.fixture(scope="module")
+def two_series(spark):
+    rng = np.random.default_rng(1)
+    rows = [(r, T0 + dt.timedelta(hours=i), *rng.random(len(SEQUENCE_INPUTS)).tolist(), lo, lo + 100.0)
+            for r, n, lo in (("A", 700, 0.0), ("B", 500, 50.0), ("C", 100, 0.0)) for i in range(n)]
+    schema = "region string, datetime timestamp_ntz, " + ", ".join(f"{c} double" for c in SEQUENCE_INPUTS) + ", demand_min double, demand_max double"
+    return horizon.with_split(spark.createDataFrame(rows, schema)).cache()
+
+
+def test_folded_windows_equal_windows_as_rows(spark, two_series):
+    windows = horizon.window_parts(horizon.sliding_windows(two_series)).orderBy("region", "pos").collect()
+    sums = horizon.normal_equations(spark, two_series, chunk=150)
+    for part in ("fit", "val"):
+        mine = [w for w in windows if w.part == part]
+        x = np.column_stack([np.array([np.ravel(w.x) for w in mine]), np.ones(len(mine))])
+        y = np.array([w.y for w in mine])
+        for got, want in zip(sums[part], (x.T @ x, x.T @ y, (y * y).sum(0), len(mine))):
+            np.testing.assert_allclose(got, want, rtol=1e-9)
+    weights = np.random.default_rng(2).random((len(x.T), horizon.HORIZON)) / 1000
+    scored = horizon.predict_windows(spark, two_series, weights, ("test",), chunk=150).orderBy("region", "origin").collect()
+    tests = [w for w in windows if w.part == "test"]
+    assert [(r.region, r.origin, r.y, r.target_times) for r in scored] == [(w.region, w.origin, w.y, w.target_times) for w in tests]
+    np.testing.assert_allclose([r.pred for r in scored], [np.append(np.ravel(w.x), 1) @ weights for w in tests])
+    assert [r["last"] for r in scored] == [w.x[-1][0] for w in tests]
+
+
+def test_forecast_ahead_equals_the_test_forecast_of_that_origin(spark, two_series):
+    weights = np.random.default_rng(2).random((horizon.LOOKBACK * len(SEQUENCE_INPUTS) + 1, horizon.HORIZON)) / 1000
+    counts = {r.region: r["n"] for r in two_series.select("region", "n").distinct().collect()}
+    known = two_series.where(F.col("pos") < F.col("n") - horizon.HORIZON)
+    ahead = {(r.region, r.step): r for r in horizon.forecast_ahead(spark, known, weights).collect()}
+    assert set(ahead) == {(r, k) for r in ("A", "B") for k in range(1, 49)}  # C is too short
+    pairs = horizon.forecast_pairs(horizon.predict_windows(spark, two_series, weights)).collect()
+    for r in pairs:
+        if r.origin == T0 + dt.timedelta(hours=counts[r.region] - horizon.HORIZON - 1):
+            got = ahead[r.region, r.step]
+            assert got.predicted == pytest.approx(r.predicted) and got.target_time == r.target_time and got.origin == r.origin
+    total = horizon.overall_accuracy(spark.createDataFrame(horizon.predict_windows(spark, two_series, weights).collect())).first()
+    a, p = np.array([r.actual for r in pairs]), np.array([r.predicted for r in pairs])
+    assert total.rows == len(pairs) and total.mae == pytest.approx(abs(a - p).mean()) and total.grade == "acceptable"
+    assert total.r2 == pytest.approx(1 - ((a - p) ** 2).sum() / ((a - a.mean()) ** 2).sum())
