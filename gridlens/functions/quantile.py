@@ -13,6 +13,7 @@ The result equals ``percentile(x, p)``: with sorted values v and h = p (n - 1),
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,13 +49,17 @@ def _narrowed(inside: DataFrame, keys: list[str]) -> DataFrame:
         (two | (F.min("least") == F.max("most"))).alias("known"))
 
 
-def exact_percentile(df: DataFrame, value: str, p: float, by: list[str] | None = None, out: str = "percentile") -> DataFrame:
-    """One row per group (with at least one non-NULL value): the group keys and ``out``."""
+def exact_percentile(df: DataFrame, value: str, p: float | Callable[[Column], Column], by: list[str] | None = None,
+                     out: str = "percentile") -> DataFrame:
+    """One row per group (with at least one non-NULL value): the group keys and ``out``.
+
+    Instead of a share, ``p`` can be a function from a group's number of values
+    to the wanted rank, counted from 0 for the smallest."""
     keys = [f"key{i}" for i in range(len(by or []))] or ["key"]
     groups = [F.col(c).alias(k) for c, k in zip(by or [], keys)] or [F.lit(0).alias("key")]
     rows = materialize(df.select(*groups, F.col(value).cast("double").alias("x")).where("x is not null"))
     finite = F.when(F.abs("x") < math.inf, F.col("x"))
-    h = (F.count("*") - 1) * F.lit(p)
+    h = p(F.count("*")) if callable(p) else (F.count("*") - 1) * F.lit(p)
     ranges = rows.groupBy(*keys).agg(
         F.floor(h).alias("rank"), (h - F.floor(h)).alias("fraction"), F.lit(0).cast("long").alias("before"),
         F.min(finite).alias("lo"), F.max(finite).alias("hi"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridlens.models import anomaly, cluster, explain, forest, horizon, prepare, regress
 from gridlens.functions.grid import calendar_columns
-from gridlens.operators import clean, demographics, features, reports
+from gridlens.operators import clean, episodes, features, reports
 from gridlens.operators.series import add_position, latest_per_key
 from gridlens.plans.inputs import GridInputs
 from gridlens.session import materialize, scratch_path, stored_path
@@ -141,6 +141,25 @@ def state_stress_map(spark: SparkSession, root: str) -> DataFrame:
     return reports.state_stress_map(reports.region_stress(g.ratios), g.raw("state_regions"))
 
 
+def stress_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Unbroken stretches of hours with exceptionally high demand against the area's own generation."""
+    return episodes.stress_episodes(GridInputs(spark, root).ratios)
+
+
+def feed_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of hours missing from each area's demand and generation series."""
+    g = GridInputs(spark, root)
+    hours = g.demand.select(F.lit("demand").alias("source"), "region", "datetime").union(
+        g.generation.select(F.lit("generation"), "region", "datetime"))
+    return episodes.feed_gaps(hours)
+
+
+def heat_response(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each area's daily demand per degree, on warm and on cold days."""
+    g = GridInputs(spark, root)
+    return reports.heat_response(g.demand, g.weather)
+
+
 def generation_mix(spark: SparkSession, root: str) -> DataFrame:
     """Mean output and share of each fuel with a positive mean, per area."""
     return reports.generation_mix(GridInputs(spark, root).features)

@@ -592,3 +592,44 @@ crossed AS (
 SELECT region, datetime, scenario_id, renewable_new, least(greatest(1 - renewable_new, 0.0), 1.0) AS fossil_new,
        CASE WHEN f > 0 THEN fossil_co2_intensity / f ELSE fossil_co2_intensity END AS co2_new
 FROM crossed"""
+
+STRESS_EPISODES_SQL = f"""
+WITH r AS (SELECT *, demand_mwh / total_gen_mwh AS ratio FROM ({HOURLY_RATIOS_SQL}) WHERE total_gen_mwh > 0),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY region) AS n,
+    count(*) OVER (PARTITION BY region ORDER BY ratio DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS as_high
+  FROM r),
+stressed AS (
+  SELECT *, datetime - to_hours(row_number() OVER (PARTITION BY region ORDER BY datetime)) AS run
+  FROM ranked WHERE 20 * as_high <= n)
+SELECT region, min(datetime) AS start_hour, max(datetime) AS end_hour, count(*) AS hours, max(ratio) AS peak_ratio,
+  min(datetime) FILTER (ratio = top) AS peak_hour, sum(demand_mwh) AS demand_mwh, sum(total_gen_mwh) AS total_gen_mwh
+FROM (SELECT *, max(ratio) OVER (PARTITION BY region, run) AS top FROM stressed)
+GROUP BY region, run
+"""
+
+FEED_GAPS_SQL = f"""
+WITH present AS (
+  SELECT 'demand' AS source, region, datetime FROM ({LOAD_DEMAND_SQL})
+  UNION ALL SELECT 'generation', region, datetime FROM ({GENERATION_WIDE_SQL})),
+ends AS (SELECT source, max(datetime) AS last FROM present GROUP BY source),
+stretches AS (SELECT source, region, min(datetime) AS first FROM present GROUP BY source, region),
+missing AS (
+  SELECT source, region, last, unnest(generate_series(first, last, INTERVAL 1 HOUR)) AS datetime
+  FROM stretches JOIN ends USING (source)),
+runs AS (
+  SELECT *, datetime - to_hours(row_number() OVER (PARTITION BY source, region ORDER BY datetime)) AS run
+  FROM missing ANTI JOIN present USING (source, region, datetime))
+SELECT source, region, min(datetime) AS gap_start, max(datetime) AS gap_end, count(*) AS hours, max(datetime) = any_value(last) AS ongoing
+FROM runs GROUP BY source, region, run
+"""
+
+HEAT_RESPONSE_SQL = f"""
+WITH days AS (
+  SELECT region, CAST(datetime AS DATE) AS date, avg(demand_mwh) AS y FROM ({LOAD_DEMAND_SQL}) GROUP BY ALL HAVING count(*) = 24),
+rows AS (SELECT region, y, tmax_c AS x, CASE WHEN tmax_c >= 18 THEN 'warm' ELSE 'cold' END AS side
+  FROM days JOIN ({LOAD_WEATHER_DAILY_SQL}) USING (region, date))
+SELECT region, side, count(*) AS days, CASE WHEN min(x) < max(x) THEN covar_pop(x, y) / var_pop(x) END AS mwh_per_degree,
+  CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) ** 2 END AS r2
+FROM rows GROUP BY region, side
+"""

@@ -32,6 +32,9 @@ CASES = {
     "grid_kpis": (jobs.grid_kpis, R.GRID_KPIS_SQL),
     "region_stress": (jobs.region_stress, R.REGION_STRESS_SQL),
     "region_stress_by_month": (jobs.region_stress_by_month, R.REGION_STRESS_BY_MONTH_SQL),
+    "stress_episodes": (jobs.stress_episodes, R.STRESS_EPISODES_SQL),
+    "feed_gaps": (jobs.feed_gaps, R.FEED_GAPS_SQL),
+    "heat_response": (jobs.heat_response, R.HEAT_RESPONSE_SQL),
     "state_stress_map": (jobs.state_stress_map, R.STATE_STRESS_MAP_SQL),
     "generation_mix": (jobs.generation_mix, R.GENERATION_MIX_SQL),
     "stress_heatmap": (jobs.stress_heatmap, R.STRESS_HEATMAP_SQL),
