@@ -4,6 +4,7 @@ DataFrame. Jobs that store a table or fit a model do so before they return."""
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +17,8 @@ from gridlens.operators.series import add_position, latest_per_key
 from gridlens.plans.inputs import GridInputs
 from gridlens.session import materialize, scratch_path, stored_path
 from gridlens.sources import pages, sinks
-from gridlens.streaming import landing
+from gridlens.sources.stored import StoredTable
+from gridlens.streaming import alerts, landing
 from gridlens.sources.tables import table_exists
 
 RATIO_REPORT_COLUMNS = [
@@ -340,9 +342,9 @@ def anomaly_type_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def top_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The 500 lowest-scoring flagged rows as the alert table, exported as CSV and read back."""
-    alerts = anomaly.top_alerts(anomaly.with_types(_residual_flags(spark, root)))
+    strongest = anomaly.top_alerts(anomaly.with_types(_residual_flags(spark, root)))
     path = scratch_path(spark, "alerts-csv")
-    sinks.write_csv(alerts, path)
+    sinks.write_csv(strongest, path)
     return sinks.read_alerts_csv(spark, path)
 
 
@@ -570,56 +572,60 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- isolation forest --------------------------------------------------------
 
-def _forest_scores(spark: SparkSession, root: str) -> DataFrame:
+def _detector_inputs(rows: DataFrame) -> DataFrame:
+    return prepare.zero_fill(rows.select("region", "datetime", *prepare.ANOMALY_INPUTS), prepare.ANOMALY_INPUTS)
+
+
+def anomaly_detector(spark: SparkSession, root: str, fit: bool = False) -> forest.Detector:
+    """The stored detector; fitted on all area-hours on first use, or again with ``fit``."""
     g = GridInputs(spark, root)
-    f = g.features.select("region", "datetime", "grid_stress_score", *[c for c in prepare.ANOMALY_INPUTS
-                                                                      if c != "grid_stress_score"])
-    zf = prepare.zero_fill(f, prepare.ANOMALY_INPUTS).where(F.col("demand_mwh").isNotNull())
-    zf = g.materialize(zf)
-    scaled, _ = forest.standardise(zf, prepare.ANOMALY_INPUTS)
-    key = ["region", "datetime"]
-    nodes, psi = forest.fit_forest(spark, scaled, prepare.ANOMALY_INPUTS, key)
-    nodes = g.materialize(nodes)
-    raw = forest.score(spark, scaled, nodes, psi, prepare.ANOMALY_INPUTS, key)
-    return g.materialize(zf.join(raw, key))
+    table = g.store.table("models/anomaly-detector")
+    if fit or table.manifest() is None:
+        forest.fit_detector(spark, _detector_inputs(g.features), prepare.ANOMALY_INPUTS, ["region", "datetime"], table)
+    return forest.load_detector(table)
+
+
+def _detected(spark: SparkSession, root: str, fit: bool = False) -> tuple[DataFrame, dict[str, float]]:
+    """All area-hours with their scores and flags, and the moments that type them."""
+    detector = anomaly_detector(spark, root, fit)
+    return materialize(detector.score(_detector_inputs(GridInputs(spark, root).features))), detector.moments
 
 
 def isolation_forest_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Isolation-forest score of every area-hour, shifted by its 2nd percentile, with flags."""
-    flagged = anomaly.flag_scores(_forest_scores(spark, root))
-    return flagged.select("region", "datetime", "raw_score", "anomaly_score", "flagged")
+    """Score of every area-hour by the stored isolation forest, measured from its threshold, with flags."""
+    return _detected(spark, root)[0].select("region", "datetime", "raw_score", "anomaly_score", "flagged")
 
 
-def anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
-    """Whole detection job: standardise, fit the forest, score, flag 2%, type,
+def anomaly_detection(spark: SparkSession, root: str, fit: bool = True) -> DataFrame:
+    """Whole detection job: standardise, fit and store the forest, score, flag 2%, type,
     rank the 500 strongest alerts and export them as CSV (read back as the result)."""
-    typed = anomaly.with_types(anomaly.flag_scores(_forest_scores(spark, root)))
-    alerts = anomaly.top_alerts(typed)
+    strongest = anomaly.top_alerts(anomaly.with_types(*_detected(spark, root, fit)))
     path = scratch_path(spark, "alerts-csv")
-    sinks.write_csv(alerts, path)
+    sinks.write_csv(strongest, path)
     return sinks.read_alerts_csv(spark, path)
 
 
 def forest_alert_feed(spark: SparkSession, root: str, region: str = "TEX") -> DataFrame:
     """The alert feed (an area's first ten alerts, or the first ten overall)
     over the isolation-forest alerts of the detection job."""
-    return anomaly.alert_feed(anomaly_detection(spark, root), region)
+    return anomaly.alert_feed(anomaly_detection(spark, root, fit=False), region)
 
 
 def forest_anomaly_type_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per anomaly type among the rows the isolation forest flags."""
-    return anomaly.type_counts(anomaly.with_types(anomaly.flag_scores(_forest_scores(spark, root))))
+    return anomaly.type_counts(anomaly.with_types(*_detected(spark, root)))
 
 
 # ---- keyed landings ----------------------------------------------------------
 
-def _stream_landing(spark: SparkSession, root: str, kind: landing.Landing) -> DataFrame:
+def _stream_landing(spark: SparkSession, root: str, kind: landing.Landing, name: str = "stream",
+                    then: Callable[[StoredTable], None] | None = None) -> DataFrame:
     """Land what has arrived since the last call, from that call's checkpoint.
 
     After a load that rewrote a file in place, all files are read again from a
     new checkpoint, with a quarantine table of its own beside it; the keyed
-    table keeps what landed before."""
-    base, source = stored_path(spark, root, f"{kind.table}-stream"), f"{root}/{kind.table}.parquet*"
+    table keeps what landed before. ``then`` gets the keyed table after each batch."""
+    base, source = stored_path(spark, root, f"{kind.table}-{name}"), f"{root}/{kind.table}.parquet*"
     table, quarantine, ckpt = (os.path.join(base, p) for p in ("table", "quarantine", "checkpoint"))
     n = 0
     while table_exists(spark, f"{ckpt}-{n + 1}"):
@@ -628,7 +634,8 @@ def _stream_landing(spark: SparkSession, root: str, kind: landing.Landing) -> Da
         n += 1
     if n:
         quarantine, ckpt = f"{quarantine}-{n}", f"{ckpt}-{n}"
-    q = landing.start_landing_stream(spark, kind, source, table, quarantine, ckpt)
+    after = then and (lambda: then(landing.keyed_table(spark, table)))
+    q = landing.start_landing_stream(spark, kind, source, table, quarantine, ckpt, then=after)
     q.awaitTermination()
     return landing.read_keyed(spark, kind, table)
 
@@ -643,6 +650,16 @@ def streaming_generation_landing(spark: SparkSession, root: str) -> DataFrame:
     return _stream_landing(spark, root, landing.GENERATION)
 
 
+def live_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The alert table, kept current while demand lands: one row per area-hour
+    that the stored detector flags. It goes on from the last call's checkpoint."""
+    g, detector = GridInputs(spark, root), anomaly_detector(spark, root)
+    table = g.store.table("live-alerts", (alerts.MONTH,))
+    update = alerts.updater(detector, g.generation_wide, g.weather, g.demographics, table)
+    _stream_landing(spark, root, landing.DEMAND, "live", update)
+    return table.read().select(*alerts.COLUMNS)
+
+
 def feature_attributions(spark: SparkSession, root: str) -> DataFrame:
     """Per area-hour and input, the tree-path attribution of the stored demand
     model's prediction on the zero-filled inputs; attributions plus the

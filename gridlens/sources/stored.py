@@ -69,11 +69,14 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         return self._write(rows, about, order, keep=False)
 
-    def rewrite(self, rows: DataFrame, about: dict[str, Any] | None = None, order: tuple[str, ...] = ()) -> Manifest:
-        """Replace the partitions that occur in ``rows``; all others stay as they are."""
-        return self._write(rows, about, order, keep=True)
-
-    def _write(self, rows: DataFrame, about: dict[str, Any] | None, order: tuple[str, ...], keep: bool) -> Manifest:
+    def rewrite(self, rows: DataFrame, about: dict[str, Any] | None = None, order: tuple[str, ...] = (),
+                gone: tuple[str, ...] = ()) -> Manifest:
+        """Replace the partitions that occur in ``rows``; all others stay as they
+        are, except those in ``gone`` (as ``column=value``), which may now be empty."""
+        return self._write(rows, about, order, keep=True, gone=gone)
+
+    def _write(self, rows: DataFrame, about: dict[str, Any] | None, order: tuple[str, ...], keep: bool,
+               gone: tuple[str, ...] = ()) -> Manifest:
         before = self.manifest()
         version = before.version + 1 if before else 1
         load = f"load={version:010d}-{uuid.uuid4().hex[:8]}"
@@ -87,7 +90,7 @@ class StoredTable:
         for _ in parts:
             folders = [f"{f}/{n}" for f in folders for n in self._names(f"data/{f}") if "=" in n]
         if keep and before:
-            new = {f.split("/", 1)[1] for f in folders}
+            new = {f.split("/", 1)[1] for f in folders}.union(gone)
             folders = [f for f in before.folders if f.split("/", 1)[1] not in new] + folders
         made = Manifest(version, folders, T.StructType.fromJson(rows.schema.jsonValue()), about or {})
         self._publish(made)

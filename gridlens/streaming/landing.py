@@ -16,6 +16,7 @@ jobs find what changed since they last looked."""
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -132,8 +133,9 @@ def rewritten_since(spark: SparkSession, source_dir: str, checkpoint: str) -> bo
 
 def start_landing_stream(spark: SparkSession, landing: Landing, source_dir: str, table: str, quarantine: str,
                          checkpoint: str, files_per_batch: int | None = None, file_glob: str | None = None,
-                         available_now: bool = True) -> StreamingQuery:
-    """Stream Parquet landings from ``source_dir`` into the keyed table."""
+                         available_now: bool = True, then: Callable[[], None] | None = None) -> StreamingQuery:
+    """Stream Parquet landings from ``source_dir`` into the keyed table. ``then``
+    runs after each batch, and again if the batch is repeated after a stop."""
     reader = spark.readStream.schema(RAW_SCHEMAS[landing.table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -143,6 +145,8 @@ def start_landing_stream(spark: SparkSession, landing: Landing, source_dir: str,
 
     def each(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, landing, batch, table, quarantine, batch_id)
+        if then:
+            then()
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
