@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlens.models import anomaly, cluster, explain, forest, horizon, prepare, regress
+from gridlens.models import anomaly, backtest, cluster, explain, forest, horizon, prepare, regress
 from gridlens.functions.grid import calendar_columns
 from gridlens.operators import clean, episodes, features, reports
 from gridlens.operators.series import add_position, latest_per_key
@@ -534,6 +534,12 @@ def _zero_filled_with_demand(spark: SparkSession, root: str) -> DataFrame:
                              prepare.REGRESSION_INPUTS)
 
 
+def demand_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Month by month, how a demand model fitted only on earlier months predicts the next one."""
+    rows = GridInputs(spark, root).features.where("demand_lag_168h is not null and demand_mwh is not null")
+    return backtest.backtest(prepare.zero_fill(rows.select("region", "datetime", "demand_mwh", *backtest.INPUTS), backtest.INPUTS))
+
+
 def demand_forecast(spark: SparkSession, root: str, n: int = 500) -> DataFrame:
     """Each area's latest ``n`` hours scored by the stored demand model."""
     model = demand_model(spark, root)
