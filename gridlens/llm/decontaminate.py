@@ -25,15 +25,19 @@ from gridlens.session import ship_package
 #: replaced hold at least one of them unharmed, and so do longer stretches,
 #: which contain such a piece.
 MASKS = ((0, 1, 2, 3, 4, 6), (0, 2, 3, 7, 8, 9), (0, 1, 2, 6, 8))
-#: A leak is a stretch of so many words, equal in this share of places. Items
-#: with fewer words must occur whole; those under SHORT_WORDS identify nothing.
+#: A leak is a stretch of so many words, equal in this share of places.
 MIN_WORDS = 13
 SIMILARITY = 0.8
-SHORT_WORDS = 8
+#: Items with fewer than MIN_WORDS words must occur whole. This mask, which
+#: skips nothing, finds those that are too short for the others.
+SHORT_MASK = (0, 1, 2, 3, 4)
 BLOCK_CHARS = 10_000_000
 _SPAN = max(map(max, MASKS)) + 1
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, _SPAN, dtype=np.uint64) | np.uint64(1)
-_words = re.compile(r"\w+").findall
+#: Scripts that put no spaces between words: Thai to Myanmar, Khmer, Japanese
+#: kana and Chinese characters. Each character counts as a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_words = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]").findall
 
 
 class WordHashes(dict):
@@ -85,13 +89,20 @@ class Seeds:
     def __init__(self, texts: list[str | None]):
         known = WordHashes()
         self.items = [word_hashes(t, known) for t in texts]
+        self.tiny: dict[bytes, list[int]] = {}
         found: list[list[np.ndarray]] = [[], [], []]
+        short = False
         for i, words in enumerate(self.items):
-            for mask in MASKS if len(words) >= SHORT_WORDS else ():
+            if 0 < len(words) < len(SHORT_MASK):
+                self.tiny.setdefault(words.tobytes(), []).append(i)
+            few = len(words) <= min(map(max, MASKS))
+            short |= few and len(words) >= len(SHORT_MASK)
+            for mask in (SHORT_MASK,) if few else MASKS:
                 hashes = _seed_hashes(words, mask)
                 for column, values in zip(found, (hashes, np.full(len(hashes), i), np.arange(len(hashes)))):
                     column.append(values)
         hashes, item, place = (np.concatenate([np.zeros(0, k), *x]).astype(k) for x, k in zip(found, (np.uint64, np.int64, np.int64)))
+        self.masks = (*MASKS, SHORT_MASK) if short else MASKS
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.item, self.place = hashes[order], item[order], place[order]
         self.present = np.zeros(1 << 22, bool)  # sifts out most windows at one look
@@ -102,8 +113,8 @@ class Seeds:
         each = [word_hashes(t, known) for t in texts]
         starts = np.cumsum([0, *map(len, each)])
         words = np.concatenate([np.zeros(0, np.uint64), *each])
-        aligned: set[tuple[int, int, int]] = set()
-        for mask in MASKS:
+        aligned = {(row, i, 0) for row, doc in enumerate(each) if len(doc) < len(SHORT_MASK) for i in self.tiny.get(doc.tobytes(), ())}
+        for mask in self.masks:
             hashes = _seed_hashes(words, mask)
             at = np.flatnonzero(self.present[hashes >> np.uint64(42)])
             first, last = (np.searchsorted(self.hashes, hashes[at], side) for side in ("left", "right"))
@@ -140,6 +151,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     """One row for each document and benchmark item that share a passage: their
     keys, where it starts in each (in words), its length and equal words.
 
+    A passage is a stretch of ``MIN_WORDS`` or more words of which the share
+    ``SIMILARITY`` is equal. Items with fewer words must occur whole and
+    unchanged; those under five words, which clean texts use as well, only count
+    where they are a document's whole text. In scripts without spaces each
+    character is a word.
+
     Clean documents have no row, nor have null or empty texts. Repeated
     documents or items each have their own rows."""
     ship_package(docs.sparkSession)
@@ -165,7 +182,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns as they are, that share no passage with the benchmark."""
+    """The rows of ``docs``, all columns as they are, that share no passage with
+    the benchmark, by the rules of ``benchmark_overlaps``."""
     ship_package(docs.sparkSession)
     at = docs.columns.index(text)
     for _, texts in _blocks(benchmark, item_text, item_text):

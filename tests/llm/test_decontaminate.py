@@ -67,6 +67,16 @@ def test_overlaps_equal_all_alignments(spark):
     assert clean.columns == frame.columns and sorted(r.doc_id for r in clean.collect()) == sorted(set(range(len(docs))) - {d for d, _ in got})
 
 
+def test_short_items_are_found_whole(spark):
+    items = ["Name the largest moon, please", "What is the capital of Peru today", "Paris", "四足で歩く動物の名前を答えなさい", "ชื่อเมืองหลวงของประเทศ"]
+    docs = [f"before {items[0]} after", "name the largest planet please", items[1] + "?", "he went to Paris", "paris!", f"問題：{items[3]}。", items[4], "四足の動物"]
+    frame = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id) for r in D.benchmark_overlaps(frame, bench).collect())
+    assert found == [(0, 0), (2, 1), (4, 2), (5, 3), (6, 4)]
+    assert sorted(r.doc_id for r in D.drop_contaminated(frame, bench).collect()) == [1, 3, 7]
+
+
 def test_blocks_and_empty_tables(spark, monkeypatch):
     monkeypatch.setattr(D, "BLOCK_CHARS", 100)
     texts = [" ".join(f"{w}{i}" for i in range(15)) for w in "abcdef"]
