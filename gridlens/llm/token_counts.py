@@ -38,43 +38,54 @@ class ForwardTrie(dict):
 
     def __init__(self, scores: dict[bytes, float], max_nodes: int = MAX_NODES):
         super().__init__()
-        self.scores, self.max_nodes = scores, max_nodes
-        self.longest = max(map(len, scores))
-        self.root: dict = {}
-        self.nodes = 0
-
-    def _step(self, word: bytes, end: int, best: list[tuple[float, int]]) -> tuple[float, int]:
-        """(score, token count) of the best cut of the first ``end`` bytes."""
-        top, fewest = -math.inf, 0
-        for start in range(max(0, end - self.longest), end):
-            score = self.scores.get(word[start:end])
-            if score is not None:
-                before, count = best[start]
-                score += before
-                if score > top or score == top and count < fewest:
-                    top, fewest = score, count + 1
-        return top, fewest
+        self.max_nodes = max_nodes
+        #: Every ending of a piece, with the score of those that are pieces themselves.
+        self.endings = {piece[i:]: -math.inf for piece in scores for i in range(len(piece))} | scores
+        self._start()
+
+    def _start(self) -> None:
+        """An empty trie. Nodes are numbers; an edge is its node's number and a byte."""
+        self.clear()
+        self.children: dict[int, int] = {}
+        self.scores, self.counts = [0.0], [0]
+
+    def _extend(self, word: bytes, scores: list[float], counts: list[int]) -> None:
+        """Append the score and token count of the best cut up to the next byte.
+
+        The last piece is tried from its end backwards, as far as any piece ends like this."""
+        end, top, fewest, endings = len(scores), -math.inf, 0, self.endings
+        for start in range(end - 1, -1, -1):
+            score = endings.get(word[start:end])
+            if score is None:
+                break
+            score += scores[start]
+            if score > top or score == top and counts[start] < fewest:
+                top, fewest = score, counts[start]
+        scores.append(top)
+        counts.append(fewest + 1)
 
     def __missing__(self, piece: str) -> int:
         word = piece.encode()
-        best = [(0.0, 0)]
-        if len(word) > SHARED_BYTES:
-            for end in range(1, len(word) + 1):
-                best.append(self._step(word, end, best))
-            return best[-1][1]
-        if self.nodes > self.max_nodes:
-            self.clear()
-            self.root, self.nodes = {}, 0
-        children = self.root
-        for end, byte in enumerate(word, 1):
-            node = children.get(byte)
-            if node is None:
-                node = children[byte] = (self._step(word, end, best), {})
-                self.nodes += 1
-            best.append(node[0])
-            children = node[1]
-        self[piece] = best[-1][1]
-        return self[piece]
+        scores, counts = [0.0], [0]
+        if len(word) <= SHARED_BYTES:
+            if len(self.scores) > self.max_nodes:
+                self._start()
+            node, children = 0, self.children
+            for byte in word:
+                edge = node << 8 | byte
+                node = children.get(edge)
+                if node is None:
+                    self._extend(word, scores, counts)
+                    node = children[edge] = len(self.scores)
+                    self.scores.append(scores[-1])
+                    self.counts.append(counts[-1])
+                else:
+                    scores.append(self.scores[node])
+                    counts.append(self.counts[node])
+        while len(scores) <= len(word):
+            self._extend(word, scores, counts)
+        self[piece] = counts[-1]
+        return counts[-1]
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
