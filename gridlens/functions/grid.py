@@ -52,10 +52,13 @@ def fossil_share(total="total_gen_mwh") -> Column:
     return F.when(t > 0, (z("gen_coal") + z("gen_gas")) / t)
 
 
+def co2_kg() -> Column:
+    return F.lit(COAL_KG_PER_MWH) * z("gen_coal") + F.lit(GAS_KG_PER_MWH) * z("gen_gas")
+
+
 def co2_intensity(total="total_gen_mwh") -> Column:
     t = F.col(total)
-    kg = F.lit(COAL_KG_PER_MWH) * z("gen_coal") + F.lit(GAS_KG_PER_MWH) * z("gen_gas")
-    return F.when(t.isNotNull() & (t != 0), kg / t)
+    return F.when(t.isNotNull() & (t != 0), co2_kg() / t)
 
 
 def peak_hour_flag(hour="hour") -> Column:

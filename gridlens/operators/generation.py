@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions.grid import FUEL_COLUMNS
+from gridlens.functions.grid import FUEL_COLUMNS, co2_kg
 
 
 def fuel_sums(keyed: DataFrame, fuel_columns: dict[str, str] | None = None) -> DataFrame:
@@ -52,3 +52,24 @@ def generation_wide(keyed: DataFrame, fuel_columns: dict[str, str] | None = None
     absent from the whole input is 0.0 everywhere. total_gen_mwh sums the known
     columns with NULL as 0."""
     return with_presence(fuel_sums(keyed, fuel_columns), fuel_columns)
+
+
+def emission_drivers(wide: DataFrame) -> DataFrame:
+    """Carbon per region and month, and what moved it since the month before.
+
+    The change, in tonnes an hour, splits exactly into the part that comes from
+    generating more (at the two months' mean intensity) and the part that comes
+    from another fuel mix (at their mean output). It is missing after a month
+    without rows, and the two parts also unless both months' output is positive."""
+    months = wide.groupBy("region", F.year("datetime").alias("year"), F.month("datetime").alias("month")).agg(
+        F.count("*").alias("hours"), (F.sum(co2_kg()) / 1000).alias("co2_tonnes"), F.avg("total_gen_mwh").alias("g"))
+    now = F.struct((F.col("year") * 12 + F.col("month")).alias("at"), (F.col("co2_tonnes") / F.col("hours")).alias("c"), "g")
+    before = F.lag("now").over(Window.partitionBy("region").orderBy("year", "month"))
+    rows = months.withColumn("now", now).withColumn("before", before)
+    rows = rows.withColumn("before", F.when(F.col("before.at") == F.col("now.at") - 1, F.col("before")))
+    c, g, c0, g0 = (F.col(x) for x in ("now.c", "now.g", "before.c", "before.g"))
+    both = (g > 0) & (g0 > 0)
+    i, i0 = F.try_divide(c, g), F.try_divide(c0, g0)
+    return rows.select(
+        "region", "year", "month", "hours", "co2_tonnes", (c - c0).alias("change"),
+        F.when(both, (g - g0) * (i + i0) / 2).alias("volume_effect"), F.when(both, (i - i0) * (g + g0) / 2).alias("mix_effect"))

@@ -10,16 +10,16 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlens.models import anomaly, backtest, cluster, explain, forest, horizon, prepare, regress
+from gridlens.models import anomaly, backtest, cluster, day_ahead, explain, forest, horizon, prepare, regress
 from gridlens.functions.grid import calendar_columns
-from gridlens.operators import clean, episodes, features, reports
+from gridlens.operators import calendar, clean, episodes, features, generation, ingest, reports, scenarios
 from gridlens.operators.series import add_position, latest_per_key
 from gridlens.plans.inputs import GridInputs
 from gridlens.session import materialize, scratch_path, stored_path
 from gridlens.sources import pages, sinks
 from gridlens.sources.stored import StoredTable
 from gridlens.streaming import alerts, landing
-from gridlens.sources.tables import table_exists
+from gridlens.sources.tables import files_of, table_exists
 
 RATIO_REPORT_COLUMNS = [
     "demand_mwh", "total_gen_mwh", "grid_stress_score", "renewable_pct", "fossil_pct", "fossil_co2_intensity",
@@ -162,6 +162,23 @@ def heat_response(spark: SparkSession, root: str) -> DataFrame:
     return reports.heat_response(g.demand, g.weather)
 
 
+def emission_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Carbon of each area's generation per month, and whether output or the fuel mix changed it."""
+    return generation.emission_drivers(GridInputs(spark, root).generation_wide)
+
+
+def scenario_adequacy(spark: SparkSession, root: str) -> DataFrame:
+    """For every solar and wind expansion, how far each area's generation falls
+    short of demand over all history, and the storage that would cover it."""
+    g = GridInputs(spark, root)
+    return scenarios.scenario_adequacy(g.features, g.raw("scenario_grid"))
+
+
+def complete_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Each area's hourly demand without holes, missing hours estimated."""
+    return calendar.complete_demand(GridInputs(spark, root).demand)
+
+
 def generation_mix(spark: SparkSession, root: str) -> DataFrame:
     """Mean output and share of each fuel with a positive mean, per area."""
     return reports.generation_mix(GridInputs(spark, root).features)
@@ -245,6 +262,34 @@ def request_completeness(spark: SparkSession, root: str) -> DataFrame:
     return pages.request_completeness(GridInputs(spark, root).raw("feed_pages"))
 
 
+def ingest_pull(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the pulled feed responses into stored tables by key; per feed, what
+    that added and changed. Requests that failed land nothing and are listed in
+    a table of their own. A second run adds and changes nothing."""
+    g = GridInputs(spark, root)
+    judged = ingest.judged_pages(g.raw("feed_pages"))
+    asked = materialize(ingest.requests(judged))
+    g.store.table("ingested/failed-requests").replace(asked.where("failed").drop("failed"))
+    rows = []
+    for feed in ingest.KEYS:
+        table = g.store.table(f"ingested/{feed}", (ingest.MONTH,))
+        before = table.manifest()
+        if feed == "weather":
+            about = {"landed": files_of(spark, root, "weather_readings")}
+            landed = ingest.weather_landings(g.raw("weather_readings"))
+            if before and before.about == about:
+                landed = landed.limit(0)
+        else:
+            keyed, value = getattr(g.store, feed), f"{feed}_mwh"
+            about = {"landed": keyed.manifest().version}
+            landed = keyed.read().where(F.col("merged") > (before.about["landed"] if before else 0)).withColumnRenamed(value, "value")
+        pulled = ingest.pulled_readings(judged, asked.where("not failed"), feed)
+        counts = asked.where(F.col("feed") == feed).agg(F.count("*"), F.count_if("failed")).first()
+        did = ingest.merge_pull(table, feed, landed, pulled, about)
+        rows.append((feed, *counts, did.pulled, did.added, did.changed, did.stored))
+    return spark.createDataFrame(rows, "feed string, requests long, failed long, pulled long, added long, changed long, stored long")
+
+
 # ---- model inputs -----------------------------------------------------------
 
 def zero_fill_inputs(spark: SparkSession, root: str) -> DataFrame:
@@ -576,6 +621,20 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
     return diff.select(F.lit("demand_gbt").alias("artifact"), F.lit(path).alias("path"), "rows", "max_abs_diff")
 
 
+def model_top_features(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` inputs that move the stored demand model's predictions most over all held-out rows."""
+    trees = _stored_trees(spark, root)
+    rows = prepare.regression_frame(GridInputs(spark, root).features).where(~F.col("is_train"))
+    found = explain.attribution_table(spark, rows, trees, prepare.REGRESSION_INPUTS, ["region", "datetime"])
+    return explain.top_attributions(found, k, "attribution")
+
+
+def stress_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Grid stress of each area for every hour of the coming day, and of past days as forecast at their midnight."""
+    g = GridInputs(spark, root)
+    return day_ahead.stress_forecast(g.features, g.store.table("models/day-ahead-stress"))
+
+
 # ---- isolation forest --------------------------------------------------------
 
 def _detector_inputs(rows: DataFrame) -> DataFrame:
@@ -666,12 +725,15 @@ def live_alerts(spark: SparkSession, root: str) -> DataFrame:
     return table.read().select(*alerts.COLUMNS)
 
 
+def _stored_trees(spark: SparkSession, root: str) -> list[dict]:
+    model = demand_model(spark, root)
+    return explain.stored_trees(spark, regress.model_dir(spark, root, "demand_gbt"), list(regress.trees_of(model).treeWeights))
+
+
 def feature_attributions(spark: SparkSession, root: str) -> DataFrame:
     """Per area-hour and input, the tree-path attribution of the stored demand
     model's prediction on the zero-filled inputs; attributions plus the
     expected value add up to the prediction."""
-    model = demand_model(spark, root)
-    path = regress.model_dir(spark, root, "demand_gbt")
-    trees = explain.stored_trees(spark, path, list(regress.trees_of(model).treeWeights))
+    trees = _stored_trees(spark, root)
     rows = _zero_filled_with_demand(spark, root)
     return explain.attribution_table(spark, rows, trees, prepare.REGRESSION_INPUTS, ["region", "datetime"])

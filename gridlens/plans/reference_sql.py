@@ -633,3 +633,35 @@ SELECT region, side, count(*) AS days, CASE WHEN min(x) < max(x) THEN covar_pop(
   CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) ** 2 END AS r2
 FROM rows GROUP BY region, side
 """
+
+EMISSION_DRIVERS_SQL = f"""
+WITH m AS (
+  SELECT region, year(datetime) AS year, month(datetime) AS month, count(*) AS hours,
+    sum(1001 * coalesce(gen_coal, 0) + 469 * coalesce(gen_gas, 0)) / 1000 AS co2_tonnes, avg(total_gen_mwh) AS g
+  FROM ({GENERATION_WIDE_SQL}) GROUP BY ALL),
+pairs AS (
+  SELECT m.*, m.co2_tonnes / m.hours AS c, p.co2_tonnes / p.hours AS c0, p.g AS g0
+  FROM m LEFT JOIN m p ON m.region = p.region AND 12 * m.year + m.month = 12 * p.year + p.month + 1)
+SELECT region, CAST(year AS INT) AS year, CAST(month AS INT) AS month, hours, co2_tonnes, c - c0 AS change,
+  CASE WHEN g > 0 AND g0 > 0 THEN (g - g0) * (c / g + c0 / g0) / 2 END AS volume_effect,
+  CASE WHEN g > 0 AND g0 > 0 THEN (c / g - c0 / g0) * (g + g0) / 2 END AS mix_effect
+FROM pairs
+"""
+
+SCENARIO_ADEQUACY_SQL = f"""
+WITH hours AS (
+  SELECT region, datetime, demand_mwh, total_gen_mwh, coalesce(gen_solar, 0) AS solar, coalesce(gen_wind, 0) AS wind, coalesce(gen_hydro, 0) AS hydro
+  FROM ({LOAD_DEMAND_SQL}) JOIN ({GENERATION_WIDE_SQL}) USING (region, datetime)),
+crossed AS (
+  SELECT *, solar * solar_scale / 100 + wind * wind_scale / 100 AS expanded FROM hours CROSS JOIN scenario_grid),
+gaps AS (
+  SELECT *, total_gen_mwh - solar - wind + expanded AS supply, round(demand_mwh - (total_gen_mwh - solar - wind + expanded), 3) AS gap FROM crossed),
+run AS (
+  SELECT *, sum(gap) OVER (PARTITION BY region, scenario_id ORDER BY datetime) AS so_far FROM gaps),
+worst AS (
+  SELECT *, so_far - least(0, min(so_far) OVER (PARTITION BY region, scenario_id ORDER BY datetime)) AS stored FROM run)
+SELECT region, scenario_id, solar_scale, wind_scale, count(*) AS hours, count(*) FILTER (gap > 0) AS short_hours,
+  coalesce(sum(gap) FILTER (gap > 0), 0) AS short_mwh,
+  CASE WHEN sum(supply) > 0 THEN sum(expanded + hydro) / sum(supply) END AS renewable_share, greatest(max(stored), 0) AS storage_mwh
+FROM worst GROUP BY region, scenario_id, solar_scale, wind_scale
+"""

@@ -35,6 +35,8 @@ CASES = {
     "stress_episodes": (jobs.stress_episodes, R.STRESS_EPISODES_SQL),
     "feed_gaps": (jobs.feed_gaps, R.FEED_GAPS_SQL),
     "heat_response": (jobs.heat_response, R.HEAT_RESPONSE_SQL),
+    "emission_drivers": (jobs.emission_drivers, R.EMISSION_DRIVERS_SQL),
+    "scenario_adequacy": (jobs.scenario_adequacy, R.SCENARIO_ADEQUACY_SQL),
     "state_stress_map": (jobs.state_stress_map, R.STATE_STRESS_MAP_SQL),
     "generation_mix": (jobs.generation_mix, R.GENERATION_MIX_SQL),
     "stress_heatmap": (jobs.stress_heatmap, R.STRESS_HEATMAP_SQL),
