@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,114 +36,58 @@ def top_attributions(long: DataFrame, k: int = 5, value: str = "value") -> DataF
 # ---- tree-path attributions (Lundberg, Erion and Lee, 2018) ---------------------
 
 
-def stored_trees(spark: SparkSession, model_path: str, weights: list[float]) -> list[dict]:
-    """Node arrays of each tree of a stored boosted model (the model's own node
-    table: children, split feature and threshold, prediction and training count)."""
-    rows = spark.read.parquet(f"{model_path}/stages/*GBT*/data").select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.rawCount", "nodeData.leftChild",
-        "nodeData.rightChild", "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold",
-    ).collect()  # model parameters: at most trees x 127 nodes
-    by_tree: dict[int, list] = {}
-    for r in rows:
-        by_tree.setdefault(r["treeID"], []).append(r)
-    trees = []
-    for tid in sorted(by_tree):
-        nodes = sorted(by_tree[tid], key=lambda r: r["id"])
-        n = len(nodes)
-        t = {
-            "weight": float(weights[tid]),
-            "left": np.full(n, -1), "right": np.full(n, -1), "feature": np.full(n, -1),
-            "threshold": np.zeros(n), "value": np.zeros(n), "cover": np.zeros(n),
-        }
-        for r in nodes:
-            i = r["id"]
-            t["left"][i], t["right"][i] = r["leftChild"], r["rightChild"]
-            t["value"][i], t["cover"][i] = r["prediction"], float(r["rawCount"])
-            if r["leftChild"] >= 0:
-                t["feature"][i] = r["featureIndex"]
-                t["threshold"][i] = r["leftCategoriesOrThreshold"][0]
-        trees.append(t)
-    return trees
-
-
-def _extend(path, pz, po, pi):
-    d = [e[0] for e in path] + [pi]
-    z = [e[1] for e in path] + [pz]
-    o = [e[2] for e in path] + [po]
-    w = [e[3].copy() for e in path] + [np.ones_like(po) if not path else np.zeros_like(po)]
-    ud = len(path)
-    for i in range(ud - 1, -1, -1):
-        w[i + 1] = w[i + 1] + po * w[i] * (i + 1) / (ud + 1)
-        w[i] = pz * w[i] * (ud - i) / (ud + 1)
-    return [list(e) for e in zip(d, z, o, w)]
-
-
-def _safe_div(a, b):
-    return np.divide(a, b, out=np.zeros_like(a), where=b != 0)
-
-
-def _unwind(path, k):
-    ud = len(path) - 1
-    o, z = path[k][2], path[k][1]
-    nxt = path[ud][3].copy()
-    w = [e[3].copy() for e in path]
-    nz = o != 0
-    for i in range(ud - 1, -1, -1):
-        tmp = w[i].copy()
-        hot = _safe_div(nxt * (ud + 1), (i + 1) * o)
-        cold = w[i] * (ud + 1) / (z * (ud - i))
-        w[i] = np.where(nz, hot, cold)
-        nxt = np.where(nz, tmp - w[i] * z * (ud - i) / (ud + 1), nxt)
-    out = [list(e) for e in path[:ud]]
-    for i in range(ud):
-        out[i][3] = w[i]
-    for i in range(k, ud):
-        out[i][0], out[i][1], out[i][2] = path[i + 1][0], path[i + 1][1], path[i + 1][2]
-    return out
-
-
-def _unwound_sum(path, k):
-    ud = len(path) - 1
-    o, z = path[k][2], path[k][1]
-    nxt = path[ud][3].copy()
-    total = np.zeros_like(nxt)
-    nz = o != 0
-    for i in range(ud - 1, -1, -1):
-        hot = _safe_div(nxt * (ud + 1), (i + 1) * o)
-        cold = (path[i][3] / z) / ((ud - i) / (ud + 1))
-        total = total + np.where(nz, hot, cold)
-        nxt = np.where(nz, path[i][3] - hot * z * (ud - i) / (ud + 1), nxt)
-    return total
+def _shares(z: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """What each leaf gives to the inputs on its path, for every set of inputs that lead a row to it.
+
+    ``z`` (leaves x inputs) is the share of training rows that an input sends on
+    towards the leaf. The result is leaves x inputs x sets, a set being a bit mask.
+    An input with a share of 1 that always leads on gets nothing and changes nothing."""
+    k = z.shape[1]
+    sets = np.arange(2 ** k)
+    has = (sets[None, :] >> np.arange(k)[:, None]) & 1
+    rank = np.array([math.factorial(s) * math.factorial(k - s - 1) / math.factorial(k) for s in range(k)] + [0.0])
+    out = np.broadcast_to(rank[has.sum(0)], (len(z), k, len(sets))).copy()
+    for i in range(k):
+        others = np.arange(k) != i
+        out[:, others] *= np.where(has[i], 1.0, z[:, i, None])[:, None]
+        out[:, i] *= 1 - has[i]
+    for i in range(k):  # sums over all subsets of each set
+        halves = out.reshape(len(z), k, -1, 2, 2 ** i)
+        halves[..., 1, :] += halves[..., 0, :]
+    return out * (has[None] - z[:, :, None]) * value[:, None, None]
 
 
 def tree_shap(tree: dict, x: np.ndarray) -> np.ndarray:
     """Path-dependent attributions of one tree for every row of ``x`` (rows x features).
 
-    The recursion visits each node once; the per-row quantities (the "one"
-    fractions and path weights) are vectors over the batch."""
-    phi = np.zeros_like(x, dtype=np.float64)
-    left, right, feat, thr = tree["left"], tree["right"], tree["feature"], tree["threshold"]
-    cover, value = tree["cover"], tree["value"]
+    What a row gets from a leaf depends only on which inputs lead it there, so
+    it is worked out once for each such set and looked up per row."""
+    left, right, feat, cover = tree["left"], tree["right"], tree["feature"], tree["cover"]
+    columns, leaves = np.ascontiguousarray(x.T), []
 
-    def recurse(node, path, pz, po, pi):
-        path = _extend(path, pz, po, pi)
+    def walk(node: int, path: dict) -> None:
         if left[node] < 0:
-            for i in range(1, len(path)):
-                w = _unwound_sum(path, i)
-                phi[:, path[i][0]] += w * (path[i][2] - path[i][1]) * value[node]
+            leaves.append((node, path))
             return
         d = feat[node]
-        iz, io = 1.0, np.ones(len(x))
-        k = next((i for i in range(1, len(path)) if path[i][0] == d), None)
-        if k is not None:
-            iz, io = path[k][1], path[k][2]
-            path = _unwind(path, k)
-        goes_left = x[:, d] <= thr[node]
+        goes_left = columns[d] <= tree["threshold"][node]
         for child, mask in ((left[node], goes_left), (right[node], ~goes_left)):
-            recurse(child, path, iz * cover[child] / cover[node], io * mask, d)
-
-    recurse(0, [], 1.0, np.ones(len(x)), -1)
-    return phi
+            share, led = path.get(d, (1.0, True))
+            walk(child, path | {d: (share * cover[child] / cover[node], led & mask)})
+
+    walk(0, {})
+    k = max(len(path) for _, path in leaves)
+    phi = np.zeros((x.shape[1], len(x)))
+    if k:
+        z = np.array([[share for share, _ in path.values()] + [1.0] * (k - len(path)) for _, path in leaves])
+        given = _shares(z, tree["value"][[node for node, _ in leaves]])
+        for (_, path), gives in zip(leaves, given):
+            led = np.full(len(x), 2 ** k - 2 ** len(path), dtype=np.int64)
+            for i, (_, mask) in enumerate(path.values()):
+                led += mask.astype(np.int64) << i
+            for i, d in enumerate(path):
+                phi[d] += gives[i][led]
+    return phi.T
 
 
 def expected_value(tree: dict) -> float:
