@@ -102,24 +102,25 @@ def duplicate_report(demand_raw: DataFrame, generation_raw: DataFrame) -> DataFr
     """Per source and region: landed rows, exact repeats, keys, keys landed by
     several loads and keys whose value text changed.
 
-    Whole rows are first collapsed with a count, so every later step runs on
-    distinct rows; each level is a partial-then-final hash aggregate."""
+    Rows are dealt out once, by key. Whole rows, keys and their changes are then
+    counted where they are. Two value texts differ if their 64-bit hashes do."""
 
     def report(raw: DataFrame, source: str, key: list[str]) -> DataFrame:
-        rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+        rows = raw.repartition(*key).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+        text = F.when(F.col("value").isNotNull(), F.xxhash64("value"))
         keys = rows.groupBy(*key).agg(
             F.sum("copies").alias("landed"),
             F.count(F.lit(1)).alias("distinct_rows"),
-            F.count_distinct("load_batch").alias("batches"),
-            F.count_distinct("value").alias("values"),
+            (F.min("load_batch") < F.max("load_batch")).alias("reloaded"),
+            (F.min(text) < F.max(text)).alias("changed"),
         )
         return keys.groupBy("region").agg(
             F.lit(source).alias("source"),
             F.sum("landed").cast("bigint").alias("landed"),
             (F.sum("landed") - F.sum("distinct_rows")).cast("bigint").alias("exact_repeats"),
             F.count(F.lit(1)).alias("keys"),
-            F.count_if(F.col("batches") > 1).alias("multi_loaded_keys"),
-            F.count_if(F.col("values") > 1).alias("changed_keys"),
+            F.count_if("reloaded").alias("multi_loaded_keys"),
+            F.count_if("changed").alias("changed_keys"),
         ).select("source", "region", "landed", "exact_repeats", "keys", "multi_loaded_keys", "changed_keys")
 
     return report(demand_raw, "demand", ["period", "region"]).unionByName(

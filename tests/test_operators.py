@@ -13,6 +13,7 @@ from gridlens.functions.parse import hour_period, numeric_value
 from gridlens.functions.quantile import exact_percentile
 from gridlens.operators import clean, features, generation
 from gridlens.operators.series import add_position, chunked_window, fill_nearest, rolling_mean
+from gridlens.sources.tables import RAW_SCHEMAS
 
 T0 = dt.datetime(2024, 1, 1)
 LOADED = dt.datetime(2025, 1, 2, 3)
@@ -187,3 +188,15 @@ def test_daily_peak_takes_the_earliest_tied_hour(spark):
     assert got[1]["peak_hour"] == dt.datetime(2024, 1, 1, 2) and got[1]["peak_mwh"] == 9.0
     assert got[1]["hours"] == 4 and got[1]["peak_ratio"] == pytest.approx(9.0 / 6.0)
     assert got[2]["peak_ratio"] == 1.0
+
+
+def test_duplicate_report_moves_landed_rows_once(spark):
+    # made-up readings: a key landed twice alike, one restated by a second load, one without a value
+    at = dt.datetime(2024, 1, 2)
+    demand = [("2024-01-01T00", "CAL", "CAL", "5", 1, at)] * 2 + [("2024-01-01T01", "CAL", "CAL", v, b, at) for v, b in (("5", 1), ("6", 2))]
+    demand += [("2024-01-01T02", "CAL", "CAL", v, None, at) for v in (None, "7")]
+    demand = spark.createDataFrame(demand, RAW_SCHEMAS["demand_readings"])
+    found = clean.duplicate_report(demand, spark.createDataFrame([], RAW_SCHEMAS["generation_readings"]))
+    assert [tuple(r) for r in found.collect()] == [("demand", "CAL", 6, 1, 3, 1, 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan  # no copy of the rows for each thing that is counted
