@@ -70,18 +70,19 @@ class StoredTable:
         return self._write(rows, about, order, keep=False)
 
     def rewrite(self, rows: DataFrame, about: dict[str, Any] | None = None, order: tuple[str, ...] = (),
-                gone: tuple[str, ...] = ()) -> Manifest:
+                gone: tuple[str, ...] = (), dealt: bool = False) -> Manifest:
         """Replace the partitions that occur in ``rows``; all others stay as they
-        are, except those in ``gone`` (as ``column=value``), which may now be empty."""
-        return self._write(rows, about, order, keep=True, gone=gone)
+        are, except those in ``gone`` (as ``column=value``), which may now be empty.
+        With ``dealt``, few tasks hold rows of any one partition already."""
+        return self._write(rows, about, order, keep=True, gone=gone, dealt=dealt)
 
     def _write(self, rows: DataFrame, about: dict[str, Any] | None, order: tuple[str, ...], keep: bool,
-               gone: tuple[str, ...] = ()) -> Manifest:
+               gone: tuple[str, ...] = (), dealt: bool = False) -> Manifest:
         before = self.manifest()
         version = before.version + 1 if before else 1
         load = f"load={version:010d}-{uuid.uuid4().hex[:8]}"
         parts = self.partition_by
-        if parts:  # few files for each partition; Spark splits large ones over several tasks
+        if parts and not dealt:  # few files for each partition; Spark splits large ones over several tasks
             rows = rows.hint("rebalance", *map(F.col, parts))
         if parts or order:
             rows = rows.sortWithinPartitions(*parts, *order)

@@ -30,6 +30,7 @@ from gridlens.sources.stored import StoredTable
 from gridlens.sources.tables import RAW_SCHEMAS, files_of, landed_files, read_table, table_exists
 
 MONTH = "reading_month"
+SLICES = 16  # parts of a month that are merged and stored side by side
 
 
 @dataclass(frozen=True)
@@ -62,13 +63,17 @@ def merge(landing: Landing, raw: DataFrame, table: StoredTable, about: dict | No
         new = materialize(new)
         months = [r[0] for r in new.select(MONTH).distinct().collect()]
         new = _latest(table.read().where(F.col(MONTH).isin(months)).select(*new.drop(MONTH).columns).union(new.drop(MONTH)), key, value)
-    table.rewrite(new, about)
+    table.rewrite(new, about, dealt=True)
 
 
 def _latest(rows: DataFrame, key: list[str], value: str) -> DataFrame:
-    """Per key the row landed last. One that repeats a stored row does not count as a change."""
+    """Per key the row landed last. One that repeats a stored row does not count as a change.
+
+    Rows are dealt out by month and day, as they are stored, so they move only once."""
     won = F.max_by(F.struct(value, "loaded_at", "merged"), F.struct("loaded_at", value, -F.col("merged")))
-    return rows.groupBy(*key).agg(won.alias("won")).select(*key, "won.*").withColumn(MONTH, _month())
+    part = F.pmod(F.xxhash64("region", F.to_date("datetime")), F.lit(SLICES))
+    dealt = rows.withColumn(MONTH, _month()).withColumn("slice", part).repartition(MONTH, "slice")
+    return dealt.groupBy(MONTH, "slice", *key).agg(won.alias("won")).select(*key, "won.*", MONTH)
 
 
 def merge_batch(spark: SparkSession, landing: Landing, raw: DataFrame, table: str, quarantine: str,

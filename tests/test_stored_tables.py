@@ -17,6 +17,7 @@ from gridlens.plans import jobs
 from gridlens.session import stored_path
 from gridlens.sources import sinks
 from gridlens.sources.tables import read_table
+from gridlens.streaming import landing
 
 
 def copy_of_landings(source: str, target) -> str:
@@ -101,3 +102,14 @@ def test_saved_forecaster_serves_later_jobs_and_beats_persistence(spark, data_ro
     assert areas and all(r.mape < r.persistence_mape for r in areas)
     assert jobs.horizon_forecast(spark, root).count() == sum(r.pairs for r in areas)
     assert sinks.current_version(spark, weights) == saved
+
+
+def test_landed_readings_move_once_to_the_month_they_are_stored_in(spark):
+    rows = spark.sql("select 'CAL' region, timestamp_ntz '2024-01-01' + make_dt_interval(id) datetime, double(id) demand_mwh, "
+                     "timestamp_ntz '2024-06-01' loaded_at, 1 merged from range(40) union all "
+                     "select 'CAL', timestamp_ntz '2024-01-03', 99d, timestamp_ntz '2024-06-02', 1")
+    found = landing._latest(rows, ["region", "datetime"], "demand_mwh")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moves) == 1 and landing.MONTH in moves[0]
+    assert found.count() == 40 and found.where("day(datetime) = 3 and month(datetime) = 1").first().demand_mwh == 99
