@@ -30,7 +30,7 @@ from gridlens.sources.stored import StoredTable
 from gridlens.sources.tables import RAW_SCHEMAS, files_of, landed_files, read_table, table_exists
 
 MONTH = "reading_month"
-SLICES = 16  # parts of a month that are merged and stored side by side
+SLICES = 16  # least number of parts of a month that are merged and stored side by side
 
 
 @dataclass(frozen=True)
@@ -69,10 +69,14 @@ def merge(landing: Landing, raw: DataFrame, table: StoredTable, about: dict | No
 def _latest(rows: DataFrame, key: list[str], value: str) -> DataFrame:
     """Per key the row landed last. One that repeats a stored row does not count as a change.
 
-    Rows are dealt out by month and day, as they are stored, so they move only once."""
+    Rows are dealt out by month and day, as they are stored, so they move only
+    once. A month has the more parts the more tasks there are to share them, so
+    a part does not grow with the number of areas. The number of tasks is fixed,
+    as each sorts its rows in memory, where they take far more room than moved."""
     won = F.max_by(F.struct(value, "loaded_at", "merged"), F.struct("loaded_at", value, -F.col("merged")))
-    part = F.pmod(F.xxhash64("region", F.to_date("datetime")), F.lit(SLICES))
-    dealt = rows.withColumn(MONTH, _month()).withColumn("slice", part).repartition(MONTH, "slice")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64("region", F.to_date("datetime")), F.lit(max(SLICES, tasks // 4)))
+    dealt = rows.withColumn(MONTH, _month()).withColumn("slice", part).repartition(tasks, MONTH, "slice")
     return dealt.groupBy(MONTH, "slice", *key).agg(won.alias("won")).select(*key, "won.*", MONTH)
 
 
@@ -88,9 +92,12 @@ def _malformed(raw: DataFrame) -> DataFrame:
 
 
 def _counting(landing: Landing, raw: DataFrame) -> DataFrame:
-    """The readings that have an hour and a value."""
-    good = landing.parse(raw).where(F.col("datetime").isNotNull() & F.col(landing.value).isNotNull())
-    return good.select(*landing.key, landing.value, "loaded_at")
+    """The readings that have an hour and a value.
+
+    Spark would move a filter on parsed columns below the parser and so parse
+    all text twice; it leaves one on the columns of ``inline`` where it is."""
+    parsed = landing.parse(raw).select(F.inline(F.array(F.struct(*landing.key, landing.value, "loaded_at"))))
+    return parsed.where(F.col("datetime").isNotNull() & F.col(landing.value).isNotNull())
 
 
 def _month() -> Column:
