@@ -1,12 +1,12 @@
 """The hourly feature table and its parts.
 
 All parts key on (region, datetime). The panel is the keyed demand table; the
-generation pivot is left-joined to it on the same key, and both come out of
-hash aggregates on that key, so the join needs no further exchange. Weather
-is daily and grows with the span covered, so its join is left to adaptive
-execution (hashed on area and date, which spreads even the largest area).
-Demographics hold one row per area and are broadcast up to a checked size: a
-join on the area alone would otherwise send every hour of an area to one task.
+generation pivot comes out of a hash aggregate on that key and is left-joined
+to it. Weather is daily and grows with the span covered, so its join is left to
+adaptive execution (hashed on area and date, which spreads even the largest
+area). Demographics hold one row per area and growth one per area and month;
+both are broadcast up to a checked size: a join on the area alone would
+otherwise send every hour of an area to one task.
 
 The table can also be made for the hours from some point on. Rows before that
 point then matter in two ways only, and ``context`` brings both: the latest of
@@ -16,6 +16,8 @@ renewable share that growth is measured against.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ WEATHER_FEATURES = ["tavg_c", "tmax_c", "tmin_c", "precip_mm", "wind_ms"]
 # lag distances and the trailing mean window, in rows of a series
 LAG_SHORT, LAG_LONG = 24, 168
 ROLLING_ROWS, ROLLING_MIN = 168, 24
+BROADCAST_MONTHS = 1_000_000  # five small columns for some 700 hours
 
 FEATURE_COLUMNS = [
     "datetime", "region", "hour", "day_of_week", "month", "year", "demand_mwh", "total_gen_mwh",
@@ -142,12 +145,15 @@ def calendar_features(demand: DataFrame) -> DataFrame:
     )
 
 
-def with_weather_demographics(df: DataFrame, weather: DataFrame, demographics: DataFrame) -> DataFrame:
-    """Add the day's weather, heat_index, the area's population and output per
-    head, and demand per million people. Left joins; no carry-forward."""
-    dated = df.withColumn("__date", F.to_date("datetime")).join(
+def with_weather(df: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add the day's weather. A left join; no carry-forward."""
+    return df.withColumn("__date", F.to_date("datetime")).join(
         weather.withColumnRenamed("date", "__date"), ["region", "__date"], "left").drop("__date")
-    joined = join_per_group(dated, demographics.select("region", "population", "gdp_per_capita"), ["region"], "left")
+
+
+def with_demographics(df: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Add heat_index, the area's population and output per head, and demand per million people."""
+    joined = join_per_group(df, demographics.select("region", "population", "gdp_per_capita"), ["region"], "left")
     pop = F.col("population")
     return joined.withColumns(
         {
@@ -157,6 +163,10 @@ def with_weather_demographics(df: DataFrame, weather: DataFrame, demographics: D
     )
 
 
+def with_weather_demographics(df: DataFrame, weather: DataFrame, demographics: DataFrame) -> DataFrame:
+    return with_demographics(with_weather(df, weather), demographics)
+
+
 def weather_demographics_join(demand: DataFrame, weather: DataFrame, demographics: DataFrame) -> DataFrame:
     out = with_weather_demographics(demand.select("region", "datetime", "demand_mwh"), weather, demographics)
     return out.select(
@@ -173,28 +183,33 @@ def build_feature_table(
     chunk: int = DEFAULT_CHUNK,
     materialize=None,
     context: DataFrame | None = None,
+    deal: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The 36-column hourly feature table, one row per keyed demand hour, with two
     more columns that later jobs need: ``pos``, the row's position in its
     area's series (from 1), and ``renewable_level`` (see ``monthly_renewable``).
 
-    The panel feeds both the lag windows and the monthly aggregate; with
-    ``materialize`` (for example a checkpoint) it is computed once for both.
-    ``context`` has the latest rows of this table (168 or more of an area, if
-    there are) from before the given demand."""
-    panel = hourly_panel(demand.select("region", "datetime", "demand_mwh"), gen_wide)
-    if materialize is not None:
-        panel = materialize(panel)
+    Lags and weather are added while the rows hold little but the demand, so
+    that the wide rows move only once, for the join to the generation. The
+    panel feeds both the rows and the monthly aggregate; with ``materialize``
+    (for example a checkpoint) it is computed once for both. ``context`` has
+    the latest rows of this table (168 or more of an area, if there are) from
+    before the given demand. ``deal`` may deal the panel's rows out to tasks;
+    what follows then leaves them there, and adds all columns that need not move."""
+    series, last = demand.select("region", "datetime", "demand_mwh"), None
     if context is None:
-        lagged, monthly = with_demand_lags(panel, chunk=chunk), monthly_renewable(panel)
+        lagged = with_demand_lags(series, chunk=chunk)
     else:
         last = context.groupBy("region").agg(F.max_by("renewable_level", "datetime").alias("renewable_level"), (F.min("pos") - 1).alias("__skipped"))
         earlier = context.select("region", "datetime", "demand_mwh", F.lit(True).alias("__context"))
-        series = panel.withColumn("__context", F.lit(False)).unionByName(earlier, allowMissingColumns=True)
+        series = series.withColumn("__context", F.lit(False)).unionByName(earlier)
         lagged = join_per_group(with_demand_lags(series, chunk=chunk).where("not __context"), last.select("region", "__skipped"), ["region"], "left")
         lagged = lagged.withColumn("pos", F.col("pos") + F.coalesce("__skipped", F.lit(0))).drop("__context", "__skipped")
-        monthly = monthly_renewable(panel, last)
-    cal = lagged.withColumns(grid.calendar_columns("datetime"))
+    panel = hourly_panel(with_weather(lagged, weather), gen_wide)
+    if materialize is not None:
+        panel = materialize(panel)
+    monthly = monthly_renewable(panel, last)
+    cal = (deal(panel) if deal else panel).withColumns(grid.calendar_columns("datetime"))
     hs, hc = grid.cyclical("hour", 24)
     ms, mc = grid.cyclical("month", 12)
     cal = cal.withColumns(
@@ -206,6 +221,6 @@ def build_feature_table(
             "month_cos": mc,
         }
     )
-    withgrowth = cal.join(monthly.drop("monthly_renewable_pct"), ["region", "year", "month"], "left")
-    full = with_weather_demographics(withgrowth, weather, demographics)
+    withgrowth = join_per_group(cal, monthly.drop("monthly_renewable_pct"), ["region", "year", "month"], "left", BROADCAST_MONTHS)
+    full = with_demographics(withgrowth, demographics)
     return full.select(*FEATURE_COLUMNS, "pos", "renewable_level")

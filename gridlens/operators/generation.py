@@ -27,6 +27,13 @@ def fuel_presence(wide: DataFrame, fuel_columns: dict[str, str] | None = None) -
     return wide.agg(*[F.coalesce(F.max(F.col(c).isNotNull()), F.lit(False)).alias(f"has_{c}") for c in fuels.values()])
 
 
+def fuels_read(keyed: DataFrame, fuel_columns: dict[str, str] | None = None) -> DataFrame:
+    """``fuel_presence`` told from the readings themselves, before they are summed."""
+    fuels = fuel_columns or FUEL_COLUMNS
+    return keyed.where("generation_mwh is not null").agg(
+        *[F.coalesce(F.max(F.col("fuel_type") == code), F.lit(False)).alias(f"has_{c}") for code, c in fuels.items()])
+
+
 def with_presence(wide: DataFrame, fuel_columns: dict[str, str] | None = None, presence: DataFrame | None = None) -> DataFrame:
     """Absent-everywhere fuels become 0.0, and total_gen_mwh is added.
 

@@ -101,12 +101,12 @@ class GridStore:
         return generation.fuel_sums(self.generation.read())
 
     def _build(self, table: StoredTable, made_from: dict[str, int]) -> None:
-        sums = materialize(self.generation_sums())
-        presence = generation.fuel_presence(sums).first().asDict()
+        presence = generation.fuels_read(self.generation.read()).first().asDict()
         rows = features.build_feature_table(
-            self.demand.read(), generation.with_presence(sums, presence=self._one_row(presence)), self.weather.read(),
-            demographics.region_demographics(self.states.read()), materialize=materialize)
-        table.replace(rows, {"made_from": made_from, "fuels": presence}, ("region", "datetime"))
+            self.demand.read(), generation.with_presence(self.generation_sums(), presence=self._one_row(presence)), self.weather.read(),
+            demographics.region_demographics(self.states.read()), materialize=materialize,
+            deal=lambda panel: table.dealt(panel.withColumns({"year": F.year("datetime"), "month": F.month("datetime")})))
+        table.replace(rows, {"made_from": made_from, "fuels": presence}, ("region", "datetime"), dealt=True)
 
     def _one_row(self, values: dict[str, bool]) -> DataFrame:
         return self.spark.range(1).select(*[F.lit(v).alias(c) for c, v in values.items()])

@@ -86,15 +86,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_per_group(df: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def join_per_group(df: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner", few: int = BROADCAST_GROUPS) -> DataFrame:
     """Join ``groups`` (one row per group) to the rows of ``df``.
 
-    The groups are counted first. Up to BROADCAST_GROUPS go to every task, so
+    The groups are counted first. Up to ``few`` go to every task, so
     the rows stay where they are, also those of a group with a large share of
     them. More are joined by a shuffle, where Spark splits large groups."""
     groups = materialize(groups)
-    few = groups.count() <= BROADCAST_GROUPS
-    return df.join(F.broadcast(groups) if few else groups, keys, how)
+    return df.join(F.broadcast(groups) if groups.count() <= few else groups, keys, how)
 
 
 _SHIPPED: set[str] = set()

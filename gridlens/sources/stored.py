@@ -65,9 +65,13 @@ class StoredTable:
         files = self.spark.read.schema(m.schema).option("basePath", f"{self.path}/data")
         return files.parquet(*[f"{self.path}/data/{f}" for f in m.folders]).select(*m.schema.names)
 
-    def replace(self, rows: DataFrame, about: dict[str, Any] | None = None, order: tuple[str, ...] = ()) -> Manifest:
-        """Make ``rows`` the whole table."""
-        return self._write(rows, about, order, keep=False)
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt out so that few tasks hold rows of any one partition. Spark splits large ones over several tasks."""
+        return rows.hint("rebalance", *map(F.col, self.partition_by))
+
+    def replace(self, rows: DataFrame, about: dict[str, Any] | None = None, order: tuple[str, ...] = (), dealt: bool = False) -> Manifest:
+        """Make ``rows`` the whole table. ``dealt`` tells that they are dealt out already."""
+        return self._write(rows, about, order, keep=False, dealt=dealt)
 
     def rewrite(self, rows: DataFrame, about: dict[str, Any] | None = None, order: tuple[str, ...] = (),
                 gone: tuple[str, ...] = (), dealt: bool = False) -> Manifest:
@@ -82,8 +86,8 @@ class StoredTable:
         version = before.version + 1 if before else 1
         load = f"load={version:010d}-{uuid.uuid4().hex[:8]}"
         parts = self.partition_by
-        if parts and not dealt:  # few files for each partition; Spark splits large ones over several tasks
-            rows = rows.hint("rebalance", *map(F.col, parts))
+        if parts and not dealt:
+            rows = self.dealt(rows)
         if parts or order:
             rows = rows.sortWithinPartitions(*parts, *order)
         rows.write.partitionBy(*parts).parquet(f"{self.path}/data/{load}")
