@@ -31,6 +31,7 @@ from gridlens.sources.tables import RAW_SCHEMAS, files_of, landed_files, read_ta
 
 MONTH = "reading_month"
 SLICES = 16  # least number of parts of a month that are merged and stored side by side
+TASK_ROWS = 1_000_000  # readings that a task can sort in a small part of its memory
 
 
 @dataclass(frozen=True)
@@ -58,23 +59,26 @@ def merge(landing: Landing, raw: DataFrame, table: StoredTable, about: dict | No
     checkpoint_root(table.spark)
     before = table.manifest()
     step, key, value = before.version + 1 if before else 1, list(landing.key), landing.value
-    new = _latest(_counting(landing, raw).withColumn("merged", F.lit(step)), key, value)
+    landed = raw.count()  # reads no column
+    new = _latest(_counting(landing, raw).withColumn("merged", F.lit(step)), key, value, landed)
     if before:
         new = materialize(new)
         months = [r[0] for r in new.select(MONTH).distinct().collect()]
-        new = _latest(table.read().where(F.col(MONTH).isin(months)).select(*new.drop(MONTH).columns).union(new.drop(MONTH)), key, value)
+        stored = table.read().where(F.col(MONTH).isin(months))
+        new = _latest(stored.select(*new.drop(MONTH).columns).union(new.drop(MONTH)), key, value, stored.count() + landed)
     table.rewrite(new, about, dealt=True)
 
 
-def _latest(rows: DataFrame, key: list[str], value: str) -> DataFrame:
+def _latest(rows: DataFrame, key: list[str], value: str, count: int = 0) -> DataFrame:
     """Per key the row landed last. One that repeats a stored row does not count as a change.
 
     Rows are dealt out by month and day, as they are stored, so they move only
     once. A month has the more parts the more tasks there are to share them, so
-    a part does not grow with the number of areas. The number of tasks is fixed,
-    as each sorts its rows in memory, where they take far more room than moved."""
+    a part does not grow with the number of areas. Each task sorts its rows in
+    memory, where they take far more room than moved, so the number of tasks
+    follows the ``count`` of rows."""
     won = F.max_by(F.struct(value, "loaded_at", "merged"), F.struct("loaded_at", value, -F.col("merged")))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-count // TASK_ROWS))
     part = F.pmod(F.xxhash64("region", F.to_date("datetime")), F.lit(max(SLICES, tasks // 4)))
     dealt = rows.withColumn(MONTH, _month()).withColumn("slice", part).repartition(tasks, MONTH, "slice")
     return dealt.groupBy(MONTH, "slice", *key).agg(won.alias("won")).select(*key, "won.*", MONTH)
