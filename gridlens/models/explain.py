@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridlens.models.boost import gathered
+
 
 def centred_attributions(df: DataFrame, inputs: list[str]) -> DataFrame:
     """Long (row, feature, value) attributions of a linear-in-inputs view: each
@@ -35,6 +38,9 @@ def top_attributions(long: DataFrame, k: int = 5, value: str = "value") -> DataF
 
 # ---- tree-path attributions (Lundberg, Erion and Lee, 2018) ---------------------
 
+BLOCK = 8192  # rows looked up at a time, few enough for a processor's cache
+BATCH = 200_000  # rows for which a task works out a tree's tables once
+
 
 def _shares(z: np.ndarray, value: np.ndarray) -> np.ndarray:
     """What each leaf gives to the inputs on its path, for every set of inputs that lead a row to it.
@@ -57,36 +63,67 @@ def _shares(z: np.ndarray, value: np.ndarray) -> np.ndarray:
     return out * (has[None] - z[:, :, None]) * value[:, None, None]
 
 
-def tree_shap(tree: dict, x: np.ndarray) -> np.ndarray:
-    """Path-dependent attributions of one tree for every row of ``x`` (rows x features).
+def _parts(tree: dict) -> list[tuple[list[int], dict[int, np.ndarray]]]:
+    """The tree cut into parts of at most four leaves.
 
-    What a row gets from a leaf depends only on which inputs lead it there, so
-    it is worked out once for each such set and looked up per row."""
-    left, right, feat, cover = tree["left"], tree["right"], tree["feature"], tree["cover"]
-    columns, leaves = np.ascontiguousarray(x.T), []
+    Each part comes with the splits above and within it, and with what its
+    leaves give to each input of these splits for each outcome (bit i of an
+    outcome tells whether a row goes left at split i)."""
+    left, right, feature, cover = (tree[c].tolist() for c in ("left", "right", "feature", "cover"))
+    leaves: list[tuple[int, list[tuple[int, bool]], dict[int, float]]] = []
 
-    def walk(node: int, path: dict) -> None:
+    def walk(node: int, steps: list[tuple[int, bool]], shares: dict[int, float]) -> None:
         if left[node] < 0:
-            leaves.append((node, path))
+            leaves.append((node, steps, shares))
             return
-        d = feat[node]
-        goes_left = columns[d] <= tree["threshold"][node]
-        for child, mask in ((left[node], goes_left), (right[node], ~goes_left)):
-            share, led = path.get(d, (1.0, True))
-            walk(child, path | {d: (share * cover[child] / cover[node], led & mask)})
-
-    walk(0, {})
-    k = max(len(path) for _, path in leaves)
-    phi = np.zeros((x.shape[1], len(x)))
-    if k:
-        z = np.array([[share for share, _ in path.values()] + [1.0] * (k - len(path)) for _, path in leaves])
-        given = _shares(z, tree["value"][[node for node, _ in leaves]])
-        for (_, path), gives in zip(leaves, given):
-            led = np.full(len(x), 2 ** k - 2 ** len(path), dtype=np.int64)
-            for i, (_, mask) in enumerate(path.values()):
-                led += mask.astype(np.int64) << i
-            for i, d in enumerate(path):
-                phi[d] += gives[i][led]
+        d = feature[node]
+        for child, goes_left in ((left[node], True), (right[node], False)):
+            walk(child, [*steps, (node, goes_left)], shares | {d: shares.get(d, 1.0) * cover[child] / cover[node]})
+
+    walk(0, [], {})
+    k = max(len(shares) for _, _, shares in leaves)
+    if not k:
+        return []
+    given = _shares(np.array([[*shares.values()] + [1.0] * (k - len(shares)) for _, _, shares in leaves]), tree["value"][[n for n, _, _ in leaves]])
+    above = max(max(len(steps) for _, steps, _ in leaves) - 2, 0)
+    parts: dict[tuple, list[int]] = {}
+    for i, (_, steps, _) in enumerate(leaves):
+        parts.setdefault(tuple(steps[:above]), []).append(i)
+    found = []
+    for members in parts.values():
+        splits = list(dict.fromkeys(node for i in members for node, _ in leaves[i][1]))
+        outcomes = np.arange(2 ** len(splits))
+        goes = {node: (outcomes >> b & 1).astype(bool) for b, node in enumerate(splits)}
+        gives = {feature[node]: np.zeros(len(outcomes)) for node in splits}
+        for i in members:
+            _, steps, shares = leaves[i]
+            place = {d: b for b, d in enumerate(shares)}
+            astray = np.zeros(len(outcomes), dtype=np.int64)  # the inputs that lead elsewhere
+            for node, goes_left in steps:
+                astray |= (goes[node] != goes_left).astype(np.int64) << place[feature[node]]
+            for d, gift in zip(shares, given[i][:, 2 ** k - 1 - astray]):
+                gives[d] += gift
+        found.append((splits, gives))
+    return found
+
+
+def tree_shap(tree: dict, x: np.ndarray) -> np.ndarray:
+    """Path-dependent attributions of one tree for every row of ``x`` (rows x features).
+
+    What a row gets from a few neighbouring leaves depends only on how it is
+    sent at the splits on their paths, so it is worked out once for each such
+    outcome and looked up per row."""
+    columns, phi, parts = np.ascontiguousarray(x.T), np.zeros(x.T.shape), _parts(tree)
+    for start in range(0, len(x), BLOCK):
+        rows = slice(start, start + BLOCK)
+        left = {n: (columns[tree["feature"][n], rows] <= tree["threshold"][n]).view(np.uint8) for n in {n for splits, _ in parts for n in splits}}
+        for splits, gives in parts:
+            outcome = np.zeros(len(columns[0, rows]), dtype=np.min_scalar_type(2 ** len(splits) - 1))
+            for b, node in enumerate(splits):
+                outcome += left[node] * outcome.dtype.type(2 ** b)
+            outcome = outcome.astype(np.intp)
+            for d, gift in gives.items():
+                phi[d, rows] += gift.take(outcome, mode="clip")  # never out of range; this mode is the fastest
     return phi.T
 
 
@@ -108,27 +145,21 @@ def forest_attributions(trees: list[dict], x: np.ndarray) -> tuple[np.ndarray, f
 def attribution_table(spark: SparkSession, df: DataFrame, trees: list[dict], inputs: list[str],
                       key: list[str]) -> DataFrame:
     """Long table of (key, feature, attribution, expected_value) for every row,
-    scored by a ``mapInPandas`` pass with the trees broadcast once."""
+    scored by a ``mapInPandas`` pass with the trees broadcast once. Python
+    returns a column per input, which Spark turns into rows."""
     from gridlens.session import ship_package
 
     ship_package(spark)
     bt = spark.sparkContext.broadcast(trees)
-    schema = T.StructType([*[df.schema[k] for k in key], T.StructField("feature", T.StringType()),
-                           T.StructField("attribution", T.DoubleType()),
-                           T.StructField("expected_value", T.DoubleType())])
-
-    def run(batches):
-        ts = bt.value
-        for b in batches:
-            if len(b) == 0:
-                continue
-            x = b[inputs].to_numpy(dtype=np.float64)
-            phi, base = forest_attributions(ts, x)
-            n, f = phi.shape
-            out = pd.DataFrame({k: np.repeat(b[k].to_numpy(), f) for k in key})
-            out["feature"] = np.tile(np.asarray(inputs, dtype=object), n)
-            out["attribution"] = phi.reshape(-1)
-            out["expected_value"] = base
-            yield out
-
-    return df.select(*key, *inputs).mapInPandas(run, schema)
+    names = [f"__{i}" for i in range(len(inputs))]
+    schema = T.StructType([*[df.schema[k] for k in key], *[T.StructField(n, T.DoubleType()) for n in names]])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in gathered(batches, BATCH):
+            b = pd.concat(some, ignore_index=True)
+            phi, _ = forest_attributions(bt.value, b[inputs].to_numpy(dtype=np.float64))
+            yield pd.concat([b[key], pd.DataFrame(phi, columns=names)], axis=1)
+
+    base = F.lit(sum(t["weight"] * expected_value(t) for t in trees)).cast("double")
+    each = F.array(*[F.struct(F.lit(i).alias("feature"), F.col(n).alias("attribution")) for i, n in zip(inputs, names)])
+    return df.select(*key, *inputs).mapInPandas(run, schema).select(*key, F.inline(each), base.alias("expected_value"))
