@@ -32,6 +32,7 @@ from gridlens.sources.tables import RAW_SCHEMAS, files_of, landed_files, read_ta
 MONTH = "reading_month"
 SLICES = 16  # least number of parts of a month that are merged and stored side by side
 TASK_ROWS = 1_000_000  # readings that a task can sort in a small part of its memory
+FEWEST_ROWS = 250_000  # readings below which a task mostly starts and writes small files
 
 
 @dataclass(frozen=True)
@@ -69,16 +70,18 @@ def merge(landing: Landing, raw: DataFrame, table: StoredTable, about: dict | No
     table.rewrite(new, about, dealt=True)
 
 
-def _latest(rows: DataFrame, key: list[str], value: str, count: int = 0) -> DataFrame:
+def _latest(rows: DataFrame, key: list[str], value: str, count: int | None = None) -> DataFrame:
     """Per key the row landed last. One that repeats a stored row does not count as a change.
 
     Rows are dealt out by month and day, as they are stored, so they move only
     once. A month has the more parts the more tasks there are to share them, so
     a part does not grow with the number of areas. Each task sorts its rows in
     memory, where they take far more room than moved, so the number of tasks
-    follows the ``count`` of rows."""
+    follows the ``count`` of rows. It also stays low for few rows: every task
+    writes a file for each month that it has."""
     won = F.max_by(F.struct(value, "loaded_at", "merged"), F.struct("loaded_at", value, -F.col("merged")))
-    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-count // TASK_ROWS))
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = usual if count is None else max(min(usual, 1 + count // FEWEST_ROWS), -(-count // TASK_ROWS))
     part = F.pmod(F.xxhash64("region", F.to_date("datetime")), F.lit(max(SLICES, tasks // 4)))
     dealt = rows.withColumn(MONTH, _month()).withColumn("slice", part).repartition(tasks, MONTH, "slice")
     return dealt.groupBy(MONTH, "slice", *key).agg(won.alias("won")).select(*key, "won.*", MONTH)

@@ -33,3 +33,15 @@ def test_more_readings_are_sorted_by_more_tasks(spark, tmp_path, monkeypatch):
     assert table.read().count() == 1200
     writers = {f.name.split("-")[1] for f in (tmp_path / "table" / "data").rglob("part-*.parquet")}
     assert len(writers) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_few_readings_are_not_stored_in_many_small_files(spark, tmp_path):
+    """However many partitions the session asks for."""
+    raw = spark.range(1200).select(
+        F.date_format(F.expr("timestamp'2024-01-01 00:00:00' + make_dt_interval(0, cast(id as int))"), "yyyy-MM-dd'T'HH").alias("period"),
+        F.lit("CAL").alias("region"), F.lit("CAL").alias("respondent"), F.lit("5").alias("value"), F.lit(1).cast("long").alias("load_batch"),
+        F.expr("timestamp_ntz'2024-03-01 00:00:00'").alias("loaded_at"))
+    table = landing.keyed_table(spark, str(tmp_path / "table"))
+    landing.merge(landing.DEMAND, raw, table)
+    assert table.read().count() == 1200
+    assert len(list((tmp_path / "table" / "data").rglob("part-*.parquet"))) == 2  # one for each month
